@@ -1,7 +1,8 @@
 -- Growth mart: latest annual report per company, its net-sales series, growth
 -- measures and the newest register attributes. DuckDB dialect, over views named
--- filings, facts and companies.
-WITH annual AS (
+-- filings, facts and companies. The named steps (staged, annual, versions,
+-- latest, series, growth, newest_company, mart) are reused by the other checks.
+WITH staged AS (
     SELECT docID, edinetCode, filerName, docDescription,
            COALESCE(periodStart, TRY_STRPTIME(NULLIF(regexp_extract(docDescription,
                '\(([0-9]{4}/[0-9]{2}/[0-9]{2})－', 1), ''), '%Y/%m/%d')::DATE) AS periodStart,
@@ -10,7 +11,9 @@ WITH annual AS (
            submitDateTime, formCode, docTypeCode, fetchDate
     FROM filings
     WHERE docTypeCode IN ('120', '130') AND formCode IN ('030000', '030001')
-      AND edinetCode IS NOT NULL
+),
+annual AS (
+    SELECT * FROM staged WHERE edinetCode IS NOT NULL
 ),
 versions AS (
     SELECT * EXCLUDE (rn) FROM (
@@ -74,7 +77,8 @@ newest_company AS (
                                      ORDER BY loaded_at DESC NULLS LAST, raw_file_name DESC NULLS LAST,
                                               master_filerName DESC NULLS LAST) AS rn
         FROM companies WHERE edinetCode IS NOT NULL) WHERE rn = 1
-)
+),
+mart AS (
 SELECT g.edinetCode, g.filerName, c.industry, c.secCode, c.fiscal_year_end, c.listing_status,
        c.has_consolidated, g.docID, g.periodStart, g.periodEnd,
        g.sales_5_years_ago, g.sales_4_years_ago, g.sales_3_years_ago, g.sales_2_years_ago,
@@ -82,3 +86,5 @@ SELECT g.edinetCode, g.filerName, c.industry, c.secCode, c.fiscal_year_end, c.li
        g.one_year_growth_rate, g.four_year_total_growth_rate, g.four_year_cagr, g.five_year_growth_rate,
        g.two_year_consecutive_growth, g.four_year_consecutive_growth
 FROM growth g LEFT JOIN newest_company c ON g.edinetCode = c.edinetCode
+)
+SELECT * FROM mart
