@@ -73,9 +73,12 @@ def daily_intake(spark: SparkSession, responses: DataFrame, start: str, days: in
     not the data size.
     """
     first, last = window_bounds(start, days, today)
-    # A start after today is an empty window (sequence would count backwards).
-    calendar = spark.range(1 if first <= last else 0).select(F.explode(F.sequence(
-        F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day"))
+    if first <= last:
+        calendar = spark.range(1).select(F.explode(F.sequence(
+            F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day"))
+    else:
+        # A start after today is an empty window (sequence would count backwards).
+        calendar = spark.createDataFrame([], "day date")
     in_window = responses.where(F.col("fetch_date").between(F.lit(first), F.lit(last)))
     per_day = (listing_scan(in_window)
                .groupBy(F.col("fetch_date").alias("day"))
