@@ -101,6 +101,7 @@ def test_checked_load_by_header_name(spark):
 
 
 def test_register_files(spark):
+    # Register lines below are made up for the test.
     header = "ＥＤＩＮＥＴコード,提出者種別, 提出者名 ,提出者業種,証券コード,決算日,上場区分,連結の有無"
     body = ("banner,2026年04月01日現在\r\n" + header + "\r\n"
             'E00001,内国法人,"見本,株式会社",サービス業,,3月31日,上場,有\r\n'
@@ -126,6 +127,7 @@ def test_register_files(spark):
 
 def test_csv_sink_round_trip(spark, data_root):
     filings = read_table(spark, data_dir(data_root, "odd"), "filings").select(*FILING_COLUMNS)
+    # A made-up filing with spaces, quotes and a comma in its name.
     odd = spark.createDataFrame(
         [("S9", "E9", '　前後に空白 "引用" ,あり ', None, None, None, None, "030000", "120", None)],
         filings.schema)

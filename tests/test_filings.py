@@ -17,6 +17,7 @@ SCHEMA = ("docID string, edinetCode string, filerName string, docDescription str
 
 
 def _filing(doc, code, start, end, submitted, amendment=False, desc=None):
+    """A made-up annual filing (or amendment) row."""
     return (doc, code, "名前", desc, start, end, submitted, "030001" if amendment else "030000",
             "130" if amendment else "120", submitted.date() if submitted else None)
 

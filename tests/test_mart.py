@@ -99,3 +99,27 @@ def test_flagship_sizes_consistent(spark, data_root):
     assert len(flagship) == counts["four_year_cagr"]
     assert flagship["four_year_cagr"].is_monotonic_decreasing
     assert isinstance(flagship, pd.DataFrame)
+
+
+def test_export_files_hold_their_tables(spark, data_root):
+    import glob
+
+    from pyspark.sql import functions as F
+
+    from yuholake.jobs.files import EXPORT_ORDER, export_mart
+    from yuholake.plans.mart import screens as mart_screens
+    from yuholake.sinks.csv import as_text, read_headed_csv_as_text
+
+    mart = growth.mart(spark, data_dir(data_root, "odd")).cache()
+    folder = tempfile.mkdtemp(prefix="exports-")
+    counts = {r.file_name: r.row_count for r in export_mart(mart, folder).collect()}
+    tables = {"company_growth_analysis_with_industry": mart, **mart_screens(mart)}
+    assert set(counts) == {f"{n}.csv" for n in tables}
+    for name, df in tables.items():
+        assert len(glob.glob(f"{folder}/{name}/*.csv")) == 1
+        back = read_headed_csv_as_text(spark, f"{folder}/{name}", df.columns).toPandas()
+        ordered = df.orderBy(F.desc_nulls_last(EXPORT_ORDER[name]), F.asc("edinetCode"))
+        expected = as_text(ordered).toPandas()
+        assert counts[f"{name}.csv"] == len(expected)
+        assert_same_rows(back, expected, ordered=True)
+    mart.unpersist()

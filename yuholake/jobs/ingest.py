@@ -69,7 +69,8 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
     start = start or day.isoformat()
     today = today or day
     entries = src.listing_window(responses, start, days, today)
-    kept = listing_ops.ingest_dedup(listing_ops.classify_filings(entries)).select(
+    kept = listing_ops.ingest_dedup(listing_ops.classify_filings(entries),
+                                    position_before_path=True).select(
         "docID", "edinetCode", "filerName", "docDescription", "periodStart", "periodEnd",
         "submitDateTime", "formCode", "docTypeCode", "fetchDate")
     if not kept.isEmpty():

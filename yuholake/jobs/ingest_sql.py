@@ -52,11 +52,13 @@ FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY edinetCode, periodStart, periodE
       FROM classified WHERE kind IS NOT NULL)
 WHERE rn = 1"""
 
+_DAILY_ORDER = ("submitDateTime DESC NULLS LAST, (kind <> 'original'), fetchDate NULLS LAST, "
+                "position NULLS LAST, path NULLS LAST")
 DAILY_LISTING_INGEST = _CLASSIFIED + f"""
 SELECT docID, edinetCode, filerName, docDescription, periodStart, periodEnd, submitDateTime,
        formCode, docTypeCode, fetchDate
 FROM (SELECT *, ROW_NUMBER() OVER (PARTITION BY edinetCode, periodStart, periodEnd
-                                   ORDER BY {_DEDUP_ORDER}) AS rn
+                                   ORDER BY {_DAILY_ORDER}) AS rn
       FROM classified WHERE kind IS NOT NULL
         AND fetchDate BETWEEN DATE '2025-01-01' AND DATE '2026-06-30')
 WHERE rn = 1"""

@@ -49,17 +49,22 @@ def classify_filings(entries: DataFrame, ordinance: str = ORDINANCE, form: str =
                     F.col("fetch_date").alias("fetchDate")))
 
 
-def ingest_dedup(classified: DataFrame) -> DataFrame:
+def ingest_dedup(classified: DataFrame, position_before_path: bool = False) -> DataFrame:
     """Latest classified filing per company and raw period text (nulls equal).
 
     All of a company's null-period filings collapse to one. The greatest
     ``submitDateTime`` as text wins; ties go to the original, then the earlier
-    fetch day, path and position (the first one seen).
+    fetch day, path and position (the first one seen). A daily run, whose
+    responses of one day are parts of one listing, can break ties by position
+    before path.
     """
+    seen = [F.asc_nulls_last("path"), F.asc_nulls_last("position")]
+    if position_before_path:
+        seen.reverse()
     kept = first_per_group(
         classified, ["edinetCode", "periodStart", "periodEnd"],
         [F.desc_nulls_last("submitDateTime"), (F.col("kind") != "original").asc(),
-         F.asc_nulls_last("fetchDate"), F.asc_nulls_last("path"), F.asc_nulls_last("position")])
+         F.asc_nulls_last("fetchDate"), *seen])
     return kept.select("edinetCode", "periodStart", "periodEnd", "docID", "filerName",
                        "docDescription", "submitDateTime", "formCode", "docTypeCode", "fetchDate")
 
