@@ -49,11 +49,10 @@ def period_backfill(annual: DataFrame) -> DataFrame:
     2025/02/30 leaves it null.
     """
     desc = F.col("docDescription")
-    return (annual
-            .withColumn("periodStart", F.coalesce(
-                F.col("periodStart"), description_date(desc, PERIOD_START_PATTERN)))
-            .withColumn("periodEnd", F.coalesce(
-                F.col("periodEnd"), description_date(desc, PERIOD_END_PATTERN))))
+    return annual.withColumns({
+        "periodStart": F.coalesce(F.col("periodStart"), description_date(desc, PERIOD_START_PATTERN)),
+        "periodEnd": F.coalesce(F.col("periodEnd"), description_date(desc, PERIOD_END_PATTERN)),
+    })
 
 
 def annual_filings(filings: DataFrame) -> DataFrame:

@@ -70,20 +70,30 @@ def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
             .limit(n).select(*keys, "row_count"))
 
 
-def _top_repeated_rows(df: DataFrame, stage: str, n: int) -> DataFrame:
+def _top_repeated_rows(counts: DataFrame, count_col: str, stage: str, n: int) -> DataFrame:
     order: list[Column] = [F.desc("row_count")] + [
         F.asc_nulls_first(k) for k in ["docID", "element_id", "context_id", "value_text",
                                        "item_name", "relative_year", "consolidated_type",
                                        "period_type"]]
-    return (duplicate_keys(df, FACT_ROW_KEY).orderBy(*order).limit(n)
+    return (counts.select(*FACT_ROW_KEY, F.col(count_col).alias("row_count"))
+            .where(F.col("row_count") > 1).orderBy(*order).limit(n)
             .select(F.lit(stage).alias("stage"), "docID", "element_id", "context_id",
                     "value_text", "row_count"))
 
 
 def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame:
-    """Top repeated fact rows (all columns but the units) before and after de-duplication."""
-    return _top_repeated_rows(facts, "raw", n).unionByName(
-        _top_repeated_rows(distinct_facts(facts), "distinct", n))
+    """Top repeated fact rows (all columns but the units) before and after de-duplication.
+
+    One pass: counting rows per (key, unit_name) removes exact repeats; summing
+    those counts per key gives the raw group size and counting them gives the
+    size after de-duplication, since the de-duplicated rows of a key differ
+    only in ``unit_name``.
+    """
+    per_unit = facts.groupBy(*FACT_ROW_KEY, "unit_name").agg(F.count(F.lit(1)).alias("_n"))
+    per_key = per_unit.groupBy(*FACT_ROW_KEY).agg(F.sum("_n").alias("raw_count"),
+                                                  F.count(F.lit(1)).alias("distinct_count"))
+    return _top_repeated_rows(per_key, "raw_count", "raw", n).unionByName(
+        _top_repeated_rows(per_key, "distinct_count", "distinct", n))
 
 
 def null_profile(facts: DataFrame) -> DataFrame:

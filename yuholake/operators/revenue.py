@@ -68,15 +68,15 @@ def with_growth_measures(series: DataFrame) -> DataFrame:
     and strictly rising years; any null makes them false.
     """
     y = {n: F.col(c) for n, c in SALES_COLUMNS.items()}
-    return (series
-            .withColumn("one_year_growth_rate", growth_rate(y[0], y[1]))
-            .withColumn("four_year_total_growth_rate", growth_rate(y[0], y[4]))
-            .withColumn("four_year_cagr", compound_growth(y[0], y[4], 4))
-            .withColumn("five_year_growth_rate", growth_rate(y[0], y[5]))
-            .withColumn("two_year_consecutive_growth",
-                        strictly_rising([y[2], y[1], y[0]]))
-            .withColumn("four_year_consecutive_growth",
-                        strictly_rising([y[4], y[3], y[2], y[1], y[0]])))
+    # One projection (withColumns) keeps the plan shallow to analyse.
+    return series.withColumns({
+        "one_year_growth_rate": growth_rate(y[0], y[1]),
+        "four_year_total_growth_rate": growth_rate(y[0], y[4]),
+        "four_year_cagr": compound_growth(y[0], y[4], 4),
+        "five_year_growth_rate": growth_rate(y[0], y[5]),
+        "two_year_consecutive_growth": strictly_rising([y[2], y[1], y[0]]),
+        "four_year_consecutive_growth": strictly_rising([y[4], y[3], y[2], y[1], y[0]]),
+    })
 
 
 def growth_rates(facts: DataFrame) -> DataFrame:

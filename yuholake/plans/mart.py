@@ -68,10 +68,12 @@ def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
     not_null = mart.agg(F.count_if(F.col("edinetCode").isNull()).alias("violations")) \
         .select(F.lit("mart.edinetCode").alias("check_name"), "violations")
     unique = check_unique(revenue_pivot(facts), "docID")
-    bad_nulls = not_null.first()["violations"]
-    bad_unique = unique.limit(1).count()
-    if bad_nulls or bad_unique:
-        msg = f"growth mart checks failed: {bad_nulls} null edinetCode, {bad_unique} duplicate docID"
+    # Both checks in one job: the null count and the number of duplicated IDs.
+    summary = not_null.unionByName(unique.agg(F.count(F.lit(1)).alias("violations")).select(
+        F.lit("revenue.docID unique").alias("check_name"), "violations")).collect()
+    failed = {r.check_name: r.violations for r in summary if r.violations}
+    if failed:
+        msg = f"growth mart checks failed: {failed}"
         if fail_on_violation:
             raise DataQualityError(msg)
         log.warning(msg)
