@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yuholake.functions.values import NET_SALES_ELEMENT, is_number_text
@@ -70,30 +70,31 @@ def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
             .limit(n).select(*keys, "row_count"))
 
 
-def _top_repeated_rows(counts: DataFrame, count_col: str, stage: str, n: int) -> DataFrame:
-    order: list[Column] = [F.desc("row_count")] + [
-        F.asc_nulls_first(k) for k in ["docID", "element_id", "context_id", "value_text",
-                                       "item_name", "relative_year", "consolidated_type",
-                                       "period_type"]]
-    return (counts.select(*FACT_ROW_KEY, F.col(count_col).alias("row_count"))
-            .where(F.col("row_count") > 1).orderBy(*order).limit(n)
-            .select(F.lit(stage).alias("stage"), "docID", "element_id", "context_id",
-                    "value_text", "row_count"))
-
-
 def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame:
     """Top repeated fact rows (all columns but the units) before and after de-duplication.
 
-    One pass: counting rows per (key, unit_name) removes exact repeats; summing
-    those counts per key gives the raw group size and counting them gives the
-    size after de-duplication, since the de-duplicated rows of a key differ
-    only in ``unit_name``.
+    One pass over the facts: counting rows per (key, unit_name) removes exact
+    repeats; summing those counts per key gives the raw group size and
+    counting them gives the size after de-duplication, since the de-duplicated
+    rows of a key differ only in ``unit_name``. Both stages then take their
+    top ``n`` with a per-stage row number, which Spark limits map-side.
     """
     per_unit = facts.groupBy(*FACT_ROW_KEY, "unit_name").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_unit.groupBy(*FACT_ROW_KEY).agg(F.sum("_n").alias("raw_count"),
-                                                  F.count(F.lit(1)).alias("distinct_count"))
-    return _top_repeated_rows(per_key, "raw_count", "raw", n).unionByName(
-        _top_repeated_rows(per_key, "distinct_count", "distinct", n))
+    per_key = per_unit.groupBy(*FACT_ROW_KEY).agg(F.sum("_n").alias("raw"),
+                                                  F.count(F.lit(1)).alias("distinct"))
+    stages = per_key.unpivot(FACT_ROW_KEY, ["raw", "distinct"], "stage", "row_count") \
+        .where(F.col("row_count") > 1)
+    order = [F.desc("row_count")] + [F.asc_nulls_first(k) for k in [
+        "docID", "element_id", "context_id", "value_text", "item_name", "relative_year",
+        "consolidated_type", "period_type"]]
+    top = first_n_per_group(stages, ["stage"], order, n)
+    return top.select("stage", "docID", "element_id", "context_id", "value_text", "row_count")
+
+
+def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` rows of each key group under ``order``, limited map-side."""
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    return df.withColumn("_rank", rank).where(F.col("_rank") <= n).drop("_rank")
 
 
 def null_profile(facts: DataFrame) -> DataFrame:
