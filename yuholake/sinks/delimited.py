@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from yuholake.sinks.files import _filesystem
+from yuholake.sinks.files import _filesystem, open_for_replace
 
 # Byte-order marks written before the text of each encoding, when asked for.
 BOMS = {"utf-8": b"\xef\xbb\xbf", "utf-16-le": b"\xff\xfe", "utf-16-be": b"\xfe\xff"}
@@ -49,7 +49,7 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
         buf = io.StringIO()
         writer = csv.writer(buf, delimiter=sep, quotechar='"', doublequote=True,
                             lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)
-        current, stream, count, done = None, None, 0, []
+        current, stream, commit, count, done = None, None, None, 0, []
 
         def emit(values) -> bytes:
             buf.seek(0)
@@ -62,12 +62,10 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
                 name = rec[0]
                 if name != current:
                     if stream is not None:
-                        stream.close()
+                        commit()
                         done.append((current, count))
                     current, count = name, 0
-                    target = f"{base.rstrip('/')}/{name}"
-                    filesystem.create_dir(target.rsplit("/", 1)[0], recursive=True)
-                    stream = filesystem.open_output_stream(target)
+                    stream, commit = open_for_replace(filesystem, f"{base.rstrip('/')}/{name}")
                     if bom:
                         stream.write(BOMS[encoding.lower()])
                     if banner is not None:
@@ -78,7 +76,7 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
                 stream.write(emit(values))
                 count += 1
         if stream is not None:
-            stream.close()
+            commit()
             done.append((current, count))
         yield pd.DataFrame(done, columns=["name", "rows"])
 

@@ -5,7 +5,8 @@ append mode), so a run adds one folder and reruns of other days never touch
 it. Where a consumer needs real files (fact files named ``<docID>.csv``,
 transcoded text), :func:`write_files` writes each row's bytes as one file from
 inside the executor tasks through PyArrow's file-system layer, which speaks
-local paths, HDFS and object stores; retried tasks rewrite the same bytes.
+local paths, HDFS and object stores; each file appears under its name by a
+rename once complete, and retried tasks rewrite the same bytes.
 """
 
 from __future__ import annotations
@@ -28,6 +29,27 @@ def _filesystem(root: str):
     return fs.FileSystem.from_uri(root)
 
 
+def open_for_replace(filesystem, target: str):
+    """An output stream to a hidden temporary file beside ``target``, and a commit step.
+
+    The bytes reach ``target`` only through a final rename, so a retried or
+    speculative task never leaves a half-written file under the real name,
+    and folder watchers (which skip names starting with a dot) never see it.
+    """
+    import uuid
+
+    parent, name = target.rsplit("/", 1)
+    temp = f"{parent}/.{name}.{uuid.uuid4().hex}.tmp"
+    filesystem.create_dir(parent, recursive=True)
+    stream = filesystem.open_output_stream(temp)
+
+    def commit() -> None:
+        stream.close()
+        filesystem.move(temp, target)
+
+    return stream, commit
+
+
 def write_files(df: DataFrame, root: str, name_col: str = "name",
                 content_col: str = "content") -> DataFrame:
     """Write each row's bytes to ``root/<name>`` exactly; returns (name, length) per file.
@@ -44,11 +66,9 @@ def write_files(df: DataFrame, root: str, name_col: str = "name",
             out = []
             for name, data in zip(batch["name"], batch["content"]):
                 data = data or b""
-                target = f"{base.rstrip('/')}/{name}"
-                parent = target.rsplit("/", 1)[0]
-                filesystem.create_dir(parent, recursive=True)
-                with filesystem.open_output_stream(target) as stream:
-                    stream.write(data)
+                stream, commit = open_for_replace(filesystem, f"{base.rstrip('/')}/{name}")
+                stream.write(data)
+                commit()
                 out.append((name, len(data)))
             yield pd.DataFrame(out, columns=["name", "length"])
 
