@@ -4,9 +4,10 @@ Archives arrive as rows of a binary-file table (path, modificationTime,
 length, content). Unzipping and decoding run in ``mapInPandas`` tasks, one
 archive at a time, so the work spreads over as many tasks as there are
 archive partitions; each archive must fit in one task's memory, as any
-unsplittable file does. Arrow batches are kept small by
-:func:`limit_arrow_batch` so a batch of large archives does not exhaust a
-Python worker.
+unsplittable file does. Arrow batches are bounded by
+``spark.sql.execution.arrow.maxBytesPerBatch`` and, through
+:func:`limit_arrow_batch`, by a small row count, so a batch of large archives
+does not exhaust a Python worker.
 """
 
 from __future__ import annotations
