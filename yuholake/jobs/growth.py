@@ -135,6 +135,10 @@ def industry_cagr_median(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.industry_cagr_median(mart(spark, data_dir))
 
 
+def industry_cagr_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.industry_cagr_spread(mart(spark, data_dir))
+
+
 def sales_increase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_increase_ranking(mart(spark, data_dir))
 

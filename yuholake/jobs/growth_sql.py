@@ -105,6 +105,12 @@ SELECT edinetCode, filerName, industry, current_sales - sales_4_years_ago AS inc
             AS INTEGER) AS rank
 FROM mart WHERE current_sales IS NOT NULL AND sales_4_years_ago IS NOT NULL"""
 
+INDUSTRY_CAGR_SPREAD = MART_STEPS + """
+SELECT COALESCE(industry, '不明') AS industry, COUNT(*) AS company_count,
+       AVG(four_year_cagr) AS mean_cagr, STDDEV_SAMP(four_year_cagr) AS stddev_cagr,
+       MIN(four_year_cagr) AS min_cagr, MAX(four_year_cagr) AS max_cagr
+FROM mart WHERE four_year_cagr IS NOT NULL GROUP BY 1"""
+
 # Revenue series of every document of the facts, matched or not.
 _PIVOT = MART_STEPS.rstrip() + """,
 doc_series AS (
@@ -161,6 +167,7 @@ QUERIES = {
     "top_growth": TOP_GROWTH,
     "streak_listing": STREAK_LISTING,
     "sales_increase_ranking": SALES_INCREASE_RANKING,
+    "industry_cagr_spread": INDUSTRY_CAGR_SPREAD,
     "revenue_pivot": REVENUE_PIVOT,
     "growth_rates": GROWTH_RATES,
     "cagr": CAGR,

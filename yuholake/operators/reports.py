@@ -119,6 +119,22 @@ def industry_cagr_median(mart: DataFrame, accuracy: int = 10000) -> DataFrame:
                  F.percentile_approx("four_year_cagr", 0.5, accuracy).alias("median_cagr")))
 
 
+def industry_cagr_spread(mart: DataFrame) -> DataFrame:
+    """Spread of four-year CAGR per industry over the whole mart.
+
+    Companies with a CAGR only; unknown industry as 不明. Count, mean, sample
+    standard deviation (null for a single company), minimum and maximum; all
+    partial aggregates, so a dominant industry is summed map-side.
+    """
+    return (mart.where(F.col("four_year_cagr").isNotNull())
+            .groupBy(F.coalesce(F.col("industry"), F.lit(UNKNOWN_INDUSTRY)).alias("industry"))
+            .agg(F.count(F.lit(1)).alias("company_count"),
+                 F.avg("four_year_cagr").alias("mean_cagr"),
+                 F.stddev_samp("four_year_cagr").alias("stddev_cagr"),
+                 F.min("four_year_cagr").alias("min_cagr"),
+                 F.max("four_year_cagr").alias("max_cagr")))
+
+
 def sales_increase_ranking(mart: DataFrame) -> DataFrame:
     """Companies ranked by absolute revenue increase over four years, largest first."""
     rows = (mart.where(F.col("current_sales").isNotNull() & F.col("sales_4_years_ago").isNotNull())
