@@ -18,14 +18,20 @@ annual AS (
 versions AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY edinetCode, periodStart, periodEnd
-                                     ORDER BY submitDateTime DESC NULLS LAST, docID DESC NULLS LAST) AS rn
+                                     ORDER BY submitDateTime DESC NULLS LAST, docID DESC NULLS LAST,
+                                              fetchDate DESC NULLS LAST, filerName DESC NULLS LAST,
+                                              docDescription DESC NULLS LAST, periodStart DESC NULLS LAST,
+                                              formCode DESC NULLS LAST, docTypeCode DESC NULLS LAST) AS rn
         FROM annual) WHERE rn = 1
 ),
 latest AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY edinetCode
                                      ORDER BY periodEnd DESC NULLS LAST, submitDateTime DESC NULLS LAST,
-                                              docID DESC NULLS LAST) AS rn
+                                              docID DESC NULLS LAST, fetchDate DESC NULLS LAST,
+                                              filerName DESC NULLS LAST, docDescription DESC NULLS LAST,
+                                              periodStart DESC NULLS LAST, formCode DESC NULLS LAST,
+                                              docTypeCode DESC NULLS LAST) AS rn
         FROM versions) WHERE rn = 1
 ),
 sales_facts AS (
@@ -75,7 +81,10 @@ newest_company AS (
     SELECT * EXCLUDE (rn) FROM (
         SELECT *, ROW_NUMBER() OVER (PARTITION BY edinetCode
                                      ORDER BY loaded_at DESC NULLS LAST, raw_file_name DESC NULLS LAST,
-                                              master_filerName DESC NULLS LAST) AS rn
+                                              master_filerName DESC NULLS LAST, industry DESC NULLS LAST,
+                                              secCode DESC NULLS LAST, fiscal_year_end DESC NULLS LAST,
+                                              listing_status DESC NULLS LAST,
+                                              has_consolidated DESC NULLS LAST) AS rn
         FROM companies WHERE edinetCode IS NOT NULL) WHERE rn = 1
 ),
 mart AS (

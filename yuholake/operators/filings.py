@@ -23,6 +23,16 @@ ANNUAL_FORM_CODES = ("030000", "030001")
 AMENDMENT_DOC_TYPE = "130"
 
 
+# Final tie-breakers after the stated order, so that rows tied on it (reloads
+# of one document) resolve the same way on every run.
+FILING_TIE_COLUMNS = ("fetchDate", "filerName", "docDescription", "periodStart", "formCode",
+                      "docTypeCode")
+
+
+def _filing_ties() -> list[Column]:
+    return [F.desc_nulls_last(c) for c in FILING_TIE_COLUMNS]
+
+
 def first_per_group(df: DataFrame, keys: list[str], order: list[Column]) -> DataFrame:
     """Keep the first row of each key group under ``order`` (null keys form groups)."""
     rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
@@ -70,7 +80,7 @@ def latest_version(staged: DataFrame) -> DataFrame:
     return first_per_group(
         staged.where(F.col("edinetCode").isNotNull()),
         ["edinetCode", "periodStart", "periodEnd"],
-        [F.desc_nulls_last("submitDateTime"), F.desc_nulls_last("docID")])
+        [F.desc_nulls_last("submitDateTime"), F.desc_nulls_last("docID"), *_filing_ties()])
 
 
 def latest_report(staged: DataFrame) -> DataFrame:
@@ -86,7 +96,7 @@ def latest_report(staged: DataFrame) -> DataFrame:
         staged.where(F.col("edinetCode").isNotNull()),
         ["edinetCode"],
         [F.desc_nulls_last("periodEnd"), F.desc_nulls_last("submitDateTime"),
-         F.desc_nulls_last("docID")])
+         F.desc_nulls_last("docID"), *_filing_ties()])
 
 
 def latest_report_via_versions(staged: DataFrame) -> DataFrame:
@@ -94,7 +104,7 @@ def latest_report_via_versions(staged: DataFrame) -> DataFrame:
     return first_per_group(
         latest_version(staged), ["edinetCode"],
         [F.desc_nulls_last("periodEnd"), F.desc_nulls_last("submitDateTime"),
-         F.desc_nulls_last("docID")])
+         F.desc_nulls_last("docID"), *_filing_ties()])
 
 
 def missing_periods(latest: DataFrame) -> DataFrame:

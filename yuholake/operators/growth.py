@@ -45,7 +45,8 @@ def company_newest_snapshot(companies: DataFrame) -> DataFrame:
     newest = first_per_group(
         companies.where(F.col("edinetCode").isNotNull()), ["edinetCode"],
         [F.desc_nulls_last("loaded_at"), F.desc_nulls_last("raw_file_name"),
-         F.desc_nulls_last("master_filerName")])
+         F.desc_nulls_last("master_filerName"),
+         *[F.desc_nulls_last(c) for c in ATTRIBUTE_COLUMNS]])
     return newest.select(*COMPANY_COLUMNS, "loaded_at")
 
 
