@@ -164,3 +164,35 @@ def test_fact_files_round_trip(spark, data_root):
                                  for c in FACT_COLUMNS])
     assert_same_rows(facts_union_by_name(spark, union, encoding="utf-8").toPandas(),
                      expected.toPandas())
+
+
+def test_download_run_skips_landed_and_lists_failures(spark):
+    from yuholake.jobs.ingest import download_run
+
+    good = _utf16(_fact_text(HEADER, ["a\tb\tc\td\te\tf\tg\th\t1"]))
+    archives = _archives(spark, {"S1": _zip({"x/asr.csv": good}), "S2": b"broken",
+                                 "S3": _zip({"x/other.csv": b"x"})})
+    root = tempfile.mkdtemp(prefix="download-")
+    first = {r.docID: (r.status, r.member) for r in
+             download_run(archives, f"{root}/payloads", f"{root}/failures").collect()}
+    assert first == {"S1": ("landed", "x/asr.csv"), "S2": ("failed", None), "S3": ("skipped", None)}
+    failed_files = [os.path.join(d, f) for d, _, fs in os.walk(f"{root}/failures") for f in fs
+                    if f.startswith("part-")]
+    lines = [line.strip() for f in failed_files for line in open(f, encoding="utf-8") if line.strip()]
+    assert lines == ["S2"]
+    landed = spark.read.parquet(f"{root}/payloads").collect()
+    assert [(r.docID, bytes(r.payload)) for r in landed] == [("S1", good)]
+    second = {r.docID: r.status for r in
+              download_run(archives, f"{root}/payloads", f"{root}/failures2").collect()}
+    assert "S1" not in second and second == {"S2": "failed", "S3": "skipped"}
+
+
+def test_transcode_keeps_line_ends(spark):
+    from yuholake.jobs.ingest import transcode
+
+    text = "バナー\r\nＥＤＩＮＥＴコード,提出者名\r\nE1,見本\r\n"
+    files = spark.createDataFrame([("landing/r/a.csv", text.encode("cp932")),
+                                   ("landing/r/b.csv", b"\xef\xbb\xbf" + text.encode("utf-8")),
+                                   ("landing/r/empty.csv", b"")], "path string, content binary")
+    got = {r.path: r.text for r in transcode(files, tempfile.mkdtemp(prefix="utf8-")).collect()}
+    assert got == {"landing/r/a.csv": text, "landing/r/b.csv": text, "landing/r/empty.csv": ""}
