@@ -96,3 +96,18 @@ def test_daily_intake_counts_empty_days(spark):
         (2, False, 1, 1), (0, True, 0, 1), (1, False, 1, 2), (0, True, 0, 2)]
     assert daily_intake(spark, spark.createDataFrame(rows, SCHEMA), "2026-07-01", 4,
                         "2026-06-30").count() == 0
+
+
+def test_strict_scan_tells_absent_from_null(spark):
+    from yuholake.sources.listings import require_complete_entries
+
+    complete = _entry("S1")
+    with_null = dict(_entry("S2"), periodStart=None)
+    lacking = {k: v for k, v in _entry("S3").items() if k != "csvFlag"}
+    rows = [_response("a", "2026-06-01", [complete, with_null]), _response("b", "2026-06-02", [lacking])]
+    strict = listing_scan(spark.createDataFrame(rows, SCHEMA), strict=True)
+    got = {r.docID: (r.periodStart, r.missing_keys) for r in strict.collect()}
+    assert got == {"S1": ("2025-04-01", []), "S2": (None, []), "S3": ("2025-04-01", ["csvFlag"])}
+    require_complete_entries(strict.where("path = 'a'"))
+    with pytest.raises(ValueError, match="csvFlag"):
+        require_complete_entries(strict)

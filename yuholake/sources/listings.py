@@ -23,19 +23,45 @@ LISTING_SCHEMA = StructType([
 ])
 
 
-def listing_scan(responses: DataFrame) -> DataFrame:
+ENTRY_SCHEMA = LISTING_SCHEMA["results"].dataType.elementType
+RAW_LISTING_SCHEMA = StructType([StructField("results", ArrayType(StringType()))])
+
+
+def listing_scan(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per listed entry: path, fetch_date, position and the eleven fields.
 
     A body that does not parse, or has no ``results`` array, gives no rows. A
     day fetched twice gives its entries twice. Absent keys and JSON nulls read
-    as null; text is kept exactly.
+    as null; text is kept exactly. With ``strict`` a ``missing_keys`` column
+    lists the read fields an entry lacks altogether (as opposed to holding a
+    JSON null), for :func:`require_complete_entries`.
     """
+    if not strict:
+        parsed = responses.select("path", "fetch_date",
+                                  F.from_json("body", LISTING_SCHEMA).alias("_body"))
+        entries = parsed.select("path", "fetch_date",
+                                F.posexplode("_body.results").alias("_pos", "_entry"))
+        return entries.select("path", "fetch_date",
+                              (F.col("_pos") + 1).cast("int").alias("position"),
+                              *[F.col("_entry")[f].alias(f) for f in ENTRY_FIELDS])
     parsed = responses.select("path", "fetch_date",
-                              F.from_json("body", LISTING_SCHEMA).alias("_body"))
-    entries = parsed.select("path", "fetch_date",
-                            F.posexplode("_body.results").alias("_pos", "_entry"))
-    return entries.select("path", "fetch_date", (F.col("_pos") + 1).cast("int").alias("position"),
-                          *[F.col("_entry")[f].alias(f) for f in ENTRY_FIELDS])
+                              F.from_json("body", RAW_LISTING_SCHEMA).alias("_body"))
+    raw = parsed.select("path", "fetch_date", F.posexplode("_body.results").alias("_pos", "_raw"))
+    entry = F.from_json("_raw", ENTRY_SCHEMA)
+    present = F.coalesce(F.json_object_keys("_raw"), F.array().cast("array<string>"))
+    missing = F.array_except(F.array(*[F.lit(f) for f in ENTRY_FIELDS]), present)
+    return raw.select("path", "fetch_date", (F.col("_pos") + 1).cast("int").alias("position"),
+                      *[entry[f].alias(f) for f in ENTRY_FIELDS], missing.alias("missing_keys"))
+
+
+def require_complete_entries(entries: DataFrame) -> DataFrame:
+    """Raise ``ValueError`` if any strict-scan entry lacks a field the filter reads."""
+    bad = entries.where(F.size("missing_keys") > 0).select("path", "position", "missing_keys")
+    first = bad.first()
+    if first is not None:
+        raise ValueError(f"listing entry {first.path}#{first.position} lacks "
+                         f"{', '.join(first.missing_keys)}")
+    return entries.drop("missing_keys")
 
 
 def window_bounds(start: str, days: int, today: str | dt.date) -> tuple[dt.date, dt.date]:
