@@ -58,12 +58,13 @@ def daily_intake(spark: SparkSession, data_dir: str, start: str = SPAN_START,
 
 def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
                      start: str | None = None, days: int = 1,
-                     today: str | dt.date | None = None) -> DataFrame:
+                     today: str | dt.date | None = None, bom: bool = False) -> DataFrame:
     """Daily ingestion of one run: window -> classify -> de-duplicate -> metadata CSV.
 
     The default run is yesterday in Tokyo, one day. The kept rows are written
     as one headed CSV under ``out_dir``; nothing is written when no row is
-    kept. A bad start date or ``days <= 0`` raises ``ValueError``.
+    kept; ``bom`` starts the file with a UTF-8 byte-order mark for
+    spreadsheet tools. A bad start date or ``days <= 0`` raises ``ValueError``.
     """
     day = src.tokyo_yesterday()
     start = start or day.isoformat()
@@ -74,7 +75,7 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
         "docID", "edinetCode", "filerName", "docDescription", "periodStart", "periodEnd",
         "submitDateTime", "formCode", "docTypeCode", "fetchDate")
     if not kept.isEmpty():
-        write_headed_csv(kept, out_dir, bom=False, single_file=True)
+        write_headed_csv(kept, out_dir, bom=bom, single_file=True)
     return kept
 
 
