@@ -40,108 +40,135 @@ def high_growth_companies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def annual_report_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual reports (type 120/130, form 030000/030001) with the ten data columns."""
     return filing_ops.annual_report_filter(read_table(spark, data_dir, "filings"))
 
 
 def period_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual filings with missing period bounds filled from their descriptions."""
     return filing_ops.annual_filings(read_table(spark, data_dir, "filings"))
 
 
 def latest_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest submission per company and backfilled period: amendments replace originals."""
     return filing_ops.latest_version(filing_ops.annual_filings(read_table(spark, data_dir, "filings")))
 
 
 def latest_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One report per company: latest period end, then latest submission."""
     return filing_ops.latest_report(filing_ops.annual_filings(read_table(spark, data_dir, "filings")))
 
 
 def missing_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest reports whose period start or end is still missing after the backfill."""
     return filing_ops.missing_periods(latest_report(spark, data_dir))
 
 
 def revenue_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Six-year net-sales series for every document of the facts."""
     return revenue.revenue_pivot(read_table(spark, data_dir, "facts"))
 
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-, four- and five-year simple growth rates per document."""
     return revenue.growth_rates(read_table(spark, data_dir, "facts"))
 
 
 def cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-year compound annual growth rate per document."""
     return revenue.cagr(read_table(spark, data_dir, "facts"))
 
 
 def consecutive_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two- and four-year strictly rising revenue flags per document."""
     return revenue.consecutive_growth(read_table(spark, data_dir, "facts"))
 
 
 def growth_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's latest report joined to its revenue series, with growth measures."""
     return mart_stages(*_raw(spark, data_dir))["growth"]
 
 
 def growth_with_industry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The growth analysis with the newest register attributes: the mart, not written."""
     return mart(spark, data_dir)
 
 
 def company_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest register row per company from the appended snapshots."""
     return growth_ops.company_newest_snapshot(read_table(spark, data_dir, "companies"))
 
 
 def screen_one_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose revenue grew at least 40 % in one year, best first."""
     return screens.screen_one_year(mart(spark, data_dir))
 
 
 def screen_four_year_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four-year total growth of at least 40 % from at least 100 million yen."""
     return screens.screen_four_year_total(mart(spark, data_dir))
 
 
 def screen_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship CAGR screen, without publishing views."""
     return screens.screen_cagr(mart(spark, data_dir))
 
 
 def screen_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The CAGR screen restricted to revenue rising in each of the last four years."""
     return screens.screen_strict(mart(spark, data_dir))
 
 
 def screen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sizes of the four growth screens, always four rows."""
     return screens.screen_counts(mart(spark, data_dir))
 
 
 def sales_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CAGR-screen companies banded by sales four years ago, with yen labels."""
     return reports.sales_size_band(screen_cagr(spark, data_dir))
 
 
 def industry_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of CAGR-screen companies per industry (unknown as 不明)."""
     return reports.industry_share(screen_cagr(spark, data_dir))
 
 
 def industry_avg_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Industries with at least two CAGR-screen companies, by mean CAGR, top ten."""
     return reports.industry_avg_cagr(screen_cagr(spark, data_dir))
 
 
 def cagr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CAGR-screen companies ranked by CAGR in percent."""
     return reports.cagr_ranking(screen_cagr(spark, data_dir))
 
 
 def top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty leaders of the one-year and four-year total screens."""
     return reports.top_growth(mart(spark, data_dir))
 
 
 def streak_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First twenty rows of the CAGR and strict screens, streak flag false first."""
     return reports.streak_listing(screen_cagr(spark, data_dir))
 
 
 def industry_cagr_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median CAGR per industry over the whole mart."""
     return reports.industry_cagr_median(mart(spark, data_dir))
 
 
 def industry_cagr_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count, mean, deviation and range of CAGR per industry over the whole mart."""
     return reports.industry_cagr_spread(mart(spark, data_dir))
 
 
 def sales_increase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies ranked by absolute revenue increase over four years."""
     return reports.sales_increase_ranking(mart(spark, data_dir))
 
 
 def growth_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chart tables over the CAGR screen, stacked into one long table."""
     return reports.growth_report_long(screen_cagr(spark, data_dir))

@@ -35,24 +35,29 @@ def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every entry of every landed listing response, with its position."""
     return src.listing_scan(_responses(spark, data_dir))
 
 
 def listing_window(spark: SparkSession, data_dir: str, start: str = WINDOW_START,
                    days: int = WINDOW_DAYS, today: str = WINDOW_TODAY) -> DataFrame:
+    """Listing entries of the days from a start date, never past today."""
     return src.listing_window(_responses(spark, data_dir), start, days, today)
 
 
 def classify_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Annual-report originals and amendments among all listing entries."""
     return listing_ops.classify_filings(src.listing_scan(_responses(spark, data_dir)))
 
 
 def ingest_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest classified filing per company and raw period, as ingestion keeps it."""
     return listing_ops.ingest_dedup(classify_filings(spark, data_dir))
 
 
 def daily_intake(spark: SparkSession, data_dir: str, start: str = SPAN_START,
                  days: int = SPAN_DAYS, today: str = SPAN_TODAY) -> DataFrame:
+    """Per day: entries, whether the day was empty, originals and their running total."""
     return listing_ops.daily_intake(spark, _responses(spark, data_dir), start, days, today)
 
 
@@ -97,11 +102,13 @@ def pending_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archive_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The annual-report member of each archive, with status extracted, skipped or failed."""
     return arc.archive_extract(_archives(spark, data_dir)).select(
         "path", "docID", "member", "status", "content")
 
 
 def decode_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extracted members and register files decoded by byte-order mark."""
     members = arc.extracted_members(_archives(spark, data_dir)).select("path", "content")
     register = read_table(spark, data_dir, "register_files").select("path", "content")
     return arc.decode_files(members.unionByName(register))
@@ -127,6 +134,7 @@ def failed_archives(archives: DataFrame) -> DataFrame:
 
 
 def failure_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archives that could not be read, listed one docID per line per run date."""
     return file_sinks.failure_manifest(failed_archives(_archives(spark, data_dir)),
                                        new_work_dir(spark, "failures"))
 
@@ -165,6 +173,7 @@ def download_run(archives: DataFrame, landing_path: str, manifest_dir: str) -> D
 
 
 def document_download(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land each pending archive's member and record failures, one row per archive."""
     root = new_work_dir(spark, "download")
     return download_run(_archives(spark, data_dir), f"{root}/payloads", f"{root}/failures")
 
@@ -213,11 +222,13 @@ def checked_load(archives: DataFrame, table_path: str) -> tuple[DataFrame, DataF
 
 
 def facts_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Facts loaded from the archives by their nine required headers."""
     facts, _ = checked_load(_archives(spark, data_dir), new_work_dir(spark, "checked_load"))
     return facts
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total, loaded and failed archive files of a checked load, first failures."""
     ensure_checkpoint_dir(spark)
     passed = arc.facts_checked_pass(_archives(spark, data_dir))
     _, status = arc.split_checked_pass(passed)
@@ -245,13 +256,16 @@ def transcode(files: DataFrame, folder: str) -> DataFrame:
 
 
 def transcode_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register files rewritten as UTF-8, read back."""
     return transcode(read_table(spark, data_dir, "register_files"), new_work_dir(spark, "utf8"))
 
 
 def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line of the register files as up to thirteen text fields."""
     return registers.delimited_scan(read_table(spark, data_dir, "register_files"))
 
 
 def companies_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register rows by their seven required headers; rejected files load nothing."""
     rows, _ = registers.companies_load(read_table(spark, data_dir, "register_files"))
     return rows
