@@ -168,8 +168,13 @@ def table_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def amendments_without_facts(latest: DataFrame, facts: DataFrame,
                              element: str = NET_SALES_ELEMENT) -> DataFrame:
-    """Latest reports with no fact of the sales element, and whether an amendment won."""
-    with_sales = facts.where(F.col("element_id") == element).select("docID")
+    """Latest reports with no fact of the sales element, and whether an amendment won.
+
+    The documents with sales facts are made distinct first, so a document
+    with many such facts (segment breakdowns) is one row per map task before
+    the anti-join's shuffle.
+    """
+    with_sales = facts.where(F.col("element_id") == element).select("docID").distinct()
     return (latest.join(with_sales, "docID", "left_anti")
             .select("edinetCode", "docID", "docTypeCode",
                     F.coalesce(F.col("docTypeCode") == "130", F.lit(False)).alias("is_amendment")))
