@@ -196,3 +196,18 @@ def test_transcode_keeps_line_ends(spark):
                                    ("landing/r/empty.csv", b"")], "path string, content binary")
     got = {r.path: r.text for r in transcode(files, tempfile.mkdtemp(prefix="utf8-")).collect()}
     assert got == {"landing/r/a.csv": text, "landing/r/b.csv": text, "landing/r/empty.csv": ""}
+
+
+def test_facts_load_reads_both_byte_orders(spark):
+    root = tempfile.mkdtemp(prefix="utf16-")
+    # Made-up fact lines for the test.
+    text = HEADER + "\r\n" + 'e1\t"a\tb"\tCurrentYearDuration\t当期\t連結\t期間\tJPY\t円\t"12\n3"\r\n'
+    with open(os.path.join(root, "SLE.csv"), "wb") as fh:
+        fh.write(b"\xff\xfe" + text.encode("utf-16-le"))
+    with open(os.path.join(root, "SBE.csv"), "wb") as fh:
+        fh.write(b"\xfe\xff" + text.encode("utf-16-be"))
+    with open(os.path.join(root, "notes.txt"), "wb") as fh:
+        fh.write(b"ignored")
+    got = sorted((r.docID, r.element_id, r.item_name, r.value_text)
+                 for r in facts_load(spark, root).collect())
+    assert got == [("SBE", "e1", "a\tb", "12\n3"), ("SLE", "e1", "a\tb", "12\n3")]
