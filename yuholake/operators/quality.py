@@ -30,10 +30,17 @@ def distinct_facts(facts: DataFrame) -> DataFrame:
     return facts.select(*DISTINCT_FACT_COLUMNS).distinct()
 
 
-def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "row_count") -> DataFrame:
-    """Key groups holding more than one row, with their size (null keys group together)."""
-    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
+def duplicate_keys(df: DataFrame, keys: list[str], count_name: str = "row_count",
+                   n: int | None = None) -> DataFrame:
+    """Key groups holding more than one row, with their size (null keys group together).
+
+    With ``n``, only the ``n`` largest groups, ties by the keys ascending.
+    """
+    dups = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias(count_name))
             .where(F.col(count_name) > 1))
+    if n is not None:
+        dups = dups.orderBy(F.desc(count_name), *[F.asc_nulls_first(k) for k in keys]).limit(n)
+    return dups
 
 
 def facts_per_document(facts: DataFrame, n: int = 10) -> DataFrame:
@@ -65,9 +72,7 @@ def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
 def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest repeated (document, item, value) groups."""
     keys = ["docID", "item_name", "value_text"]
-    return (duplicate_keys(facts, keys)
-            .orderBy(F.desc("row_count"), *[F.asc_nulls_first(k) for k in keys])
-            .limit(n).select(*keys, "row_count"))
+    return duplicate_keys(facts, keys, n=n).select(*keys, "row_count")
 
 
 def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame:
