@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from yuholake.operators import filings as filing_ops
@@ -24,8 +26,13 @@ def mart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def growth_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the mart, write it as the ``growth_mart`` table and run its checks."""
-    table = f"{work_root(spark)}/tables/growth_mart"
+    """Build the mart, write it as the ``growth_mart`` table and run its checks.
+
+    The table lives under the work root, one per input folder, and each build
+    replaces the previous one.
+    """
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    table = f"{work_root(spark)}/tables/growth_mart-{key}"
     return build_growth_mart(spark, *_raw(spark, data_dir), table_path=table).mart
 
 
