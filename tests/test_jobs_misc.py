@@ -94,5 +94,5 @@ def test_register_feed_equals_newest_batch_rows(spark, data_root):
     streamed = feeds.newest_company_rows(raw, times).toPandas()
     rows, _ = companies_load(register.select("path", "content"), trim_values=True)
     batch = rows.withColumn("raw_file_name", F.regexp_extract("path", r"([^/]+)$", 1)).drop("path")
-    expected = feeds.newest_company_rows(batch.withColumn("loaded_at", F.lit(None)), times).toPandas()
+    expected = feeds.newest_company_rows(batch, times).toPandas()
     assert_same_rows(streamed, expected)
