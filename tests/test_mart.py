@@ -123,3 +123,19 @@ def test_export_files_hold_their_tables(spark, data_root):
         assert counts[f"{name}.csv"] == len(expected)
         assert_same_rows(back, expected, ordered=True)
     mart.unpersist()
+
+
+def test_laws_idempotence_repeats_and_row_counts(spark, data_root):
+    from yuholake.operators.filings import annual_filings, latest_report, latest_version
+    from yuholake.operators.growth import growth_analysis
+    from yuholake.operators.revenue import revenue_pivot, revenue_series
+
+    path = data_dir(data_root, "odd")
+    filings, facts, _ = _raw(spark, path)
+    staged = annual_filings(filings)
+    latest = latest_report(staged)
+    assert_same_rows(latest_report(latest).toPandas(), latest.toPandas())
+    versions = latest_version(staged)
+    assert_same_rows(latest_version(versions).toPandas(), versions.toPandas())
+    assert_same_rows(revenue_pivot(facts.unionByName(facts)).toPandas(), revenue_pivot(facts).toPandas())
+    assert growth_analysis(latest, revenue_series(facts)).count() == latest.count()
