@@ -96,3 +96,16 @@ def test_register_feed_equals_newest_batch_rows(spark, data_root):
     batch = rows.withColumn("raw_file_name", F.regexp_extract("path", r"([^/]+)$", 1)).drop("path")
     expected = feeds.newest_company_rows(batch, times).toPandas()
     assert_same_rows(streamed, expected)
+
+
+def test_table_versions_replace_without_deleting(spark, data_root):
+    from yuholake.sinks.tables import read_current, table_refresh, table_versions
+
+    path = tempfile.mkdtemp(prefix="versions-") + "/t"
+    first = spark.createDataFrame([(1,), (1,)], "v int")
+    table_refresh(first, path)
+    table_refresh(spark.createDataFrame([(2,)], "v int"), path)
+    assert len(table_versions(spark, path)) == 2
+    assert [r.v for r in read_current(spark, path).collect()] == [2]
+    table_refresh(first, path)
+    assert sorted(r.v for r in read_current(spark, path).collect()) == [1, 1]

@@ -4,7 +4,7 @@
     python -m yuholake run high_growth_companies /data/raw --show 20
     python -m yuholake run growth_mart_build /data/raw --out /data/marts/growth
 
-``--out`` writes the job's result as Parquet (replacing what is there);
+``--out`` writes the job's result as Parquet into a new folder;
 ``--show`` prints its first rows. The session comes from the environment
 (``spark-submit`` settings or a local default).
 """
@@ -59,7 +59,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(f"yuholake-{args.job}")
     result = jobs[args.job](spark, args.data_dir)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.mode("errorifexists").parquet(args.out)
     if args.show:
         result.show(args.show, truncate=False)
     if not args.out and not args.show:

@@ -201,18 +201,18 @@ def facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def checked_load(archives: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
     """Header-checked fact load: write the pass once, return (facts, per-file status).
 
-    The fact rows become the raw facts table at ``table_path``/facts and the
-    statuses ``table_path``/file_status; both are read back from the written
-    pass, so the archives are unzipped once. No matching member in any
+    ``table_path`` must be a new folder. The fact rows become the raw facts
+    table at ``table_path``/facts and the statuses ``table_path``/file_status;
+    both are read back from the written pass, so the archives are unzipped once. No matching member in any
     archive is an error.
     """
     passed = arc.facts_checked_pass(archives)
-    passed.write.mode("overwrite").partitionBy("record").parquet(f"{table_path}/checked_pass")
+    passed.write.mode("errorifexists").partitionBy("record").parquet(f"{table_path}/checked_pass")
     spark = archives.sparkSession
     written = spark.read.parquet(f"{table_path}/checked_pass")
     facts, status = arc.split_checked_pass(written)
-    facts.write.mode("overwrite").parquet(f"{table_path}/facts")
-    status.write.mode("overwrite").parquet(f"{table_path}/file_status")
+    facts.write.mode("errorifexists").parquet(f"{table_path}/facts")
+    status.write.mode("errorifexists").parquet(f"{table_path}/file_status")
     status = spark.read.parquet(f"{table_path}/file_status")
     had_member = (F.col("status") == "loaded") | F.col("reason").startswith("missing headers") \
         | (F.col("reason") == "empty file")

@@ -24,6 +24,7 @@ from yuholake.operators.filings import annual_filings
 from yuholake.operators.growth import MART_COLUMNS
 from yuholake.plans.mart import mart_stages
 from yuholake.session import ensure_checkpoint_dir
+from yuholake.sinks.tables import table_refresh
 
 
 def affected_companies(mart: DataFrame, filings: DataFrame, facts: DataFrame,
@@ -43,8 +44,9 @@ def upsert_mart(mart: DataFrame, filings: DataFrame, facts: DataFrame, companies
     """Merge the rows loaded after ``since`` into ``mart`` and replace the table at ``table_path``.
 
     ``filings``, ``facts`` and ``companies`` are the raw tables after the new
-    load (old and new rows). The merged mart is checkpointed before the
-    table is overwritten, because the old table is one of its inputs.
+    load (old and new rows). The merged mart becomes a new version of the
+    table; the set of affected companies is checkpointed, as it is used
+    three times.
     """
     spark = mart.sparkSession
     ensure_checkpoint_dir(spark)
@@ -56,6 +58,5 @@ def upsert_mart(mart: DataFrame, filings: DataFrame, facts: DataFrame, companies
     chosen = stages["latest"].select("docID")
     stages = mart_stages(scoped_filings, facts.join(chosen, "docID", "left_semi"), scoped_companies)
     kept = mart.join(changed, "edinetCode", "left_anti")
-    merged = kept.unionByName(stages["mart"].select(*MART_COLUMNS)).checkpoint()
-    merged.write.mode("overwrite").parquet(table_path)
-    return spark.read.parquet(table_path)
+    # A new version of the table: the version being read is left untouched.
+    return table_refresh(kept.unionByName(stages["mart"].select(*MART_COLUMNS)), table_path)

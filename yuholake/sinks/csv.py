@@ -40,7 +40,7 @@ CSV_READ_OPTIONS = {
 
 
 def write_headed_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = True,
-                     mode: str = "overwrite") -> None:
+                     mode: str = "errorifexists") -> None:
     """Write ``df`` as headed CSV; ``bom`` puts a UTF-8 byte-order mark before the header.
 
     The mark is written as the first character of the first column name, so

@@ -113,7 +113,7 @@ def failure_manifest(failed: DataFrame, manifest_dir: str) -> DataFrame:
 
 def json_sink(df: DataFrame, path: str) -> None:
     """Write rows as UTF-8 JSON Lines with every field present (nulls as null)."""
-    (df.write.mode("overwrite")
+    (df.write.mode("errorifexists")
      .options(ignoreNullFields="false", encoding="UTF-8", dateFormat="yyyy-MM-dd",
               timestampFormat="yyyy-MM-dd HH:mm:ss", timestampNTZFormat="yyyy-MM-dd HH:mm:ss")
      .json(path))
