@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: checked against brute force, round trips or their parts."""
+"""Jobs without checking SQL: checked against brute force, round trips or their parts."""
 
 from __future__ import annotations
 

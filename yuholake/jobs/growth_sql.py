@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the model-build jobs, used to test them.
+"""DuckDB SQL for the model-build jobs, used to test them.
 
 Each constant states what one job returns over views named after the raw
 tables. They share the named steps of ``growth_mart.sql``.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the listing and download-planning jobs."""
+"""DuckDB SQL for the listing and download-planning jobs."""
 
 from __future__ import annotations
 

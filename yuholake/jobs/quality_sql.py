@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the data-quality jobs, used to test them."""
+"""DuckDB SQL for the data-quality jobs, used to test them."""
 
 from __future__ import annotations
 
