@@ -13,18 +13,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from yuholake.session import ensure_checkpoint_dir
+
 
 def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
                       partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1-based position of each row under ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbers to be repeatable. The offset table has one row per partition, so
-    its broadcast is bounded by the partition count, not by the data.
+    numbers to be repeatable. The input is checkpointed first: the range
+    partitioner samples its input before shuffling it, which would otherwise
+    run the whole upstream plan twice. The offset table has one row per
+    partition, so its broadcast is bounded by the partition count, not by the
+    data. The partition count is fixed, so adaptive execution keeps the
+    partitions (and their numbering) as planned.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.checkpoint().repartitionByRange(n, *order).withColumn(
+        "_part", F.spark_partition_id())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         "_part",
