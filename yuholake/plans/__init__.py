@@ -1,0 +1 @@
+"""Composed plans: the model build with its checks, the incremental upsert, the raw reload."""

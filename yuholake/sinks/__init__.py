@@ -1,0 +1 @@
+"""Writers: headed CSV, JSON Lines, exact files, streamed delimited files, versioned tables."""

@@ -1,0 +1 @@
+"""Structured Streaming feeds into the raw tables and the listing intake stream."""
