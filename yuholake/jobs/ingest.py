@@ -215,7 +215,7 @@ def checked_load(archives: DataFrame, table_path: str) -> tuple[DataFrame, DataF
     status.write.mode("errorifexists").parquet(f"{table_path}/file_status")
     status = spark.read.parquet(f"{table_path}/file_status")
     had_member = (F.col("status") == "loaded") | F.col("reason").startswith("missing headers") \
-        | (F.col("reason") == "empty file")
+        | (F.col("reason") == "empty file") | F.col("reason").startswith("unreadable member")
     if status.where(had_member).isEmpty():
         raise ValueError("no annual-report member in any archive")
     return spark.read.parquet(f"{table_path}/facts"), status

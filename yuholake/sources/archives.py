@@ -12,6 +12,7 @@ does not exhaust a Python worker.
 
 from __future__ import annotations
 
+import csv
 import io
 import zipfile
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, StringType, StructField, StructType)
 
-from yuholake.sources.text import decode_bytes, fit_row, parse_delimited
+from yuholake.sources.text import decode_bytes, fit_row, stream_codec
 from yuholake.tables import FACT_COLUMNS
 
 # Default test for the annual-report member: its lower-cased full name holds
@@ -142,26 +143,64 @@ def extracted_members(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
             .select(F.concat_ws("!", "path", "member").alias("path"), "docID", "content"))
 
 
-def _check_fact_file(path: str, doc: str, content: bytes | None) -> list[tuple]:
-    """Rows of one fact file: its facts by header name, then its status row."""
-    _, text = decode_bytes(content)
-    rows = parse_delimited(text, "\t")
+# Rows handed to Arrow at a time: a very large member streams through in
+# chunks instead of being held whole.
+CHUNK_ROWS = 20000
+
+
+def _find_member(zf: zipfile.ZipFile, substring: str, suffix: str):
+    for info in zf.infolist():
+        name = info.filename.lower()
+        if substring in name and name.endswith(suffix):
+            return info
+    return None
+
+
+def _fact_file_rows(path: str, doc: str, zf: zipfile.ZipFile, info) -> Iterator[tuple]:
+    """Rows of one fact member, decoded and parsed as a stream: facts, then its status."""
+    width = len(CHECKED_SCHEMA.fieldNames())
+    with zf.open(info) as probe:
+        codec = stream_codec(probe.read(3))
+    with zf.open(info) as raw:
+        text = io.TextIOWrapper(raw, encoding=codec, errors="replace", newline="")
+        reader = csv.reader(text, delimiter="\t", quotechar='"', doublequote=True, strict=False)
+        first = next(reader, None)
+        if first is None:
+            yield ("status", path, "failed", "empty file", doc) + (None,) * (width - 5)
+            return
+        header = [h.strip() for h in first]
+        missing = [h for h in FACT_HEADERS if h not in header]
+        if missing:
+            yield (("status", path, "failed", "missing headers: " + ",".join(missing), doc)
+                   + (None,) * (width - 5))
+            return
+        pos = [header.index(h) for h in FACT_HEADERS]
+        for row in reader:
+            fields = fit_row(row, len(header))
+            yield ("fact", path, None, None, doc,
+                   *[fields[i] if fields[i] != "" else None for i in pos])
+    yield ("status", path, "loaded", None, doc) + (None,) * (width - 5)
+
+
+def _archive_fact_rows(path: str, doc: str, content: bytes | None, substring: str,
+                       suffix: str) -> Iterator[tuple]:
     width = len(CHECKED_SCHEMA.fieldNames())
-    if not rows:
-        return [("status", path, "failed", "empty file", doc) + (None,) * (width - 5)]
-    header = [h.strip() for h in rows[0]]
-    missing = [h for h in FACT_HEADERS if h not in header]
-    if missing:
-        return [("status", path, "failed", "missing headers: " + ",".join(missing))
-                + (doc,) + (None,) * (width - 5)]
-    pos = [header.index(h) for h in FACT_HEADERS]
-    out = []
-    for row in rows[1:]:
-        fields = fit_row(row, len(header))
-        values = [fields[i] if fields[i] != "" else None for i in pos]
-        out.append(("fact", path, None, None, doc, *values))
-    out.append(("status", path, "loaded", None, doc) + (None,) * (width - 5))
-    return out
+    if not content:
+        yield ("status", path, "failed", "empty content", doc) + (None,) * (width - 5)
+        return
+    try:
+        zf = zipfile.ZipFile(io.BytesIO(content))
+        info = _find_member(zf, substring, suffix)
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as err:
+        yield ("status", path, "failed", f"not a readable zip: {err}", doc) + (None,) * (width - 5)
+        return
+    if info is None:
+        yield ("status", path, "failed", "no matching member", doc) + (None,) * (width - 5)
+        return
+    try:
+        yield from _fact_file_rows(path, doc, zf, info)
+    except (zipfile.BadZipFile, OSError, EOFError, ValueError) as err:
+        yield ("status", path, "failed", f"unreadable member: {err}", doc) + (None,) * (width - 5)
 
 
 def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
@@ -171,7 +210,9 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
     ``record`` is 'fact' or 'status'. A file loads when all nine required
     headers are present, in any order; columns are taken by header name and
     empty fields are null. Archives that fail to open or have no member get a
-    'failed' status with the reason.
+    'failed' status with the reason. Each member is decompressed, decoded and
+    parsed as a stream and handed on in chunks, so its size is not bounded by
+    the Python worker's memory.
     """
     sub, suf = substring.lower(), suffix.lower()
     names = CHECKED_SCHEMA.fieldNames()
@@ -180,13 +221,13 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
         for batch in batches:
             out: list[tuple] = []
             for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
-                status, member, data, reason = _pick_member(content, sub, suf)
-                if status != "extracted":
-                    out.append(("status", path, "failed", reason, doc)
-                               + (None,) * (len(names) - 5))
-                    continue
-                out.extend(_check_fact_file(path, doc, data))
-            yield pd.DataFrame(out, columns=names)
+                for row in _archive_fact_rows(path, doc, content, sub, suf):
+                    out.append(row)
+                    if len(out) >= CHUNK_ROWS:
+                        yield pd.DataFrame(out, columns=names)
+                        out = []
+            if out:
+                yield pd.DataFrame(out, columns=names)
 
     return (archives.select("path", doc_id_from_path().alias("docID"), "content")
             .mapInPandas(load, CHECKED_SCHEMA))

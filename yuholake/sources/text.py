@@ -30,6 +30,19 @@ def detect_encoding(data: bytes) -> str:
     return DEFAULT_ENCODING
 
 
+def stream_codec(head: bytes) -> str:
+    """Codec for decoding a stream whose first bytes are ``head``.
+
+    The UTF-16 and UTF-8-with-mark codecs consume the byte-order mark, so the
+    decoded text starts with the first character of the file.
+    """
+    if head.startswith(UTF16LE_BOM) or head.startswith(UTF16BE_BOM):
+        return "utf-16"
+    if head.startswith(UTF8_BOM):
+        return "utf-8-sig"
+    return DEFAULT_ENCODING
+
+
 def decode_bytes(data: bytes | None, encoding: str | None = None) -> tuple[str, str]:
     """Decode ``data`` to (encoding, text) with the mark removed.
 
