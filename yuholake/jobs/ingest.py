@@ -19,9 +19,10 @@ from yuholake.sources.files import facts_load as load_fact_files
 from yuholake.sources.text import UTF16BE_BOM, UTF16LE_BOM
 from yuholake.tables import read_table
 
-# Window checked over the whole data span: 2025-01-01 for 546 days, today 2026-06-30.
+# Default window of the whole-span jobs: 2025-01-01 for 546 days, today 2026-06-30,
+# the span the landed listings cover.
 SPAN_START, SPAN_DAYS, SPAN_TODAY = "2025-01-01", 546, "2026-06-30"
-# Window of the listing-window query: 30 days from 2026-06-01, today 2026-06-16.
+# Default window of the listing-window job: 30 days from 2026-06-01, today 2026-06-16.
 WINDOW_START, WINDOW_DAYS, WINDOW_TODAY = "2026-06-01", 30, "2026-06-16"
 
 
