@@ -8,7 +8,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # XBRL element of net sales in the summary of business results.
 NET_SALES_ELEMENT = "jpcrp_cor:NetSalesSummaryOfBusinessResults"
@@ -57,7 +56,7 @@ def integer_reading(text: Column) -> Column:
     values beyond the 64-bit range) gives null.
     """
     number = F.regexp_extract(text, _INTEGER_TEXT, 1)
-    return F.when(number != "", number.try_cast(DecimalType(38, 0)).try_cast("bigint"))
+    return F.when(number != "", number.try_cast("decimal(38,0)").try_cast("bigint"))
 
 
 def is_number_text(text: Column) -> Column:
@@ -77,7 +76,7 @@ def growth_rate(current: Column, base: Column) -> Column:
     The difference is taken exactly (as a decimal) before the one rounding to
     double, so it equals integer subtraction without risk of overflow.
     """
-    diff = current.cast(DecimalType(20, 0)) - base.cast(DecimalType(20, 0))
+    diff = current.cast("decimal(20,0)") - base.cast("decimal(20,0)")
     return F.when(base != 0, diff.cast("double") / base.cast("double"))
 
 
