@@ -111,3 +111,22 @@ def test_strict_scan_tells_absent_from_null(spark):
     require_complete_entries(strict.where("path = 'a'"))
     with pytest.raises(ValueError, match="csvFlag"):
         require_complete_entries(strict)
+
+
+def test_strict_daily_run_rejects_incomplete_entries(spark):
+    import tempfile
+
+    from yuholake.jobs.ingest import run_daily_ingest
+
+    lacking = {k: v for k, v in _entry("S3").items() if k != "ordinanceCode"}
+    rows = [_response("a", "2026-06-01", [_entry("S1"), lacking])]
+    responses = spark.createDataFrame(rows, SCHEMA)
+    out = tempfile.mkdtemp(prefix="daily-")
+    kept = run_daily_ingest(spark, responses, out + "/lenient", "2026-06-01", 1, "2026-06-30")
+    assert [r.docID for r in kept.collect()] == ["S1"]
+    with pytest.raises(ValueError, match="ordinanceCode"):
+        run_daily_ingest(spark, responses, out + "/strict", "2026-06-01", 1, "2026-06-30", strict=True)
+    empty = run_daily_ingest(spark, responses, out + "/none", "2026-07-01", 1, "2026-07-30")
+    assert empty.count() == 0
+    import os
+    assert not os.path.exists(out + "/none")

@@ -64,18 +64,25 @@ def daily_intake(spark: SparkSession, data_dir: str, start: str = SPAN_START,
 
 def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
                      start: str | None = None, days: int = 1,
-                     today: str | dt.date | None = None, bom: bool = False) -> DataFrame:
+                     today: str | dt.date | None = None, bom: bool = False,
+                     strict: bool = False) -> DataFrame:
     """Daily ingestion of one run: window -> classify -> de-duplicate -> metadata CSV.
 
     The default run is yesterday in Tokyo, one day. The kept rows are written
     as one headed CSV under ``out_dir``; nothing is written when no row is
     kept; ``bom`` starts the file with a UTF-8 byte-order mark for
-    spreadsheet tools. A bad start date or ``days <= 0`` raises ``ValueError``.
+    spreadsheet tools. A bad start date or ``days <= 0`` raises ``ValueError``;
+    with ``strict``, so does a listing entry that lacks a field the
+    classification reads (a JSON null is accepted).
     """
     day = src.tokyo_yesterday()
     start = start or day.isoformat()
     today = today or day
-    entries = src.listing_window(responses, start, days, today)
+    if strict:
+        entries = src.require_complete_entries(src.listing_scan(
+            src.responses_in_window(responses, start, days, today), strict=True))
+    else:
+        entries = src.listing_window(responses, start, days, today)
     kept = listing_ops.ingest_dedup(listing_ops.classify_filings(entries),
                                     position_before_path=True).select(
         "docID", "edinetCode", "filerName", "docDescription", "periodStart", "periodEnd",
