@@ -1,4 +1,4 @@
-"""Byte decoding and delimited-text parsing used inside executor tasks.
+"""Byte decoding helpers used inside executor tasks.
 
 These helpers run inside ``mapInPandas`` tasks on one file's bytes at a time;
 Spark distributes the files. Spark's own CSV reader cannot decode CP932
@@ -8,9 +8,6 @@ so files whose encoding or header varies are parsed here.
 
 from __future__ import annotations
 
-import csv
-import io
-
 # Byte-order marks and the encoding each one announces.
 UTF16LE_BOM = b"\xff\xfe"
 UTF16BE_BOM = b"\xfe\xff"
@@ -57,21 +54,6 @@ def decode_bytes(data: bytes | None, encoding: str | None = None) -> tuple[str,
     return enc, text
 
 
-def parse_delimited(text: str, sep: str, skip_lines: int = 0) -> list[list[str]]:
-    """Split delimited text into rows of fields.
-
-    ``"`` quotes a field and a doubled quote inside stands for one; quoted
-    separators and newlines are data. The first ``skip_lines`` physical lines
-    (a banner) are dropped before parsing.
-    """
-    for _ in range(skip_lines):
-        cut = text.find("\n")
-        text = "" if cut < 0 else text[cut + 1:]
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=sep, quotechar='"',
-                        doublequote=True, strict=False)
-    return [row for row in reader]
-
-
 def fit_row(row: list[str], width: int) -> list[str | None]:
     """Pad a short row with nulls and drop the extra fields of a long one."""
     return (row + [None] * width)[:width]
