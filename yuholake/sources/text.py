@@ -3,7 +3,8 @@
 These helpers run inside ``mapInPandas`` tasks on one file's bytes at a time;
 Spark distributes the files. Spark's own CSV reader cannot decode CP932
 without a session-wide legacy switch and aligns multi-file scans by position,
-so files whose encoding or header varies are parsed here.
+so the readers of files whose encoding or header varies decode them with
+these helpers and parse them as streams.
 """
 
 from __future__ import annotations
