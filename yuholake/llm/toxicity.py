@@ -78,8 +78,11 @@ def _feature_counts(texts: DataFrame) -> DataFrame:
             .groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
 
 
-def _chosen_features(texts: DataFrame, n_toxic: int, n_clean: int, n_features: int) -> list[str]:
-    """The features whose share among toxic and clean texts differs most surely (log-likelihood ratio)."""
+def _chosen_features(texts: DataFrame, n_toxic: int, n_clean: int, n_features: int) -> dict[str, float]:
+    """The features whose share among toxic and clean texts differs most surely, by log-likelihood ratio.
+
+    Each comes with the logarithm of how much more common it is in toxic texts.
+    """
     toxic, clean = F.col("toxic").cast("double"), F.col("clean").cast("double")
     share = (toxic + clean) / (n_toxic + n_clean)
 
@@ -90,8 +93,9 @@ def _chosen_features(texts: DataFrame, n_toxic: int, n_clean: int, n_features: i
             + part(clean, share * n_clean) + part(n_clean - clean, (1 - share) * n_clean))
     # Only signs of toxicity: what clean texts have more of says little about a long text.
     rows = (_feature_counts(texts).where((toxic >= 3) & (toxic / n_toxic > clean / n_clean))
-            .orderBy(gain.desc(), "feature").limit(n_features).select("feature").collect())
-    return [r["feature"] for r in rows]
+            .orderBy(gain.desc(), "feature").limit(n_features).collect())
+    return {r["feature"]: float(np.log((r["toxic"] + 0.5) / (n_toxic + 1) * (n_clean + 1) / (r["clean"] + 0.5)))
+            for r in rows}
 
 
 def _examples(texts: DataFrame, features: list[str], terms: tuple[tuple[str, ...], ...]) -> pd.DataFrame:
@@ -107,10 +111,10 @@ def _examples(texts: DataFrame, features: list[str], terms: tuple[tuple[str, ...
     return texts.select("text", "toxic").mapInPandas(run, "toxic int, own array<int>, other array<int>").toPandas()
 
 
-def _matrix(rows: pd.Series, n: int) -> np.ndarray:
-    found = np.zeros((len(rows), n), np.float32)
+def _matrix(rows: pd.Series, scales: np.ndarray) -> np.ndarray:
+    found = np.zeros((len(rows), len(scales)), np.float32)
     for i, numbers in enumerate(rows):
-        found[i, numbers] = 1
+        found[i, numbers] = scales[numbers]
     return found
 
 
@@ -159,12 +163,13 @@ def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: st
     if len(n) < 2:
         return ToxicityModel({}, -30.0)
     terms = {f for kind in identity_terms for term in kind for f in word_features(term)}
-    features = _chosen_features(texts, n[1], n[0], n_features)
-    features = list(dict.fromkeys([*features, *sorted(terms)]))
+    # Features weigh by how telling they are alone, so that one rare but sure sign is enough.
+    scale_of = {f: 1.0 for f in sorted(terms)} | _chosen_features(texts, n[1], n[0], n_features)
+    features, scales = list(scale_of), np.array(list(scale_of.values()), np.float32)
     examples = _examples(texts, features, identity_terms)
-    weights, intercept = fit_weights(_matrix(examples["own"], len(features)), _matrix(examples["other"], len(features)),
+    weights, intercept = fit_weights(_matrix(examples["own"], scales), _matrix(examples["other"], scales),
                                      examples["toxic"].to_numpy(float), swap_penalty)
-    return ToxicityModel({f: float(w) for f, w in zip(features, weights) if abs(w) > 1e-3}, intercept)
+    return ToxicityModel({f: float(w) for f, w in zip(features, weights * scales) if abs(w) > 1e-3}, intercept)
 
 
 def scorer(model: ToxicityModel) -> Callable[[Column], Column]:
