@@ -160,8 +160,7 @@ def test_fact_files_round_trip(spark, data_root):
                                    union, "_name", cols, sep="\t"))
     expected = facts.withColumn("unit_id", F.when(F.pmod(F.xxhash64("docID"), F.lit(3)) != 2, F.col("unit_id"))) \
         .withColumn("unit_name", F.when(F.pmod(F.xxhash64("docID"), F.lit(3)) != 2, F.col("unit_name")))
-    expected = expected.select(*[F.when(~F.col(c).isin("", "NULL", "null"), F.col(c)).alias(c)
-                                 for c in FACT_COLUMNS])
+    expected = expected.select(*FACT_COLUMNS)
     assert_same_rows(facts_union_by_name(spark, union, encoding="utf-8").toPandas(),
                      expected.toPandas())
 

@@ -48,8 +48,7 @@ def test_facts_feed_nested_and_ignores_other_files(spark, data_root):
         feeds.stream_facts(spark, f"{root}/in", f"{root}/t", f"{root}/c", LOADED_AT)
     feeds.stream_facts(spark, f"{root}/in", f"{root}/t", f"{root}/c", LOADED_AT)
     got = spark.read.parquet(f"{root}/t").select(*FACT_COLUMNS)
-    expected = facts.select(*[F.when(~F.col(c).isin("", "NULL", "null"), F.col(c)).alias(c)
-                              for c in FACT_COLUMNS])
+    expected = facts.select(*FACT_COLUMNS)
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yuholake.operators import filings as filing_ops
 from yuholake.operators import growth as growth_ops
-from yuholake.operators import reports, revenue, screens
+from yuholake.operators import registers, reports, revenue, screens
 from yuholake.plans.mart import build_growth_mart, mart_stages
 from yuholake.session import work_root
 from yuholake.sinks.tables import view_refresh
@@ -179,3 +179,13 @@ def sales_increase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def growth_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart tables over the CAGR screen, stacked into one long table."""
     return reports.growth_report_long(screen_cagr(spark, data_dir))
+
+
+def amendment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days from each original annual report to its amendments."""
+    return filing_ops.amendment_lag(filing_ops.annual_filings(read_table(spark, data_dir, "filings")))
+
+
+def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Companies whose name or industry changed between register snapshots."""
+    return registers.register_changes(read_table(spark, data_dir, "companies"))

@@ -145,6 +145,36 @@ SELECT docID,
                 AND previous_sales < current_sales, FALSE) AS four_year_consecutive_growth
 FROM doc_series"""
 
+AMENDMENT_LAG = MART_STEPS + """
+SELECT edinetCode, periodStart, periodEnd, original_submitted, first_amended, last_amended,
+       date_diff('day', original_submitted, first_amended)::INT AS days_to_first,
+       date_diff('day', original_submitted, last_amended)::INT AS days_to_last, amendment_count
+FROM (SELECT edinetCode, periodStart, periodEnd,
+             min(submitDateTime::DATE) FILTER (docTypeCode = '120') AS original_submitted,
+             min(submitDateTime::DATE) FILTER (docTypeCode = '130') AS first_amended,
+             max(submitDateTime::DATE) FILTER (docTypeCode = '130') AS last_amended,
+             count(DISTINCT docID) FILTER (docTypeCode = '130') AS amendment_count
+      FROM staged
+      WHERE edinetCode IS NOT NULL AND periodStart IS NOT NULL AND periodEnd IS NOT NULL
+        AND submitDateTime IS NOT NULL
+      GROUP BY ALL)
+WHERE original_submitted IS NOT NULL AND first_amended IS NOT NULL"""
+
+REGISTER_CHANGES = """
+WITH chosen AS (
+  SELECT *, row_number() OVER (PARTITION BY edinetCode, loaded_at ORDER BY raw_file_name DESC NULLS LAST,
+                               master_filerName DESC NULLS LAST, industry DESC NULLS LAST) AS n FROM companies),
+cleaned AS (
+  SELECT edinetCode, loaded_at, nullif(trim(master_filerName, ' 　'), '') AS name,
+         nullif(trim(industry, ' 　'), '') AS industry FROM chosen WHERE n = 1),
+pairs AS (
+  SELECT edinetCode, loaded_at, lag(loaded_at) OVER w AS previous_loaded_at, lag(name) OVER w AS previous_name, name,
+         lag(industry) OVER w AS previous_industry, industry
+  FROM cleaned WINDOW w AS (PARTITION BY edinetCode ORDER BY loaded_at))
+SELECT *, name IS DISTINCT FROM previous_name AS name_changed,
+       industry IS DISTINCT FROM previous_industry AS industry_changed
+FROM pairs WHERE previous_loaded_at IS NOT NULL AND (name_changed OR industry_changed)"""
+
 QUERIES = {
     "growth_mart_build": GROWTH_MART,
     "growth_with_industry": GROWTH_MART,
@@ -172,4 +202,6 @@ QUERIES = {
     "growth_rates": GROWTH_RATES,
     "cagr": CAGR,
     "consecutive_growth": CONSECUTIVE_GROWTH,
+    "amendment_lag": AMENDMENT_LAG,
+    "register_changes": REGISTER_CHANGES,
 }

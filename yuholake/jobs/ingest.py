@@ -273,6 +273,11 @@ def delimited_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return registers.delimited_scan(read_table(spark, data_dir, "register_files"))
 
 
+def register_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which landed register files load and which are rejected, with the columns they lack."""
+    return registers.register_file_status(read_table(spark, data_dir, "register_files"))
+
+
 def companies_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows by their seven required headers; rejected files load nothing."""
     rows, _ = registers.companies_load(read_table(spark, data_dir, "register_files"))

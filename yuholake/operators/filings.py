@@ -111,3 +111,25 @@ def missing_periods(latest: DataFrame) -> DataFrame:
     """Latest reports whose period start or end is still null after the backfill."""
     return (latest.where(F.col("periodStart").isNull() | F.col("periodEnd").isNull())
             .select("edinetCode", "docID", "docDescription", "periodStart", "periodEnd"))
+
+
+def amendment_lag(annual: DataFrame) -> DataFrame:
+    """Days from the original report to its first and last amendment, per company and fiscal year.
+
+    ``annual`` has backfilled periods. A fiscal year is one exact pair of
+    period bounds; years without an original or without an amendment, and rows
+    with a null company, bound or submission, are left out. Calendar days
+    count, so an amendment that came first gives a negative number.
+    """
+    day = F.to_date("submitDateTime")
+    original, amended = F.col("docTypeCode") == "120", F.col("docTypeCode") == "130"
+    year = ["edinetCode", "periodStart", "periodEnd"]
+    found = (annual.dropna(subset=[*year, "submitDateTime"]).groupBy(*year)
+             .agg(F.min(F.when(original, day)).alias("original_submitted"),
+                  F.min(F.when(amended, day)).alias("first_amended"),
+                  F.max(F.when(amended, day)).alias("last_amended"),
+                  F.count_distinct(F.when(amended, F.col("docID"))).alias("amendment_count"))
+             .dropna(subset=["original_submitted", "first_amended"]))
+    return found.select(*year, "original_submitted", "first_amended", "last_amended",
+                        F.date_diff("first_amended", "original_submitted").alias("days_to_first"),
+                        F.date_diff("last_amended", "original_submitted").alias("days_to_last"), "amendment_count")

@@ -21,25 +21,23 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank",
     """Add ``name`` = 1-based position of each row under ``order``.
 
     ``order`` must be a total order (end it with a unique key) for the
-    numbers to be repeatable. The input is checkpointed first: the range
-    partitioner samples its input before shuffling it, which would otherwise
-    run the whole upstream plan twice. The offset table has one row per
-    partition, so its broadcast is bounded by the partition count, not by the
-    data. The partition count is fixed, so adaptive execution keeps the
-    partitions (and their numbering) as planned.
+    numbers to be repeatable. The rows are shuffled by range once and stored
+    with their place, from which both the numbers within a partition and the
+    counts before it are taken: a second range shuffle would draw other
+    boundaries. The offset table has one row per partition, so its broadcast
+    is bounded by the partition count, not by the data.
     """
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.checkpoint().repartitionByRange(n, *order).withColumn(
-        "_part", F.spark_partition_id())
-    counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = counts.select(
-        "_part",
-        (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("_offset"))
-    local = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
-    return (ranged.withColumn("_local", local)
-            .join(F.broadcast(offsets), "_part")
-            .withColumn(name, (F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local")).cast("int"))
-            .drop("_part", "_local", "_offset"))
+    # The place holds the partition in its upper bits and the row's position within it in the lower 33.
+    placed = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
+              .withColumn("_place", F.monotonically_increasing_id()).checkpoint())
+    part = F.shiftright("_place", 33)
+    counts = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    within = F.col("_place").bitwiseAND(F.lit((1 << 33) - 1))
+    return (placed.join(F.broadcast(offsets), part == F.col("_part"))
+            .withColumn(name, (F.col("_offset") + within + 1).cast("int"))
+            .drop("_place", "_part", "_offset"))

@@ -36,7 +36,7 @@ def strict_condition(min_rate: float = MIN_GROWTH_RATE, min_base: int = MIN_BASE
 def _screen(mart: DataFrame, cond: Column, metric: str) -> DataFrame:
     # A null condition (null rate) never passes; ties are broken by company code
     # so the order is total and repeatable.
-    return mart.where(F.coalesce(cond, F.lit(False))).orderBy(
+    return mart.where(cond).orderBy(
         F.desc_nulls_last(metric), F.asc("edinetCode"))
 
 

@@ -8,7 +8,7 @@ doubled, values holding the separator, quotes or newlines are quoted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -40,23 +40,35 @@ CSV_READ_OPTIONS = {
 
 
 def write_headed_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = True,
-                     mode: str = "errorifexists") -> None:
+                     mode: str = "errorifexists", order: list[Column] | None = None) -> None:
     """Write ``df`` as headed CSV; ``bom`` puts a UTF-8 byte-order mark before the header.
 
     The mark is written as the first character of the first column name, so
     it lands exactly once, at the start of the header line. ``single_file``
     writes one file (a run's metadata or one exported table); otherwise each
-    partition writes its own file in parallel.
+    partition writes its own file in parallel. ``order`` sorts that one file.
     """
     out = df
+    if single_file:
+        # A shuffle, so that only the writing runs in one task and not what computes the rows.
+        out = out.repartition(1)
+        if order:
+            out = out.sortWithinPartitions(*order)
     if bom:
         first = df.columns[0]
-        out = df.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.coalesce(1)
+        out = out.withColumnRenamed(first, BOM + first)
     out.write.mode(mode).options(**CSV_WRITE_OPTIONS).csv(path)
 
 
+def publish_single_file(spark: SparkSession, folder: str, target: str) -> None:
+    """Give the one file that a job has just written to ``folder`` the name ``target``."""
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    store = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
+    part = store.globStatus(path(f"{folder}/part-*"))[0].getPath()
+    if not store.rename(part, path(target)):
+        raise OSError(f"{part} could not be renamed to {target}")
+
+
 def read_headed_csv_as_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """Read headed CSV written by :func:`write_headed_csv`, every column as text, by position."""
     schema = StructType([StructField(c, StringType()) for c in columns])

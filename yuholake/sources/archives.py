@@ -12,9 +12,9 @@ does not exhaust a Python worker.
 
 from __future__ import annotations
 
-import csv
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, StringType, StructField, StructType)
 
-from yuholake.sources.text import decode_bytes, fit_row, stream_codec
+from yuholake.sources.text import decode_bytes, delimited_rows, fit_row, stream_codec
 from yuholake.tables import FACT_COLUMNS
 
 # Default test for the annual-report member: its lower-cased full name holds
@@ -30,6 +30,9 @@ from yuholake.tables import FACT_COLUMNS
 MEMBER_SUBSTRING = "asr"
 MEMBER_SUFFIX = ".csv"
 
+# What a damaged, encrypted or unsupported archive raises; it fails alone.
+UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError)
+
 # Required headers of a fact file and the column each one fills, in file order:
 # element ID, item name, context ID, relative year, consolidated or separate,
 # period or instant, unit ID, unit, value.
@@ -89,7 +92,7 @@ def _pick_member(content: bytes | None, substring: str, suffix: str):
                 name = info.filename.lower()
                 if substring in name and name.endswith(suffix):
                     return "extracted", info.filename, zf.read(info), None
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as err:
+    except UNREADABLE as err:
         return "failed", None, None, f"not a readable zip: {err}"
     return "skipped", None, None, "no matching member"
 
@@ -163,7 +166,7 @@ def _fact_file_rows(path: str, doc: str, zf: zipfile.ZipFile, info) -> Iterator[
         codec = stream_codec(probe.read(3))
     with zf.open(info) as raw:
         text = io.TextIOWrapper(raw, encoding=codec, errors="replace", newline="")
-        reader = csv.reader(text, delimiter="\t", quotechar='"', doublequote=True, strict=False)
+        reader = delimited_rows(text, "\t")
         first = next(reader, None)
         if first is None:
             yield ("status", path, "failed", "empty file", doc) + (None,) * (width - 5)
@@ -191,16 +194,21 @@ def _archive_fact_rows(path: str, doc: str, content: bytes | None, substring: st
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
         info = _find_member(zf, substring, suffix)
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, OSError, EOFError, ValueError) as err:
+    except UNREADABLE as err:
         yield ("status", path, "failed", f"not a readable zip: {err}", doc) + (None,) * (width - 5)
         return
     if info is None:
         yield ("status", path, "failed", "no matching member", doc) + (None,) * (width - 5)
         return
     try:
-        yield from _fact_file_rows(path, doc, zf, info)
-    except (zipfile.BadZipFile, OSError, EOFError, ValueError) as err:
+        # Read through once: a member that turns out damaged near its end must load nothing.
+        with zf.open(info) as member:
+            while member.read(1 << 20):
+                pass
+    except UNREADABLE as err:
         yield ("status", path, "failed", f"unreadable member: {err}", doc) + (None,) * (width - 5)
+        return
+    yield from _fact_file_rows(path, doc, zf, info)
 
 
 def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
@@ -27,6 +27,15 @@ ENTRY_SCHEMA = LISTING_SCHEMA["results"].dataType.elementType
 RAW_LISTING_SCHEMA = StructType([StructField("results", ArrayType(StringType()))])
 
 
+def _parsed(schema: StructType) -> Column:
+    """The body as ``schema``, or null unless it is one JSON value and nothing else.
+
+    Spark ignores what follows a JSON value; as the only element of an array it cannot.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("body"), F.lit("]")), ArrayType(schema))
+    return F.when(F.size(whole) == 1, whole[0])
+
+
 def listing_scan(responses: DataFrame, strict: bool = False) -> DataFrame:
     """One row per listed entry: path, fetch_date, position and the eleven fields.
 
@@ -38,14 +47,14 @@ def listing_scan(responses: DataFrame, strict: bool = False) -> DataFrame:
     """
     if not strict:
         parsed = responses.select("path", "fetch_date",
-                                  F.from_json("body", LISTING_SCHEMA).alias("_body"))
+                                  _parsed(LISTING_SCHEMA).alias("_body"))
         entries = parsed.select("path", "fetch_date",
                                 F.posexplode("_body.results").alias("_pos", "_entry"))
         return entries.select("path", "fetch_date",
                               (F.col("_pos") + 1).cast("int").alias("position"),
                               *[F.col("_entry")[f].alias(f) for f in ENTRY_FIELDS])
     parsed = responses.select("path", "fetch_date",
-                              F.from_json("body", RAW_LISTING_SCHEMA).alias("_body"))
+                              _parsed(RAW_LISTING_SCHEMA).alias("_body"))
     raw = parsed.select("path", "fetch_date", F.posexplode("_body.results").alias("_pos", "_raw"))
     entry = F.from_json("_raw", ENTRY_SCHEMA)
     present = F.coalesce(F.json_object_keys("_raw"), F.array().cast("array<string>"))
@@ -72,7 +81,7 @@ def window_bounds(start: str, days: int, today: str | dt.date) -> tuple[dt.date,
     empty window.
     """
     try:
-        first = dt.date.fromisoformat(start) if isinstance(start, str) else start
+        first = dt.datetime.strptime(start, "%Y-%m-%d").date() if isinstance(start, str) else start
     except ValueError as err:
         raise ValueError(f"start is not a yyyy-MM-dd date: {start!r}") from err
     if len(str(start)) != 10:

@@ -9,6 +9,10 @@ these helpers and parse them as streams.
 
 from __future__ import annotations
 
+import csv
+import sys
+from collections.abc import Iterable, Iterator
+
 # Byte-order marks and the encoding each one announces.
 UTF16LE_BOM = b"\xff\xfe"
 UTF16BE_BOM = b"\xfe\xff"
@@ -55,6 +59,15 @@ def decode_bytes(data: bytes | None, encoding: str | None = None) -> tuple[str,
     return enc, text
 
 
+def delimited_rows(text: Iterable[str], sep: str) -> Iterator[list[str]]:
+    """Fields of every line that is not blank; ``"`` quotes, doubled inside.
+
+    Fields may be of any length: disclosure texts exceed the parser's default limit.
+    """
+    csv.field_size_limit(sys.maxsize)
+    return (row for row in csv.reader(text, delimiter=sep, quotechar='"', doublequote=True, strict=False) if row)
+
+
 def fit_row(row: list[str], width: int) -> list[str | None]:
     """Pad a short row with nulls and drop the extra fields of a long one."""
     return (row + [None] * width)[:width]
