@@ -83,6 +83,7 @@ class Coder:
         """The ids of segments ``first`` to ``last`` (exclusive), all by default, checked."""
         tokens, steps, segments = (int(v) for v in np.frombuffer(block, HEADER, 1)[0])
         last = segments if last is None else min(last, segments)
+        first = min(first, last)
         at = HEADER.itemsize
         lengths = np.frombuffer(block, "<u4", segments, at)
         checks = np.frombuffer(block, "<u4", segments, at + 4 * segments)
