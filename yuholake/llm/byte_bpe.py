@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from array import array
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Distinct fragments whose ids a worker remembers, and the longest it remembers.
-CACHED_FRAGMENTS = 500_000
-CACHED_BYTES = 64
+REMEMBERED = 500_000
+REMEMBERED_BYTES = 64
 # Last bytes of the white-space characters beyond ASCII (U+0085, U+00A0, U+1680, U+2000 to U+200A,
 # U+2028, U+2029, U+202F, U+205F, U+3000).
 SPACE_ENDS = (*range(0x80, 0x8B), 0x9F, 0xA0, 0xA8, 0xA9, 0xAF)
@@ -41,6 +41,23 @@ def byte_characters() -> dict[str, int]:
 TO_CHARACTERS = {b: c for c, b in byte_characters().items()}
 
 
+class Remembered(dict[bytes, bytes]):
+    """The ids of fragments, encoded when first asked for.
+
+    Common fragments come early, so once it is full it takes in no more.
+    """
+
+    def __init__(self, encode: Callable[[bytes], bytes]):
+        super().__init__()
+        self.encode = encode
+
+    def __missing__(self, fragment: bytes) -> bytes:
+        ids = self.encode(fragment)
+        if len(self) < REMEMBERED and len(fragment) <= REMEMBERED_BYTES:
+            self[fragment] = ids
+        return ids
+
+
 @lru_cache(maxsize=1)
 def byte_bpe(tokenizer_file: str) -> ByteBpe:
     """The encoder of a tokenizer file, kept with what it has seen for a worker's next task."""
@@ -68,7 +85,7 @@ class ByteBpe:
         # Special tokens are cut out first, as the tokenizer does, and then count as fragments.
         self.special = re.compile(b"(" + b"|".join(re.escape(c.encode()) for c in special.values()) + b")"
                                   if special else b"(?!)")
-        self.known: dict[bytes, bytes] = {}
+        self.known = Remembered(self._fragment_ids)
 
     @staticmethod
     def _forced_pairs(pieces: list[bytes]) -> np.ndarray:
@@ -95,18 +112,7 @@ class ByteBpe:
         """The ids of a UTF-8 text as 32-bit integers."""
         parts = self.special.split(text) if self.special.search(text) else [text]
         pieces = [f for i, part in enumerate(parts) for f in ([part] if i % 2 else self.fragments(part))]
-        distinct = set(pieces)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > CACHED_FRAGMENTS:
-            self.known.clear()
-            new = distinct
-        for fragment in new:
-            self.known[fragment] = self._fragment_ids(fragment)
-        coded = b"".join(map(self.known.__getitem__, pieces))
-        for fragment in new:
-            if len(fragment) > CACHED_BYTES:
-                del self.known[fragment]
-        return coded
+        return b"".join(map(self.known.__getitem__, pieces))
 
     def _fragment_ids(self, fragment: bytes) -> bytes:
         text = fragment.decode("utf-8", "replace")

@@ -20,17 +20,17 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from yuholake.llm.byte_bpe import TO_CHARACTERS
+from yuholake.llm.byte_bpe import TO_CHARACTERS, Remembered
 from yuholake.llm.rans import Coder, scaled_frequencies
 from yuholake.llm.storage import stored
 
 # A block closes with the document that brings it to this many ids. A document is never cut,
 # so the longest one, which its text's row holds whole as well, bounds the largest block.
 BLOCK_TOKENS = 1 << 20
-# Distinct words whose ids a worker remembers.
-CACHED_WORDS = 500_000
-# A full stop or comma that ends a word is a token of its own.
-WORD_END = re.compile(rb"([a-z])([.,])(?=[ \t\n\r\x0b\x0c]|$)")
+# ASCII punctuation (but for apostrophes) between a letter and white space makes tokens of its own.
+# Letters are those of ASCII and Latin-1, in UTF-8.
+WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))"
+                      rb"([!-&(-/:-@\[-`{-~]+)(?=[ \t\n\r\x0b\x0c]|$)")
 
 
 class WordEncoder:
@@ -45,21 +45,14 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.known: dict[bytes, bytes] = {}
+        self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        self.known = Remembered(lambda word: np.array(self._word_ids(word), self.id_type).tobytes())
 
     def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text as little-endian 32-bit integers."""
+        """The ids of a UTF-8 text as little-endian integers of ``id_type``."""
         if b"<|" not in text:  # else lower-casing could make a special token
-            text = WORD_END.sub(rb"\1 \2", text.lower())
-        words = text.split()
-        distinct = set(words)
-        new = distinct.difference(self.known)
-        if len(self.known) + len(new) > CACHED_WORDS:
-            self.known.clear()
-            new = distinct
-        for word in new:
-            self.known[word] = np.array(self._word_ids(word), "<u4").tobytes()
-        return b"".join(map(self.known.__getitem__, words))
+            text = WORD_END.sub(rb" \1", text.lower())
+        return b"".join(map(self.known.__getitem__, text.split()))
 
     def _word_ids(self, word: bytes) -> list[int]:
         text = word.decode("utf-8", "replace")
@@ -77,18 +70,18 @@ def word_encoder(tokenizer_file: str) -> WordEncoder:
 
 def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "doc_id",
              text_col: str = "text") -> DataFrame:
-    """(id, tokens): the ids of each whole text and ``end_id``, as little-endian 32-bit integers.
+    """(id, tokens): the ids of each whole text and ``end_id``, as integers of the encoder's ``id_type``.
 
     The tokenizer must drop white space. Null texts count as empty.
     """
-    end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = word_encoder(tokenizer_file).encode
+        encoder = word_encoder(tokenizer_file)
+        end = np.array([end_id], encoder.id_type).tobytes()
         for batch in batches:
             for i in range(0, len(batch), 500):
                 part = batch.slice(i, 500)
-                tokens = [encode(t.as_py() or b"") + end for t in part.column(1)]
+                tokens = [encoder.encode(t.as_py() or b"") + end for t in part.column(1)]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(tokens, pa.binary())],
                                                  names=["id", "tokens"])
 
@@ -96,16 +89,16 @@ def tokenize(docs: DataFrame, tokenizer_file: str, end_id: int, id_col: str = "d
             .mapInArrow(run, "id long, tokens binary"))
 
 
-def token_counts(tokens: DataFrame) -> DataFrame:
+def token_counts(tokens: DataFrame, id_type: str) -> DataFrame:
     """(token, n) over all documents; counted in each task first."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(0, np.int64)
         for batch in batches:
-            for row in batch.column(0):
-                found = np.bincount(np.frombuffer(row.as_py(), "<u4"), minlength=len(total))
-                found[:len(total)] += total
-                total = found
+            ids = np.frombuffer(b"".join(batch.column(0).to_pylist()), id_type)
+            found = np.bincount(ids, minlength=len(total))
+            found[:len(total)] += total
+            total = found
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["token", "n"])
 
@@ -117,7 +110,8 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
     """Tokenize ``docs`` and write them to the folder ``path``, which must not exist yet."""
     tokens = stored(tokenize(docs, tokenizer_file, end_id, id_col, text_col), "tokens")
     # At most one row per entry of the vocabulary.
-    counts = token_counts(tokens).toPandas()
+    id_type = word_encoder(tokenizer_file).id_type
+    counts = token_counts(tokens, id_type).toPandas()
     by_token = np.zeros(int(counts["token"].max()) + 1 if len(counts) else 1, np.int64)
     by_token[counts["token"]] = counts["n"]
     frequencies = scaled_frequencies(by_token)
@@ -126,14 +120,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
         f"{path}/table")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, shard, start = Coder(frequencies), TaskContext.get().partitionId(), 0
+        coder, shard, start, width = Coder(frequencies), TaskContext.get().partitionId(), 0, int(id_type[-1])
         ids: list[int | None] = []
         texts: list[bytes] = []
 
         def block() -> pa.RecordBatch:
-            data = coder.encode(np.frombuffer(b"".join(texts), "<u4"))
+            data = coder.encode(np.frombuffer(b"".join(texts), id_type))
             return pa.RecordBatch.from_pylist([{
-                "shard": shard, "start": start, "ids": ids, "lengths": [len(t) // 4 for t in texts],
+                "shard": shard, "start": start, "ids": ids, "lengths": [len(t) // width for t in texts],
                 "data": data}], pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("ids", pa.list_(pa.int64())),
                                            ("lengths", pa.list_(pa.int64())), ("data", pa.binary())]))
 
@@ -142,7 +136,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int, i
             for doc, text in zip(batch.column(0), batch.column(1)):
                 ids.append(doc.as_py())
                 texts.append(text.as_py())
-                size += len(texts[-1]) // 4
+                size += len(texts[-1]) // width
                 if size >= BLOCK_TOKENS:
                     yield block()
                     start, size, ids, texts = start + size, 0, [], []
