@@ -38,12 +38,17 @@ def build_session(app_name: str = "yuholake", master: str | None = None,
     return spark
 
 
+def on_one_machine(master: str) -> bool:
+    """Whether a session with this master runs in one process, as on a laptop or in a test."""
+    return master == "local" or master.startswith("local[")
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting a local one only when unset.
 
     A cluster names a shared folder in ``spark.checkpoint.dir``; that setting is
-    always used as is. Only a session without one (a laptop or a test run) gets
-    a fresh local folder.
+    always used as is. Only a local session without one (a laptop or a test run)
+    gets a fresh local folder; on a cluster its absence is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -53,6 +58,8 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
         "spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)
+    elif not on_one_machine(sc.master):
+        raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
     else:
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="yuholake-checkpoint-"))
     return sc.getCheckpointDir()
