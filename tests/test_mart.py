@@ -116,8 +116,8 @@ def test_export_files_hold_their_tables(spark, data_root):
     tables = {"company_growth_analysis_with_industry": mart, **mart_screens(mart)}
     assert set(counts) == {f"{n}.csv" for n in tables}
     for name, df in tables.items():
-        assert len(glob.glob(f"{folder}/{name}/*.csv")) == 1
-        back = read_headed_csv_as_text(spark, f"{folder}/{name}", df.columns).toPandas()
+        assert len(glob.glob(f"{folder}/{name}.csv")) == 1
+        back = read_headed_csv_as_text(spark, f"{folder}/{name}.csv", df.columns).toPandas()
         ordered = df.orderBy(F.desc_nulls_last(EXPORT_ORDER[name]), F.asc("edinetCode"))
         expected = as_text(ordered).toPandas()
         assert counts[f"{name}.csv"] == len(expected)
