@@ -79,7 +79,7 @@ def test_local_run_counts(spark, data_root):
 
 def test_register_feed_equals_newest_batch_rows(spark, data_root):
     from yuholake.sinks.files import land, write_files
-    from yuholake.sources.registers import companies_load
+    from yuholake.sources.registers import register_pass
     from yuholake.streaming import feeds
 
     path = data_dir(data_root, "sf0.1")
@@ -92,7 +92,7 @@ def test_register_feed_equals_newest_batch_rows(spark, data_root):
     raw = spark.read.parquet(f"{root}/t")
     times = register.select(F.col("name").alias("raw_file_name"), "modificationTime")
     streamed = feeds.newest_company_rows(raw, times).toPandas()
-    rows, _ = companies_load(register.select("path", "content"), trim_values=True)
+    rows = register_pass(register.select("path", "content"), trim_values=True).where("record = 'row'")
     batch = rows.withColumn("raw_file_name", F.regexp_extract("path", r"([^/]+)$", 1)).drop("path")
     expected = feeds.newest_company_rows(batch, times).toPandas()
     assert_same_rows(streamed, expected)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from tests.conftest import data_dir
 from yuholake.jobs import growth, ingest, quality
+from yuholake.operators.ranking import global_row_number
 
 
 def _plan(df) -> str:
@@ -29,9 +32,11 @@ def test_top_one_windows_limit_before_the_shuffle(spark, data_root):
         assert "WindowGroupLimit" in plan and plan.count("WindowGroupLimit") >= 2, plan
 
 
-def test_rankings_use_a_range_shuffle(spark, data_root):
-    plan = _plan(growth.cagr_ranking(spark, data_dir(data_root, "sf0.01")))
-    assert "rangepartitioning" in plan.lower()
+def test_rankings_are_spread_by_range(spark):
+    ranked = global_row_number(spark.range(10_000), [F.asc("id")], partitions=4).withColumn("part", F.spark_partition_id())
+    ranges = ranked.groupBy("part").agg(F.min("rank").alias("low"), F.max("rank").alias("high"), F.count("*").alias("n"))
+    found = sorted(ranges.collect(), key=lambda r: r.low)
+    assert len(found) == 4 and all(r.high - r.low + 1 == r.n for r in found)
 
 
 def test_listing_window_filter_reaches_the_scan(spark, data_root):

@@ -16,7 +16,7 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from yuholake.jobs import files, growth, ingest, quality
+from yuholake.jobs import files, growth, ingest, landing, quality
 
 # Helper names in the job modules that are not jobs.
 _NOT_JOBS = {"mart", "run_daily_ingest", "download_run", "checked_load", "transcode",
@@ -26,7 +26,7 @@ _NOT_JOBS = {"mart", "run_daily_ingest", "download_run", "checked_load", "transc
 def available_jobs() -> dict[str, Callable]:
     """Every public job function, by name (``*_job`` functions under their short name)."""
     found = {}
-    for module in (growth, quality, ingest, files):
+    for module in (growth, quality, ingest, files, landing):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ != module.__name__ or name.startswith("_") or name in _NOT_JOBS:
                 continue
@@ -44,6 +44,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("job")
     run.add_argument("data_dir")
     run.add_argument("--out", help="write the result as Parquet here")
+    run.add_argument("--mart", help="folder of a built mart that screens and reports read")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     args = parser.parse_args(argv)
 
@@ -57,7 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     from yuholake.session import build_session
 
     spark = build_session(f"yuholake-{args.job}")
-    result = jobs[args.job](spark, args.data_dir)
+    built = {"built": spark.read.parquet(args.mart)} if args.mart else {}
+    result = jobs[args.job](spark, args.data_dir, **built)
     if args.out:
         result.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # XBRL element of net sales in the summary of business results.
 NET_SALES_ELEMENT = "jpcrp_cor:NetSalesSummaryOfBusinessResults"
 
+# XBRL element of revenue for companies that report under IFRS.
+IFRS_REVENUE_ELEMENT = "jpcrp_cor:RevenueIFRSSummaryOfBusinessResults"
+
 # Duration contexts of the six-year revenue series, by years before the
 # reported year, and the revenue-series column each one fills.
 SALES_CONTEXTS = {

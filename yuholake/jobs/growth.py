@@ -1,17 +1,18 @@
-"""Jobs of the model build, the screens and the chart reports."""
+"""Jobs of the model build, the screens and the chart reports.
 
-from __future__ import annotations
+Screens and reports build the mart from the raw tables, or read the one given
+as ``built``, say the result of ``growth_mart_build``.
+"""
 
-import hashlib
+from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from yuholake.operators import filings as filing_ops
 from yuholake.operators import growth as growth_ops
-from yuholake.operators import registers, reports, revenue, screens
+from yuholake.operators import figures, registers, reports, revenue, screens
 from yuholake.plans.mart import build_growth_mart, mart_stages
-from yuholake.session import work_root
-from yuholake.sinks.tables import view_refresh
+from yuholake.sinks.tables import table_for, table_refresh, view_refresh
 from yuholake.tables import read_table
 
 
@@ -20,9 +21,14 @@ def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, Data
             read_table(spark, data_dir, "companies"))
 
 
-def mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The growth mart as a lazy plan (not written)."""
-    return mart_stages(*_raw(spark, data_dir))["mart"]
+def mart(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    """The growth mart: ``built`` if given, else a lazy plan over the raw tables."""
+    return built if built is not None else mart_stages(*_raw(spark, data_dir))["mart"]
+
+
+def _cagr_companies(spark: SparkSession, data_dir: str, built: DataFrame | None) -> DataFrame:
+    """The companies of the CAGR screen in no order, for reports that have their own."""
+    return mart(spark, data_dir, built).where(screens.cagr_condition())
 
 
 def growth_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,17 +37,15 @@ def growth_mart_build(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives under the work root, one per input folder, and each build
     replaces the previous one.
     """
-    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
-    table = f"{work_root(spark)}/tables/growth_mart-{key}"
-    return build_growth_mart(spark, *_raw(spark, data_dir), table_path=table).mart
+    return build_growth_mart(spark, *_raw(spark, data_dir), table_path=table_for(spark, data_dir, "growth_mart")).mart
 
 
-def high_growth_companies(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_growth_companies(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Flagship screen: four-year CAGR >= 40 % from >= 100 million yen, best first.
 
     Published under both of its names as session views.
     """
-    cagr = screens.screen_cagr(mart(spark, data_dir))
+    cagr = screens.screen_cagr(mart(spark, data_dir, built))
     view_refresh(cagr, "high_growth_four_year_cagr")
     return view_refresh(cagr, "high_growth_companies")
 
@@ -106,79 +110,79 @@ def company_newest_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return growth_ops.company_newest_snapshot(read_table(spark, data_dir, "companies"))
 
 
-def screen_one_year(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_one_year(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Companies whose revenue grew at least 40 % in one year, best first."""
-    return screens.screen_one_year(mart(spark, data_dir))
+    return screens.screen_one_year(mart(spark, data_dir, built))
 
 
-def screen_four_year_total(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_four_year_total(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Four-year total growth of at least 40 % from at least 100 million yen."""
-    return screens.screen_four_year_total(mart(spark, data_dir))
+    return screens.screen_four_year_total(mart(spark, data_dir, built))
 
 
-def screen_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_cagr(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """The flagship CAGR screen, without publishing views."""
-    return screens.screen_cagr(mart(spark, data_dir))
+    return screens.screen_cagr(mart(spark, data_dir, built))
 
 
-def screen_strict(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_strict(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """The CAGR screen restricted to revenue rising in each of the last four years."""
-    return screens.screen_strict(mart(spark, data_dir))
+    return screens.screen_strict(mart(spark, data_dir, built))
 
 
-def screen_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_counts(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Sizes of the four growth screens, always four rows."""
-    return screens.screen_counts(mart(spark, data_dir))
+    return screens.screen_counts(mart(spark, data_dir, built))
 
 
-def sales_size_band(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_size_band(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """CAGR-screen companies banded by sales four years ago, with yen labels."""
-    return reports.sales_size_band(screen_cagr(spark, data_dir))
+    return reports.sales_size_band(_cagr_companies(spark, data_dir, built))
 
 
-def industry_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_share(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Count and share of CAGR-screen companies per industry (unknown as 不明)."""
-    return reports.industry_share(screen_cagr(spark, data_dir))
+    return reports.industry_share(_cagr_companies(spark, data_dir, built))
 
 
-def industry_avg_cagr(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_avg_cagr(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Industries with at least two CAGR-screen companies, by mean CAGR, top ten."""
-    return reports.industry_avg_cagr(screen_cagr(spark, data_dir))
+    return reports.industry_avg_cagr(_cagr_companies(spark, data_dir, built))
 
 
-def cagr_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def cagr_ranking(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """CAGR-screen companies ranked by CAGR in percent."""
-    return reports.cagr_ranking(screen_cagr(spark, data_dir))
+    return reports.cagr_ranking(_cagr_companies(spark, data_dir, built))
 
 
-def top_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_growth(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """The twenty leaders of the one-year and four-year total screens."""
-    return reports.top_growth(mart(spark, data_dir))
+    return reports.top_growth(mart(spark, data_dir, built))
 
 
-def streak_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def streak_listing(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """First twenty rows of the CAGR and strict screens, streak flag false first."""
-    return reports.streak_listing(screen_cagr(spark, data_dir))
+    return reports.streak_listing(_cagr_companies(spark, data_dir, built))
 
 
-def industry_cagr_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_cagr_median(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Approximate median CAGR per industry over the whole mart."""
-    return reports.industry_cagr_median(mart(spark, data_dir))
+    return reports.industry_cagr_median(mart(spark, data_dir, built))
 
 
-def industry_cagr_spread(spark: SparkSession, data_dir: str) -> DataFrame:
+def industry_cagr_spread(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Count, mean, deviation and range of CAGR per industry over the whole mart."""
-    return reports.industry_cagr_spread(mart(spark, data_dir))
+    return reports.industry_cagr_spread(mart(spark, data_dir, built))
 
 
-def sales_increase_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def sales_increase_ranking(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Companies ranked by absolute revenue increase over four years."""
-    return reports.sales_increase_ranking(mart(spark, data_dir))
+    return reports.sales_increase_ranking(mart(spark, data_dir, built))
 
 
-def growth_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+def growth_report_tables(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """The chart tables over the CAGR screen, stacked into one long table."""
-    return reports.growth_report_long(screen_cagr(spark, data_dir))
+    return reports.growth_report_long(_cagr_companies(spark, data_dir, built))
 
 
 def amendment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,3 +193,35 @@ def amendment_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def register_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Companies whose name or industry changed between register snapshots."""
     return registers.register_changes(read_table(spark, data_dir, "companies"))
+
+
+def restated_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fiscal years whose net sales a later report restated, with first and latest value."""
+    filings, facts, _ = _raw(spark, data_dir)
+    return revenue.restated_sales(filing_ops.annual_filings(filings), facts)
+
+
+def ifrs_revenue_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Growth of companies that report IFRS revenue and no net sales, in a table beside the mart."""
+    filings, facts, companies = _raw(spark, data_dir)
+    latest = filing_ops.latest_report(filing_ops.annual_filings(filings))
+    series = revenue.ifrs_only_series(facts)
+    growth = growth_ops.growth_analysis(latest.join(series.select("docID"), "docID", "left_semi"), series)
+    found = growth_ops.growth_with_industry(growth, growth_ops.company_newest_snapshot(companies))
+    return table_refresh(found, table_for(spark, data_dir, "ifrs_growth"))
+
+
+def company_financial_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every company's key figures over the years with yearly growth, from its latest report."""
+    filings, facts, _ = _raw(spark, data_dir)
+    latest = filing_ops.latest_report(filing_ops.annual_filings(filings))
+    return table_refresh(figures.company_financial_trend(latest, facts),
+                         table_for(spark, data_dir, "company_financial_trend"))
+
+
+def disclosure_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The long texts of each company's reports with company, industry and period, for search."""
+    filings, facts, companies = _raw(spark, data_dir)
+    versions = filing_ops.latest_version(filing_ops.annual_filings(filings))
+    found = figures.disclosure_texts(versions, facts, growth_ops.company_newest_snapshot(companies))
+    return table_refresh(found, table_for(spark, data_dir, "disclosure_texts"))

@@ -175,7 +175,57 @@ SELECT *, name IS DISTINCT FROM previous_name AS name_changed,
        industry IS DISTINCT FROM previous_industry AS industry_changed
 FROM pairs WHERE previous_loaded_at IS NOT NULL AND (name_changed OR industry_changed)"""
 
+IFRS_REVENUE_FALLBACK = (MART_STEPS.replace("NetSalesSummary", "RevenueIFRSSummary") + """
+SELECT * FROM mart
+WHERE coalesce(sales_5_years_ago, sales_4_years_ago, sales_3_years_ago, sales_2_years_ago, previous_sales,
+               current_sales) IS NOT NULL
+  AND docID NOT IN (
+    SELECT docID FROM facts
+    WHERE element_id = 'jpcrp_cor:NetSalesSummaryOfBusinessResults'
+      AND regexp_full_match(context_id, '(Current|Prior[1-5])YearDuration')
+      AND regexp_matches(value_text, '^\\s*[+-]?[0-9]+(\\.[0-9]*)?\\s*$'))""")
+
+RESTATED_SALES = MART_STEPS.rstrip() + """,
+stated AS (
+  SELECT a.edinetCode, a.docID, a.submitDateTime, f.v AS sales,
+         strftime(a.periodEnd - to_years(CASE WHEN f.context_id = 'CurrentYearDuration' THEN 0
+                                              ELSE f.context_id[6]::INT END), '%Y-%m') AS fiscal_month
+  FROM annual a JOIN (SELECT docID, context_id, max(v) AS v FROM sales_facts GROUP BY ALL) f USING (docID)
+  WHERE a.periodEnd IS NOT NULL AND a.submitDateTime IS NOT NULL AND f.v IS NOT NULL),
+ends AS (
+  SELECT edinetCode, fiscal_month, first_value(docID) OVER w AS first_docID, first_value(sales) OVER w AS first_sales,
+         last_value(docID) OVER w AS latest_docID, last_value(sales) OVER w AS latest_sales
+  FROM stated WINDOW w AS (PARTITION BY edinetCode, fiscal_month ORDER BY submitDateTime, docID, sales
+                           ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING))
+SELECT DISTINCT *, latest_sales - first_sales AS difference FROM ends WHERE first_sales <> latest_sales"""
+
+COMPANY_FINANCIAL_TREND = MART_STEPS.rstrip() + r""",
+figures AS (
+  SELECT docID, element_id, context_id, regexp_extract(context_id, '(Duration|Instant)$') AS kind,
+         CASE WHEN context_id LIKE 'Current%' THEN 0 ELSE context_id[6]::INT END AS ago,
+         max(trim(value_text, ' ')::DOUBLE) AS value
+  FROM facts
+  WHERE element_id LIKE '%SummaryOfBusinessResults'
+    AND regexp_full_match(context_id, '(Current|Prior[1-5])Year(Duration|Instant)')
+    AND regexp_full_match(value_text, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+  GROUP BY ALL)
+SELECT l.edinetCode, f.element_id, f.context_id, l.docID, l.filerName, (year(l.periodEnd) - f.ago)::INT AS fiscal_year,
+       f.value, CASE WHEN e.value <> 0 THEN (f.value - e.value) / e.value END AS growth_rate
+FROM latest l JOIN figures f USING (docID)
+LEFT JOIN figures e ON e.docID = f.docID AND e.element_id = f.element_id AND e.kind = f.kind AND e.ago = f.ago + 1"""
+
+DISCLOSURE_TEXT_TABLE = MART_STEPS + """
+SELECT v.edinetCode, v.periodStart, v.periodEnd, v.docID, v.filerName, c.industry, f.element_id,
+       max(f.item_name) AS item_name, f.value_text AS text
+FROM versions v JOIN facts f USING (docID) LEFT JOIN newest_company c ON c.edinetCode = v.edinetCode
+WHERE f.element_id LIKE '%TextBlock' AND f.value_text <> ''
+GROUP BY ALL"""
+
 QUERIES = {
+    "ifrs_revenue_fallback": IFRS_REVENUE_FALLBACK,
+    "restated_sales": RESTATED_SALES,
+    "company_financial_trend": COMPANY_FINANCIAL_TREND,
+    "disclosure_text_table": DISCLOSURE_TEXT_TABLE,
     "growth_mart_build": GROWTH_MART,
     "growth_with_industry": GROWTH_MART,
     "high_growth_companies": HIGH_GROWTH_COMPANIES,

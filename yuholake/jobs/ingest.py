@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from yuholake.operators import listings as listing_ops
+from yuholake.operators.joins import broadcast_if_small
 from yuholake.session import ensure_checkpoint_dir, new_work_dir
 from yuholake.sinks import files as file_sinks
 from yuholake.sinks.csv import write_headed_csv
@@ -17,7 +19,7 @@ from yuholake.sources import listings as src
 from yuholake.sources import registers
 from yuholake.sources.files import facts_load as load_fact_files
 from yuholake.sources.text import UTF16BE_BOM, UTF16LE_BOM
-from yuholake.tables import read_table
+from yuholake.tables import FACT_COLUMNS, FILING_COLUMNS, read_table
 
 # Default window of the whole-span jobs: 2025-01-01 for 546 days, today 2026-06-30,
 # the span the landed listings cover.
@@ -26,12 +28,16 @@ SPAN_START, SPAN_DAYS, SPAN_TODAY = "2025-01-01", 546, "2026-06-30"
 WINDOW_START, WINDOW_DAYS, WINDOW_TODAY = "2026-06-01", 30, "2026-06-16"
 
 
+# Rejected register files named in the log at most; the status job lists them all.
+LOGGED_FILES = 20
+log = logging.getLogger(__name__)
+
+
 def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listing_responses")
 
 
 def _archives(spark: SparkSession, data_dir: str) -> DataFrame:
-    arc.limit_arrow_batch(spark)
     return read_table(spark, data_dir, "archives")
 
 
@@ -83,10 +89,12 @@ def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
             src.responses_in_window(responses, start, days, today), strict=True))
     else:
         entries = src.listing_window(responses, start, days, today)
-    kept = listing_ops.ingest_dedup(listing_ops.classify_filings(entries),
-                                    position_before_path=True).select(
-        "docID", "edinetCode", "filerName", "docDescription", "periodStart", "periodEnd",
-        "submitDateTime", "formCode", "docTypeCode", "fetchDate")
+    return land_metadata(entries, out_dir, bom)
+
+
+def land_metadata(entries: DataFrame, out_dir: str, bom: bool = False) -> DataFrame:
+    """The annual filings kept of one run's listing entries, written as one headed CSV if there are any."""
+    kept = listing_ops.ingest_dedup(listing_ops.classify_filings(entries)).select(*FILING_COLUMNS)
     if not kept.isEmpty():
         write_headed_csv(kept, out_dir, bom=bom, single_file=True)
     return kept
@@ -122,8 +130,8 @@ def decode_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return arc.decode_files(members.unionByName(register))
 
 
-def _extracted_with_run(archives: DataFrame) -> DataFrame:
-    return (arc.archive_extract(archives)
+def _extracted_with_run(archives: DataFrame, with_content: bool = True) -> DataFrame:
+    return (arc.archive_extract(archives, with_content=with_content)
             .withColumn("run_date", arc.run_date_from_path()))
 
 
@@ -137,7 +145,7 @@ def payload_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_archives(archives: DataFrame) -> DataFrame:
     """Archives whose content is empty or not a ZIP, with run date and docID."""
-    return (_extracted_with_run(archives).where(F.col("status") == "failed")
+    return (_extracted_with_run(archives, with_content=False).where(F.col("status") == "failed")
             .select("run_date", "docID"))
 
 
@@ -159,7 +167,10 @@ def download_run(archives: DataFrame, landing_path: str, manifest_dir: str) -> D
                                  arc.run_date_from_path().alias("run_date"),
                                  arc.doc_id_from_path().alias("docID"))
     try:
-        landed = spark.read.parquet(landing_path).select("run_date", "docID")
+        # Only the runs at hand, so that the keys stay few and the archives stay where they are.
+        runs = candidates.select("run_date").distinct()
+        landed = spark.read.parquet(landing_path).select("run_date", "docID").join(runs, "run_date", "left_semi")
+        landed, _ = broadcast_if_small(landed)
         candidates = candidates.join(landed, ["run_date", "docID"], "left_anti")
     except AnalysisException:  # no landing table yet: nothing landed
         pass
@@ -206,39 +217,39 @@ def facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_fact_files(spark, folder).drop("raw_file_name", "loaded_at")
 
 
-def checked_load(archives: DataFrame, table_path: str) -> tuple[DataFrame, DataFrame]:
-    """Header-checked fact load: write the pass once, return (facts, per-file status).
+def checked_load(archives: DataFrame, table_path: str, require_member: bool = True) -> tuple[DataFrame, DataFrame]:
+    """Header-checked fact load: (raw facts with source file and load time, status per archive).
 
-    ``table_path`` must be a new folder. The fact rows become the raw facts
-    table at ``table_path``/facts and the statuses ``table_path``/file_status;
-    both are read back from the written pass, so the archives are unzipped once. No matching member in any
-    archive is an error.
+    ``table_path`` must be a new folder. Its part ``record=fact`` is the raw
+    facts table and ``record=status`` the outcome of each archive; one write
+    gives both, so the archives are unzipped once. With ``require_member``, no
+    annual-report member in any archive is an error.
     """
-    passed = arc.facts_checked_pass(archives)
-    passed.write.mode("errorifexists").partitionBy("record").parquet(f"{table_path}/checked_pass")
-    spark = archives.sparkSession
-    written = spark.read.parquet(f"{table_path}/checked_pass")
-    facts, status = arc.split_checked_pass(written)
-    facts.write.mode("errorifexists").parquet(f"{table_path}/facts")
-    status.write.mode("errorifexists").parquet(f"{table_path}/file_status")
-    status = spark.read.parquet(f"{table_path}/file_status")
+    passed = arc.facts_checked_pass(archives).withColumn("loaded_at", F.localtimestamp())
+    passed.write.mode("errorifexists").partitionBy("record").parquet(table_path)
+    written = archives.sparkSession.read.schema(passed.schema).parquet(table_path)
+    _, status = arc.split_checked_pass(written)
+    facts = written.where(F.col("record") == "fact").select(
+        *FACT_COLUMNS, F.col("path").alias("raw_file_name"), "loaded_at")
+    if not require_member:
+        return facts, status
     had_member = (F.col("status") == "loaded") | F.col("reason").startswith("missing headers") \
         | (F.col("reason") == "empty file") | F.col("reason").startswith("unreadable member")
     if status.where(had_member).isEmpty():
         raise ValueError("no annual-report member in any archive")
-    return spark.read.parquet(f"{table_path}/facts"), status
+    return facts, status
 
 
 def facts_checked_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Facts loaded from the archives by their nine required headers."""
     facts, _ = checked_load(_archives(spark, data_dir), new_work_dir(spark, "checked_load"))
-    return facts
+    return facts.select(*FACT_COLUMNS)
 
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total, loaded and failed archive files of a checked load, first failures."""
     ensure_checkpoint_dir(spark)
-    passed = arc.facts_checked_pass(_archives(spark, data_dir))
+    passed = arc.facts_checked_pass(_archives(spark, data_dir), with_facts=False)
     _, status = arc.split_checked_pass(passed)
     # Checkpointed so the archives are unzipped once for both uses of the status.
     return arc.load_summary(status.checkpoint())
@@ -279,6 +290,9 @@ def register_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def companies_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register rows by their seven required headers; rejected files load nothing."""
-    rows, _ = registers.companies_load(read_table(spark, data_dir, "register_files"))
+    """Register rows by their seven required headers; rejected files load nothing and are logged."""
+    rows, status = registers.companies_load(read_table(spark, data_dir, "register_files"))
+    rejected = status.where(F.col("status") == "rejected")
+    for file in rejected.orderBy("path").take(LOGGED_FILES):
+        log.warning("register file %s rejected: %s", file.path, file.reason)
     return rows

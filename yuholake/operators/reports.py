@@ -74,19 +74,20 @@ def top_growth(mart: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` leaders of the one-year and four-year total screens.
 
     One list per metric, ties by company code; the base is the previous year's
-    sales or the sales four years ago.
+    sales or the sales four years ago. Both lists come from one pass over the
+    mart.
     """
-    def leaders(metric: str, cond, rate: str, base: str) -> DataFrame:
-        return (mart.where(F.coalesce(cond, F.lit(False)))
-                .select(F.lit(metric).alias("metric"), "edinetCode", "filerName",
-                        F.col(rate).alias("rate"), F.col(base).alias("base_sales"),
-                        "current_sales")
-                .orderBy(F.desc_nulls_last("rate"), F.asc("edinetCode")).limit(n))
-
-    return leaders("one_year", one_year_condition(), "one_year_growth_rate",
-                   "previous_sales").unionByName(
-        leaders("four_year_total", four_year_total_condition(),
-                "four_year_total_growth_rate", "sales_4_years_ago"))
+    def entry(metric: str, cond, rate: str, base: str):
+        return F.when(cond, F.struct(F.lit(metric).alias("metric"), F.col(rate).alias("rate"),
+                                     F.col(base).alias("base_sales")))
+
+    entries = F.array(
+        entry("one_year", one_year_condition(), "one_year_growth_rate", "previous_sales"),
+        entry("four_year_total", four_year_total_condition(), "four_year_total_growth_rate", "sales_4_years_ago"))
+    place = F.row_number().over(Window.partitionBy("metric").orderBy(F.desc_nulls_last("rate"), F.asc("edinetCode")))
+    return (mart.select("edinetCode", "filerName", "current_sales", F.explode(F.array_compact(entries)).alias("entry"))
+            .select("entry.metric", "edinetCode", "filerName", "entry.rate", "entry.base_sales", "current_sales")
+            .withColumn("place", place).where(F.col("place") <= n).drop("place").orderBy(F.desc("metric"), F.desc("rate"), "edinetCode"))
 
 
 def streak_listing(cagr_screen: DataFrame, n: int = 20) -> DataFrame:

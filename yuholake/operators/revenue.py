@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from yuholake.functions.values import (NET_SALES_ELEMENT, SALES_COLUMNS, SALES_CONTEXTS,
+from yuholake.functions.values import (IFRS_REVENUE_ELEMENT, NET_SALES_ELEMENT, SALES_COLUMNS, SALES_CONTEXTS,
                                        SALES_OLDEST_FIRST, compound_growth, growth_rate,
                                        integer_reading, strictly_rising)
 
@@ -93,3 +93,43 @@ def cagr(facts: DataFrame) -> DataFrame:
 def consecutive_growth(facts: DataFrame) -> DataFrame:
     """Two- and four-year strictly rising revenue flags per document."""
     return with_growth_measures(revenue_pivot(facts)).select("docID", *STREAK_COLUMNS)
+
+
+def ifrs_only_series(facts: DataFrame) -> DataFrame:
+    """The revenue series of documents with IFRS revenue and no readable net sales.
+
+    One pass over the facts of both elements, which the scan is filtered to.
+    """
+    value = integer_reading(F.col("value_text"))
+    years = {n: F.max(F.when((F.col("element_id") == IFRS_REVENUE_ELEMENT) & (F.col("context_id") == context), value))
+             .alias(SALES_COLUMNS[n]) for n, context in SALES_CONTEXTS.items()}
+    found = (facts.where(_is_sales_fact(NET_SALES_ELEMENT) | _is_sales_fact(IFRS_REVENUE_ELEMENT)).groupBy("docID")
+             .agg(F.max(F.when(F.col("element_id") == NET_SALES_ELEMENT, value)).alias("_net_sales"),
+                  *[years[n] for n in range(5, -1, -1)]))
+    return (found.where(F.col("_net_sales").isNull() & F.coalesce(*SALES_OLDEST_FIRST).isNotNull())
+            .drop("_net_sales"))
+
+
+def restated_sales(annual: DataFrame, facts: DataFrame) -> DataFrame:
+    """Fiscal years whose net sales differ between their first and their latest report.
+
+    ``annual`` has backfilled periods. Every report states six years; a value
+    belongs to the month its year ended in. Reports are ordered by submission,
+    document and value, so a value changed and later changed back gives no row.
+    """
+    reports = annual.dropna(subset=["edinetCode", "periodEnd", "submitDateTime"]).select(
+        "edinetCode", "docID", "periodEnd", "submitDateTime")
+    years = F.array(*[F.col(SALES_COLUMNS[n]) for n in range(6)])
+    stated = (reports.join(revenue_series(facts), "docID")
+              .select("edinetCode", "docID", "submitDateTime", "periodEnd", F.posexplode(years).alias("ago", "sales"))
+              .where(F.col("sales").isNotNull()))
+    month = F.date_format(F.add_months("periodEnd", F.col("ago") * -12), "yyyy-MM")
+    statement = F.struct("submitDateTime", "docID", "sales")
+    found = (stated.groupBy("edinetCode", month.alias("fiscal_month"))
+             .agg(F.min(statement).alias("first"), F.max(statement).alias("latest"))
+             .where(F.col("first.sales") != F.col("latest.sales")))
+    return found.select(
+        "edinetCode", "fiscal_month", F.col("first.docID").alias("first_docID"),
+        F.col("first.sales").alias("first_sales"), F.col("latest.docID").alias("latest_docID"),
+        F.col("latest.sales").alias("latest_sales"),
+        F.try_subtract(F.col("latest.sales"), F.col("first.sales")).alias("difference"))

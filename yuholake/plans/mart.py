@@ -67,7 +67,7 @@ def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
     mart = table_refresh(mart_stages(filings, facts, companies)["mart"], table_path)
     not_null = mart.agg(F.count_if(F.col("edinetCode").isNull()).alias("violations")) \
         .select(F.lit("mart.edinetCode").alias("check_name"), "violations")
-    unique = check_unique(revenue_pivot(facts), "docID")
+    unique = check_unique(revenue_series(facts), "docID")
     # Both checks in one job: the null count and the number of duplicated IDs.
     summary = not_null.unionByName(unique.agg(F.count(F.lit(1)).alias("violations")).select(
         F.lit("revenue.docID unique").alias("check_name"), "violations")).collect()

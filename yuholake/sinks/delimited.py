@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from yuholake.sinks.files import _filesystem, open_for_replace
+from yuholake.sinks.files import full_uri, open_filesystem, open_for_replace
 
 # Byte-order marks written before the text of each encoding, when asked for.
 BOMS = {"utf-8": b"\xef\xbb\xbf", "utf-16-le": b"\xff\xfe", "utf-16-be": b"\xfe\xff"}
@@ -43,9 +43,10 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
     prepared = (df.select(F.col(name_col).alias("_name"), *text_cols)
                 .repartition(n, "_name").sortWithinPartitions("_name"))
     width = len(columns)
+    uri = full_uri(spark, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(folder)
+        filesystem, base = open_filesystem(uri)
         buf = io.StringIO()
         writer = csv.writer(buf, delimiter=sep, quotechar='"', doublequote=True,
                             lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)

@@ -11,6 +11,7 @@ rename once complete, and retried tasks rewrite the same bytes.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import pandas as pd
@@ -18,15 +19,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from yuholake.operators.joins import broadcast_if_small
+from yuholake.session import ensure_checkpoint_dir
 
-def _filesystem(root: str):
+
+def full_uri(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and host that Spark resolves it to.
+
+    A path without a scheme belongs to the cluster's default file system,
+    which executors cannot know from the path alone.
+    """
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(target).toString()
+
+
+def open_filesystem(uri: str):
+    """The PyArrow file system of a full URI and the path within it."""
     from pyarrow import fs
 
-    if root.startswith("file:"):
-        root = "/" + root[len("file:"):].lstrip("/")
-    if "://" not in root:
-        return fs.LocalFileSystem(), root
-    return fs.FileSystem.from_uri(root)
+    if uri.startswith("file:"):
+        return fs.LocalFileSystem(), "/" + uri[len("file:"):].lstrip("/")
+    # The names that Hadoop gives to the S3 protocol.
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
 
 
 def open_for_replace(filesystem, target: str):
@@ -58,9 +72,10 @@ def write_files(df: DataFrame, root: str, name_col: str = "name",
     :func:`land` to run it.
     """
     schema = StructType([StructField("name", StringType()), StructField("length", LongType())])
+    uri = full_uri(df.sparkSession, root)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        filesystem, base = _filesystem(root)
+        filesystem, base = open_filesystem(uri)
         filesystem.create_dir(base, recursive=True)
         for batch in batches:
             out = []
@@ -93,22 +108,32 @@ def payload_sink(extracted: DataFrame, table_path: str) -> DataFrame:
 
 
 def landed_payloads(spark: SparkSession, table_path: str) -> DataFrame:
-    """The landing table: one row per (run_date, docID) with length and bytes."""
-    landed = spark.read.parquet(table_path)
-    return (landed.dropDuplicates(["run_date", "docID"])
-            .select("run_date", "docID", F.length("payload").cast("bigint").alias("length"),
-                    "payload"))
+    """The landing table: one row per (run_date, docID) with length and bytes.
+
+    Only the payloads of documents landed more than once are compared and shuffled.
+    """
+    key = ["run_date", "docID"]
+    landed = spark.read.parquet(table_path).select(
+        *key, F.length("payload").cast("bigint").alias("length"), "payload")
+    repeated, n = broadcast_if_small(landed.groupBy(*key).count().where("count > 1").select(*key))
+    if not n:
+        return landed
+    again = landed.join(repeated, key, "left_semi").dropDuplicates(key)
+    return landed.join(repeated, key, "left_anti").unionByName(again)
 
 
 def failure_manifest(failed: DataFrame, manifest_dir: str) -> DataFrame:
     """Write failed docIDs one per line, one text file per run date, only if there are any.
 
-    ``failed`` has run_date and docID. Returns the failed rows.
+    ``failed`` has run_date and docID. Returns the failed rows, which are
+    computed once.
     """
+    ensure_checkpoint_dir(failed.sparkSession)
+    failed = failed.select("run_date", "docID").checkpoint()
     if not failed.isEmpty():
-        (failed.select("run_date", "docID").repartition("run_date")
+        (failed.repartition("run_date")
          .write.mode("append").partitionBy("run_date").text(manifest_dir))
-    return failed.select("run_date", "docID")
+    return failed
 
 
 def json_sink(df: DataFrame, path: str) -> None:

@@ -9,11 +9,14 @@ removed; old versions can be expired by whoever owns the storage.
 
 from __future__ import annotations
 
+import hashlib
 import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from yuholake.session import work_root
+
 VERSION_PREFIX = "version="
 
 
@@ -62,6 +65,12 @@ def table_refresh(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(target)
 
 
+def table_for(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a job keeps the table ``name`` that it builds from ``data_dir``, the same on every run."""
+    key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+    return f"{work_root(spark)}/tables/{name}-{key}"
+
+
 def view_refresh(df: DataFrame, name: str) -> DataFrame:
     """Publish ``df`` as a session view under ``name``, replacing an earlier one."""
     df.createOrReplaceTempView(name)

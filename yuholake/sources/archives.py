@@ -4,10 +4,9 @@ Archives arrive as rows of a binary-file table (path, modificationTime,
 length, content). Unzipping and decoding run in ``mapInPandas`` tasks, one
 archive at a time, so the work spreads over as many tasks as there are
 archive partitions; each archive must fit in one task's memory, as any
-unsplittable file does. Arrow batches are bounded by
-``spark.sql.execution.arrow.maxBytesPerBatch`` and, through
-:func:`limit_arrow_batch`, by a small row count, so a batch of large archives
-does not exhaust a Python worker.
+unsplittable file does. Spark bounds the bytes of the Arrow batches it sends
+(``spark.sql.execution.arrow.maxBytesPerBatch``) and the tasks bound those they
+return, so a batch of large archives does not exhaust a Python worker.
 """
 
 from __future__ import annotations
@@ -18,7 +17,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, StringType, StructField, StructType)
 
@@ -63,12 +62,8 @@ CHECKED_SCHEMA = StructType(
      StructField("status", StringType()), StructField("reason", StringType())]
     + [StructField(c, StringType()) for c in FACT_COLUMNS])
 
-ARROW_BATCH_ROWS = "64"
-
-
-def limit_arrow_batch(spark: SparkSession, rows: str = ARROW_BATCH_ROWS) -> None:
-    """Cap rows per Arrow batch for the archive tasks of this session."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", rows)
+# Uncompressed bytes after which a task hands on the members it holds.
+CHUNK_BYTES = 64 << 20
 
 
 def doc_id_from_path(path_col: str = "path"):
@@ -98,27 +93,33 @@ def _pick_member(content: bytes | None, substring: str, suffix: str):
 
 
 def archive_extract(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
-                    suffix: str = MEMBER_SUFFIX) -> DataFrame:
+                    suffix: str = MEMBER_SUFFIX, with_content: bool = True) -> DataFrame:
     """Pick the annual-report member of each archive: one row per archive.
 
     The member is the first, in archive order, whose lower-cased full name
     contains ``substring`` and ends with ``suffix``. Status 'extracted' carries
     the member name and its uncompressed bytes; 'skipped' is a valid archive
-    without such a member; 'failed' is empty content or bytes that are not a
-    ZIP.
+    without such a member; 'failed' is empty content, bytes that are not a ZIP
+    or a member that cannot be read to its end. Without ``with_content`` only
+    the outcome leaves the tasks, not the bytes.
     """
     sub, suf = substring.lower(), suffix.lower()
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = []
+            out, held = [], 0
             for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
                 status, member, data, reason = _pick_member(content, sub, suf)
-                out.append((path, doc, member, status, reason, data))
+                out.append((path, doc, member, status, reason, data if with_content else None))
+                held += len(data or b"") if with_content else 0
+                if held >= CHUNK_BYTES:
+                    yield pd.DataFrame(out, columns=EXTRACT_SCHEMA.fieldNames())
+                    out, held = [], 0
             yield pd.DataFrame(out, columns=EXTRACT_SCHEMA.fieldNames())
 
-    return (archives.select("path", doc_id_from_path().alias("docID"), "content")
-            .mapInPandas(extract, EXTRACT_SCHEMA))
+    found = (archives.select("path", doc_id_from_path().alias("docID"), "content")
+             .mapInPandas(extract, EXTRACT_SCHEMA))
+    return found if with_content else found.drop("content")
 
 
 def decode_files(files: DataFrame, encoding: str | None = None) -> DataFrame:
@@ -212,7 +213,7 @@ def _archive_fact_rows(path: str, doc: str, content: bytes | None, substring: st
 
 
 def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
-                       suffix: str = MEMBER_SUFFIX) -> DataFrame:
+                       suffix: str = MEMBER_SUFFIX, with_facts: bool = True) -> DataFrame:
     """One pass over the archives giving fact rows and one status row per archive.
 
     ``record`` is 'fact' or 'status'. A file loads when all nine required
@@ -220,7 +221,8 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
     empty fields are null. Archives that fail to open or have no member get a
     'failed' status with the reason. Each member is decompressed, decoded and
     parsed as a stream and handed on in chunks, so its size is not bounded by
-    the Python worker's memory.
+    the Python worker's memory. Without ``with_facts`` only the status rows
+    leave the tasks.
     """
     sub, suf = substring.lower(), suffix.lower()
     names = CHECKED_SCHEMA.fieldNames()
@@ -230,6 +232,8 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
             out: list[tuple] = []
             for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
                 for row in _archive_fact_rows(path, doc, content, sub, suf):
+                    if row[0] == "fact" and not with_facts:
+                        continue
                     out.append(row)
                     if len(out) >= CHUNK_ROWS:
                         yield pd.DataFrame(out, columns=names)

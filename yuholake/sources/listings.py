@@ -27,7 +27,7 @@ ENTRY_SCHEMA = LISTING_SCHEMA["results"].dataType.elementType
 RAW_LISTING_SCHEMA = StructType([StructField("results", ArrayType(StringType()))])
 
 
-def _parsed(schema: StructType) -> Column:
+def parsed_body(schema: StructType) -> Column:
     """The body as ``schema``, or null unless it is one JSON value and nothing else.
 
     Spark ignores what follows a JSON value; as the only element of an array it cannot.
@@ -47,14 +47,14 @@ def listing_scan(responses: DataFrame, strict: bool = False) -> DataFrame:
     """
     if not strict:
         parsed = responses.select("path", "fetch_date",
-                                  _parsed(LISTING_SCHEMA).alias("_body"))
+                                  parsed_body(LISTING_SCHEMA).alias("_body"))
         entries = parsed.select("path", "fetch_date",
                                 F.posexplode("_body.results").alias("_pos", "_entry"))
         return entries.select("path", "fetch_date",
                               (F.col("_pos") + 1).cast("int").alias("position"),
                               *[F.col("_entry")[f].alias(f) for f in ENTRY_FIELDS])
     parsed = responses.select("path", "fetch_date",
-                              _parsed(RAW_LISTING_SCHEMA).alias("_body"))
+                              parsed_body(RAW_LISTING_SCHEMA).alias("_body"))
     raw = parsed.select("path", "fetch_date", F.posexplode("_body.results").alias("_pos", "_raw"))
     entry = F.from_json("_raw", ENTRY_SCHEMA)
     present = F.coalesce(F.json_object_keys("_raw"), F.array().cast("array<string>"))

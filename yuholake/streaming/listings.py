@@ -1,15 +1,10 @@
 """Listing responses as a stream: classified annual reports as they arrive.
 
-Every response's entries are classified on arrival. A streaming aggregation
-keeps, per document, the entry of the first response that listed it (the
-smallest fetched_at, then path, then position) in the state store, so
-out-of-order or repeated responses never add a second row. Each trigger's
-updated keys are appended to a log table; reading the log takes the smallest
-entry per document again, which makes replayed micro-batches harmless.
-
-The state holds one small row per document ever listed. At large scale run
-the query with the RocksDB state store provider, which keeps state on local
-disk with checkpointed snapshots instead of in executor memory.
+Every response's entries are classified on arrival and appended to a log, once
+each across restarts. Nothing is kept in a state store, so the feed can run for
+years: reading the log takes, per document, the entry of the first response
+that listed it (the smallest fetched_at, then path, then position), whatever
+the order of arrival.
 """
 
 from __future__ import annotations
@@ -21,7 +16,7 @@ from pyspark.sql.types import (DateType, IntegerType, StringType, StructField, S
                                TimestampNTZType)
 
 from yuholake.operators.listings import is_amendment, is_original
-from yuholake.sources.listings import ENTRY_FIELDS, LISTING_SCHEMA
+from yuholake.sources.listings import ENTRY_FIELDS, LISTING_SCHEMA, parsed_body
 
 RESPONSE_SCHEMA = StructType([
     StructField("path", StringType()), StructField("fetch_date", DateType()),
@@ -31,15 +26,10 @@ INTAKE_FIELDS = ["kind", "edinetCode", "filerName", "docDescription", "periodSta
                  "submitDateTime", "fetchDate"]
 
 
-def _first_entry():
-    """Smallest (fetched_at, path, position) entry: the first response that listed it."""
-    return F.min(F.struct("fetched_at", "path", "position", *INTAKE_FIELDS)).alias("first")
-
-
 def classified_entries(responses: DataFrame) -> DataFrame:
     """Classified annual-report entries of each response, with the response's fetch time."""
     parsed = responses.select("path", "fetched_at", "fetch_date",
-                              F.from_json("body", LISTING_SCHEMA).alias("_body"))
+                              parsed_body(LISTING_SCHEMA).alias("_body"))
     entries = parsed.select("path", "fetched_at", "fetch_date",
                             F.posexplode("_body.results").alias("_pos", "_entry")).select(
         "path", "fetched_at", F.col("fetch_date").alias("fetchDate"),
@@ -50,28 +40,17 @@ def classified_entries(responses: DataFrame) -> DataFrame:
     return entries.withColumn("kind", kind).where(F.col("kind").isNotNull())
 
 
-def intake_updates(responses: DataFrame) -> DataFrame:
-    """Per docID, the entry of the earliest response that listed it (a stateful aggregation)."""
-    return classified_entries(responses).groupBy("docID").agg(_first_entry()).select("docID", "first")
-
-
 def resolve_intake(log: DataFrame) -> DataFrame:
-    """The intake table from the update log: the earliest entry per document."""
-    earliest = F.min("first").alias("first")
-    return (log.groupBy("docID").agg(earliest)
-            .select("docID", *[F.col(f"first.{c}").alias(c) for c in INTAKE_FIELDS]))
+    """The intake table from the log: per document, the entry of the first response that listed it."""
+    first = F.min(F.struct("fetched_at", "path", "position", *INTAKE_FIELDS)).alias("first")
+    return log.groupBy("docID").agg(first).select("docID", *[F.col(f"first.{c}").alias(c) for c in INTAKE_FIELDS])
 
 
 def stream_listing_intake(spark: SparkSession, src: str, log_path: str,
                           checkpoint: str) -> StreamingQuery:
     """Process the listing responses (Parquet files) that arrived in ``src`` since the last run."""
     responses = spark.readStream.schema(RESPONSE_SCHEMA).parquet(src)
-
-    def append(batch: DataFrame, epoch: int) -> None:
-        batch.write.mode("append").parquet(log_path)
-
-    query = (intake_updates(responses).writeStream.outputMode("update")
-             .option("checkpointLocation", checkpoint).foreachBatch(append)
-             .trigger(availableNow=True).start())
+    query = (classified_entries(responses).writeStream.format("parquet").outputMode("append")
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start(log_path))
     query.awaitTermination()
     return query
