@@ -83,6 +83,26 @@ def test_all_close_fingerprints_are_connected(spark):
         assert found.get(a, a) == found.get(b, b)
 
 
+def test_crowded_groups_of_fingerprints_are_split_without_losing_links(spark):
+    random = np.random.default_rng(6)
+    # Every fourth bit varies, so that many fingerprints agree on any choice of blocks.
+    prints = sorted({sum(int(b) << 4 * i for i, b in enumerate(random.integers(0, 2, 16))) for _ in range(400)})
+    df = spark.createDataFrame([(int(np.uint64(p).view(np.int64)),) for p in prints], "fingerprint long")
+    links = [(r.a % 2 ** 64, r.b % 2 ** 64) for r in simhash.fingerprint_links(df, 2, group_rows=4).collect()]
+    close = [(p, q) for p in prints for q in prints if p < q and (p ^ q).bit_count() <= 2]
+
+    def groups(pairs):
+        of = {p: {p} for p in prints}
+        for p, q in pairs:
+            if of[p] is not of[q]:
+                of[p] |= of[q]
+                of |= dict.fromkeys(of[q], of[p])
+        return {frozenset(g) for g in of.values()}
+
+    assert len(groups(close)) > 20
+    assert groups(links) == groups(close)
+
+
 def test_exact_duplicates(docs):
     groups = defaultdict(list)
     for i, text, _ in DOCS:

@@ -104,5 +104,9 @@ def duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document a training mixture takes, and where in the run."""
-    return mixing.mix_plan(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    """How many words of each document a training mixture takes, and where in the run.
+
+    Documents are sorted by their first position; those not taken come last.
+    """
+    plan = mixing.mix_plan(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
+    return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")

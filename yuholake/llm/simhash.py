@@ -7,6 +7,10 @@ only those that share one meet. There, the table of their distances to a set
 of pivot fingerprints discards most pairs: by the triangle inequality, the
 distances of a close pair to any pivot differ by ``max_distance`` at most.
 What is left is compared bit by bit.
+
+Where very many fingerprints meet, as those of a large group of near copies
+do, they are dealt out again under choices of the bits they do not yet share,
+until every group is small enough for one task.
 """
 
 from __future__ import annotations
@@ -28,6 +32,8 @@ HASH_SEED = 42
 # Blocks beyond ``max_distance`` that a pair must share: more give smaller groups but more copies.
 SHARED_BLOCKS = 2
 N_PIVOTS = 16
+# Fingerprints compared in one group at most; larger groups are split by further bits.
+GROUP_ROWS = 1 << 14
 # Shingles counted at a time, and pairs compared at a time: bounds on a task's memory.
 CHUNK = 1 << 16
 PAIRS = 1 << 20
@@ -69,12 +75,16 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             .mapInArrow(compute, "id long, fingerprint long"))
 
 
-def block_masks(max_distance: int) -> list[int]:
-    """Bit masks of which any two fingerprints within ``max_distance`` agree on one at least."""
+def block_masks(max_distance: int, shared: int = 0) -> list[int]:
+    """Bit masks of which any two fingerprints within ``max_distance`` agree on one at least.
+
+    The fingerprints are known to agree on the bits of ``shared``, which every mask includes.
+    """
     n = max_distance + SHARED_BLOCKS
-    edges = [round(64 * i / n) for i in range(n + 1)]
-    blocks = [((1 << (b - a)) - 1) << a for a, b in zip(edges, edges[1:])]
-    return [sum(chosen) for chosen in combinations(blocks, SHARED_BLOCKS)]
+    free = [1 << i for i in range(64) if not shared >> i & 1]
+    edges = [round(len(free) * i / n) for i in range(n + 1)]
+    blocks = [sum(free[a:b]) for a, b in zip(edges, edges[1:])]
+    return [shared | sum(chosen) for chosen in combinations(blocks, SHARED_BLOCKS)]
 
 
 def pivot_table(prints: np.ndarray) -> np.ndarray:
@@ -137,21 +147,43 @@ def _links(max_distance: int):
     return run
 
 
-def fingerprint_links(distinct: DataFrame, max_distance: int) -> DataFrame:
+def _deal(rows: DataFrame, max_distance: int) -> DataFrame:
+    """(fingerprint, mask, key): each fingerprint under all masks that extend its present one."""
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shared, group in batch.groupby("mask"):
+                masks = np.array(block_masks(max_distance, int(shared) % (1 << 64)), np.uint64).view(np.int64)
+                prints = np.repeat(group["fingerprint"].to_numpy(), len(masks))
+                masks = np.tile(masks, len(group))
+                yield pd.DataFrame({"fingerprint": prints, "mask": masks, "key": prints & masks})
+
+    return rows.select("fingerprint", "mask").mapInPandas(run, "fingerprint long, mask long, key long")
+
+
+def fingerprint_links(distinct: DataFrame, max_distance: int, group_rows: int = GROUP_ROWS) -> DataFrame:
     """Links (a, b) that connect all close fingerprints of a column of distinct ones.
 
     Close pairs that are already connected through others are left out, so a
-    group of many near copies gives a row per member, not per pair.
+    group of many near copies gives a row per member, not per pair. No more
+    than ``group_rows`` fingerprints, at least 2 ** max_distance, meet at once.
     """
-    masks = F.array(*[F.lit(m - (1 << 64) if m >> 63 else m) for m in block_masks(max_distance)])
-    first_pivot = xxhash.xxh64_intdigest("pivot 0", HASH_SEED)
-    signed = first_pivot - (1 << 64) if first_pivot >> 63 else first_pivot
-    fp = F.col("fingerprint")
-    dealt = (distinct.select("fingerprint", F.posexplode(masks).alias("mask", "bits"))
-             .select("fingerprint", "mask", fp.bitwiseAND(F.col("bits")).alias("key")))
-    return (dealt.repartition("mask", "key")
-            .sortWithinPartitions("mask", "key", F.bit_count(fp.bitwiseXOR(F.lit(signed))))
-            .mapInPandas(_links(max_distance), "a long, b long"))
+    if group_rows < 1 << max_distance:
+        raise ValueError(f"groups must hold {1 << max_distance} fingerprints at least")
+    first_pivot = int(np.array([xxhash.xxh64_intdigest("pivot 0", HASH_SEED)], np.uint64).view(np.int64)[0])
+    to_pivot = F.bit_count(F.col("fingerprint").bitwiseXOR(F.lit(first_pivot)))
+    group, links = ["mask", "key"], None
+    dealt = _deal(distinct.select("fingerprint", F.lit(0).cast("long").alias("mask")), max_distance)
+    while True:
+        crowded = stored(dealt.groupBy(*group).agg(F.count(F.lit(1)).alias("n"))
+                         .where(F.col("n") > group_rows).select(*group), "crowded")
+        found = (dealt.join(crowded, group, "left_anti").repartition(*group)
+                 .sortWithinPartitions(*group, to_pivot).mapInPandas(_links(max_distance), "a long, b long"))
+        links = found if links is None else links.unionByName(found)
+        if crowded.isEmpty():
+            return links
+        # Different masks may extend to the same one.
+        dealt = stored(_deal(dealt.join(crowded, group, "left_semi"), max_distance).distinct(), "dealt")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -165,7 +197,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     but names no component; a component of such rows alone has a null one.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("least"))
+    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
     components = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
     grouped = (distinct.join(components, distinct["fingerprint"] == components["id"], "left")
                .select("fingerprint", "least", F.coalesce("component_id", "fingerprint").alias("component")))
