@@ -18,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Distinct fragments whose ids a worker remembers, and the longest it remembers.
-REMEMBERED = 500_000
+# Distinct fragments whose ids a worker remembers, and the longest it remembers. An executor keeps
+# several workers, and each holds its own.
+REMEMBERED = 100_000
 REMEMBERED_BYTES = 64
 # Last bytes of the white-space characters beyond ASCII (U+0085, U+00A0, U+1680, U+2000 to U+200A,
 # U+2028, U+2029, U+202F, U+205F, U+3000).
@@ -44,16 +45,16 @@ TO_CHARACTERS = {b: c for c, b in byte_characters().items()}
 class Remembered(dict[bytes, bytes]):
     """The ids of fragments, encoded when first asked for.
 
-    Common fragments come early, so once it is full it takes in no more.
+    Common fragments come early, so once it holds ``most`` it takes in no more.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes]):
+    def __init__(self, encode: Callable[[bytes], bytes], most: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
     def __missing__(self, fragment: bytes) -> bytes:
         ids = self.encode(fragment)
-        if len(self) < REMEMBERED and len(fragment) <= REMEMBERED_BYTES:
+        if len(self) < self.most and len(fragment) <= REMEMBERED_BYTES:
             self[fragment] = ids
         return ids
 
@@ -85,7 +86,7 @@ class ByteBpe:
         # Special tokens are cut out first, as the tokenizer does, and then count as fragments.
         self.special = re.compile(b"(" + b"|".join(re.escape(c.encode()) for c in special.values()) + b")"
                                   if special else b"(?!)")
-        self.known = Remembered(self._fragment_ids)
+        self.known = Remembered(self._fragment_ids, REMEMBERED)
 
     @staticmethod
     def _forced_pairs(pieces: list[bytes]) -> np.ndarray:

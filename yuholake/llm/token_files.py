@@ -27,6 +27,8 @@ from yuholake.llm.storage import stored
 # A block closes with the document that brings it to this many ids. A document is never cut,
 # so the longest one, which its text's row holds whole as well, bounds the largest block.
 BLOCK_TOKENS = 1 << 20
+# Distinct words whose ids a worker remembers.
+REMEMBERED = 500_000
 # ASCII punctuation (but for apostrophes) between a letter and white space makes tokens of its own.
 # Letters are those of ASCII and Latin-1, in UTF-8.
 WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))"
@@ -46,7 +48,7 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.id_type = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
-        self.known = Remembered(lambda word: np.array(self._word_ids(word), self.id_type).tobytes())
+        self.known = Remembered(lambda word: np.array(self._word_ids(word), self.id_type).tobytes(), REMEMBERED)
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian integers of ``id_type``."""
