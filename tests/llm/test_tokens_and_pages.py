@@ -48,6 +48,16 @@ def test_token_blocks_round_trip(n, kinds):
             coder.decode(bytes(broken))
 
 
+def test_byte_bpe_of_a_table(spark):
+    texts = {3: "Hello, world", 1: None, 2: "", 9: "long text " * 30_000, 7: "<|endoftext|>"}
+    docs = spark.createDataFrame([(i, t, [1]) for i, t in texts.items()], "doc_id long, text string, ids array<int>")
+    expected = {i: (LIBRARY_BYTES.encode(t or "", add_special_tokens=False).ids, t or "") for i, t in texts.items()}
+    apart = byte_bpe.decode(byte_bpe.encode(docs, BYTES), BYTES)
+    for found in (byte_bpe.round_trip(docs, BYTES), apart):
+        assert {r.id: (r.ids, r.text) for r in found.collect()} == expected
+    assert byte_bpe.round_trip(docs.limit(0), BYTES).isEmpty()
+
+
 def test_token_files(spark, tmp_path):
     texts = {3: "Hello, world", 1: None, 2: "", 9: "long text " * 30_000, 7: "<|endoftext|>"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")

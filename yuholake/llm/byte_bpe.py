@@ -128,10 +128,13 @@ class ByteBpe:
         return b"".join(map(self.pieces.__getitem__, ids)).decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, ids): the token ids of each whole text. Null counts as empty and has no ids."""
+Batches = Iterator[pa.RecordBatch]
+
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _encoding(tokenizer_file: str) -> Callable[[Batches], Batches]:
+    """Task function: (id, text) to (id, ids)."""
+
+    def run(batches: Batches) -> Batches:
         bpe = byte_bpe(tokenizer_file)
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -141,14 +144,13 @@ def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_co
                 ids = pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(coded), np.int32)))
                 yield pa.RecordBatch.from_arrays([part.column(0), ids], names=["id", "ids"])
 
-    return (docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
-            .mapInArrow(run, f"id {docs.schema[id_col].dataType.simpleString()}, ids array<int>"))
+    return run
 
 
-def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
-    """Add the column ``text``, decoded from the column ``ids``, to rows of (id, ids)."""
+def _decoding(tokenizer_file: str) -> Callable[[Batches], Batches]:
+    """Task function: (id, ids) to (id, ids, text)."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Batches) -> Batches:
         bpe = byte_bpe(tokenizer_file)
         for batch in batches:
             for i in range(0, len(batch), 500):
@@ -157,5 +159,28 @@ def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())],
                                                  names=["id", "ids", "text"])
 
+    return run
+
+
+def _texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+
+
+def encode(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids): the token ids of each whole text. Null counts as empty and has no ids."""
+    kind = docs.schema[id_col].dataType.simpleString()
+    return _texts(docs, id_col, text_col).mapInArrow(_encoding(tokenizer_file), f"id {kind}, ids array<int>")
+
+
+def decode(coded: DataFrame, tokenizer_file: str) -> DataFrame:
+    """Add the column ``text``, decoded from the column ``ids``, to rows of (id, ids)."""
     kind = coded.schema["id"].dataType.simpleString()
-    return coded.select("id", "ids").mapInArrow(run, f"id {kind}, ids array<int>, text string")
+    return coded.select("id", "ids").mapInArrow(_decoding(tokenizer_file), f"id {kind}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """(id, ids, text): as :func:`encode` and then :func:`decode`, in one worker a task instead of two."""
+    encoding, decoding = _encoding(tokenizer_file), _decoding(tokenizer_file)
+    kind = docs.schema[id_col].dataType.simpleString()
+    return _texts(docs, id_col, text_col).mapInArrow(lambda batches: decoding(encoding(batches)),
+                                                     f"id {kind}, ids array<int>, text string")

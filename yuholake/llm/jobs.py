@@ -74,8 +74,7 @@ def document_byte_bpe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(docs: DataFrame) -> DataFrame:
     """Number and digest of each document's token ids, and the digest of the text decoded from them."""
-    file = tokenizer_file("byte_bpe_50k.json")
-    both = byte_bpe.decode(byte_bpe.encode(docs, file), file)
+    both = byte_bpe.round_trip(docs, tokenizer_file("byte_bpe_50k.json"))
     return both.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
                        F.sha2("text", 256).alias("decoded_sha256"))
