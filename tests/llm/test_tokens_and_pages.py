@@ -108,6 +108,25 @@ def test_main_text():
     assert main_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_of_articles_in_several_parts():
+    # The pages are made up for the test.
+    line = ("word " * 60).strip()
+    body, top = f"<p>{line}</p>" * 5, "<ul class=menu><li><a href=/>Home</a></ul>"
+    whole = ["Title", *[line] * 10]
+    pages = [
+        f"<article><h1>Title</h1><section>{body}</section><section>{body}</section></article>",
+        f"<article><h1>Title</h1><div>{body}{body}</div></article>",
+        f"<div><h1>Title</h1><div>{body}{body}</div></div>",
+        f"<div><h2>Title</h2><div>{body}{body}</div></div>",
+        f"<main><div><h1>Title</h1></div><div>{body}{body}</div></main>",
+        f"<h1>Title</h1><section>{body}</section><section>{body}</section>"]
+    for page in pages:
+        assert main_text.main_text(f"<body>{top}{page}<footer>{line}</footer>").split("\n") == whole, page
+    short = f"<h1>Title</h1><section>{body}{body}</section><section><h2>End</h2><p>Short.</p></section>"
+    for tag in ("article", "div"):
+        assert main_text.main_text(f"{top}<{tag}>{short}</{tag}>").split("\n") == [*whole, "End", "Short."]
+
+
 def test_licences(spark):
     # Files are made up for the test.
     files = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/src/a.py", "code"), (3, "p/src/sub/b.py", None),

@@ -3,7 +3,8 @@
 Every element of a page gets a density: characters per tag, less where much of
 the text is links. The element whose children have the greatest sum of
 densities lies in the article; the lowest density on its path to the body is
-the threshold by which other parts count as article too.
+the threshold by which other parts count as article too. The article or main
+element around them is taken whole, and a title that stands outside is added.
 """
 
 from __future__ import annotations
@@ -41,6 +42,7 @@ DROPPED_NAMES = {
     "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion", "recommended", "related", "replies",
     "respond", "responses", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored",
     "subscribe", "subscription", "toolbar", "topbar", "widget", "widgets"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold the article, whatever their class says.
 KEPT = {"html", "body", "main", "article", "h1"}
 
@@ -143,6 +145,10 @@ def _drop_headers(nodes: list[Node]) -> None:
             node.dropped = above is None
 
 
+def _unlinked(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
 def _measure(nodes: list[Node]) -> None:
     for node in reversed(nodes):
         for part in node.parts:
@@ -169,8 +175,8 @@ def _measure(nodes: list[Node]) -> None:
         node.parent.density_sum += node.density
 
 
-def _article(nodes: list[Node]) -> Node | None:
-    """The smallest element around all parts that are dense enough."""
+def _article(nodes: list[Node]) -> Node:
+    """The element around all parts that are dense enough, and around the article or main element they lie in."""
     best = max(nodes, key=lambda n: n.density_sum)
     if not best.density_sum:
         return nodes[0]
@@ -179,18 +185,46 @@ def _article(nodes: list[Node]) -> Node | None:
         path.append(node)
         node = node.parent
     threshold = min(n.density for n in path)
-    around, above = best, {id(n) for n in path}
+    # How far up the path each element hangs.
+    level, top = {id(n): i for i, n in enumerate(path)}, 0
     for node in nodes:
-        if node.density >= threshold and node.density and not node.density_sum:
-            while id(node) not in above:
+        if id(node) not in level:
+            level[id(node)] = level[id(node.parent)]
+            if node.density and node.density >= threshold:
+                top = max(top, level[id(node)])
+    # A section is never the whole.
+    while path[top].tag == "section":
+        top += 1
+    for tag in ("article", "main"):
+        around = [n for n in path[top:] if n.tag == tag]
+        if around:
+            return around[-1]
+    return path[top]
+
+
+def _with_title(article: Node, nodes: list[Node]) -> list:
+    """The article, and if it has no title, all from the nearest one before it."""
+    titled = set()
+    for node in nodes:
+        if node.tag == "h1" and _unlinked(node):
+            while node and id(node) not in titled:
+                titled.add(id(node))
                 node = node.parent
-            while around is not node:
-                above.discard(id(around))
-                around = around.parent
-    return around
+    node = article
+    while node.parent and id(article) not in titled:
+        beside = node.parent.parts
+        at = next(i for i, part in enumerate(beside) if part is node)
+        for i in range(at - 1, -1, -1):
+            if id(beside[i]) in titled:
+                # A title right beside its text: their parent holds the article and nothing else.
+                return [node.parent] if beside[i].tag == "h1" and node.parent.parent else beside[i:at + 1]
+        if beside is not nodes[0].parts and any(isinstance(p, Node) and p.tag in HEADINGS for p in beside[:at]):
+            article = node.parent
+        node = node.parent
+    return [article]
 
 
-def _blocks(article: Node) -> list[str]:
+def _blocks(parts: list) -> list[str]:
     blocks, line = [], []
 
     def end() -> None:
@@ -199,7 +233,7 @@ def _blocks(article: Node) -> list[str]:
             blocks.append(text)
         line.clear()
 
-    stack: list = [article]
+    stack = parts[::-1]
     while stack:
         part = stack.pop()
         if part is None:
@@ -224,7 +258,7 @@ def main_text(html: str | None) -> str:
     _drop_headers(_in_order(tree.root))
     nodes = _in_order(tree.root)
     _measure(nodes)
-    return "\n".join(_blocks(_article(nodes)))
+    return "\n".join(_blocks(_with_title(_article(nodes), nodes)))
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
