@@ -119,6 +119,7 @@ def test_main_text_of_articles_in_several_parts():
         f"<div><h1>Title</h1><div>{body}{body}</div></div>",
         f"<div><h2>Title</h2><div>{body}{body}</div></div>",
         f"<main><div><h1>Title</h1></div><div>{body}{body}</div></main>",
+        f"<div><header><h1>Title</h1></header><div>{body}{body}</div></div>",
         f"<h1>Title</h1><section>{body}</section><section>{body}</section>"]
     for page in pages:
         assert main_text.main_text(f"<body>{top}{page}<footer>{line}</footer>").split("\n") == whole, page
@@ -127,6 +128,23 @@ def test_main_text_of_articles_in_several_parts():
         assert main_text.main_text(f"{top}<{tag}>{short}</{tag}>").split("\n") == [*whole, "End", "Short."]
 
 
+def test_main_text_in_parts_with_misleading_names():
+    # The pages are made up for the test.
+    line = ("word " * 60).strip()
+    text = f"<p>{line}</p>" * 3
+    related = "<div class=related><h3>More</h3><a href=a>One</a> <a href=b>Another one</a></div>"
+    pages = [
+        f"<div class='widget Blog'><h1>Title</h1>{text}</div>",
+        "<div class=elementor-widget><h1>Title</h1></div>" + f"<div class=elementor-widget><p>{line}</p></div>" * 3,
+        f"<form id=aspnetForm><div><h1>Title</h1>{text}</div><div class=sidebar>{line}</div></form>",
+        f"<article><h1>Title</h1><div class=paywall>{text}</div>{related}<div id=comments>{text * 9}</div></article>",
+        f"<div class='layout-sidebar'><main><h1>Title</h1>{text}</main></div><div class=comments>{text * 9}</div>"]
+    for page in pages:
+        assert main_text.main_text(f"<body>{page}<form>Search</form>").split("\n") == ["Title", *[line] * 3], page
+    page = f"<article><h1>Title</h1>{text}<h2 id=search>Search</h2><section id=discussion><p>{line}</p></section></article>"
+    assert main_text.main_text(page).split("\n") == ["Title", *[line] * 3, "Search", line]
+
+
 def test_licences(spark):
     # Files are made up for the test.
     files = [(1, "p/LICENSE", "Released under the MIT License."), (2, "p/src/a.py", "code"), (3, "p/src/sub/b.py", None),

@@ -5,6 +5,9 @@ the text is links. The element whose children have the greatest sum of
 densities lies in the article; the lowest density on its path to the body is
 the threshold by which other parts count as article too. The article or main
 element around them is taken whole, and a title that stands outside is added.
+
+Names such as "sidebar" tell what is no article, but they also stand on page
+wrappers. A part goes by its name only if the article lies elsewhere.
 """
 
 from __future__ import annotations
@@ -30,18 +33,22 @@ SIBLINGS = [{"li"}, {"dt", "dd"}, {"tr"}, {"td", "th"}, {"option"}, {"thead", "t
 SCOPES = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"table"}, "th": {"table"},
           "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "option": {"select"}}
 # Never article text.
-DROPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button",
-           "select", "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu"}
+DROPPED = {"head", "title", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select",
+           "textarea", "iframe", "object", "svg", "canvas", "audio", "video", "dialog", "menu"}
 DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "dialog", "alert", "menu",
                  "alertdialog"}
 # First or last words of class names and ids of such parts.
 DROPPED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "banner", "breadcrumb", "breadcrumbs",
-    "comment", "comments", "commentlist", "consent", "cookie", "cookies", "disclaimer", "discussion", "disqus", "footer",
-    "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "overlay",
-    "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion", "recommended", "related", "replies",
-    "respond", "responses", "search", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored",
-    "subscribe", "subscription", "toolbar", "topbar", "widget", "widgets"}
+    "consent", "cookie", "cookies", "disclaimer", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar",
+    "navigation", "newsletter", "overlay", "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion",
+    "recommended", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe",
+    "subscription", "toolbar", "topbar"}
+# The same of readers' comments, which may well be longer than the article.
+COMMENT_NAMES = {"comment", "comments", "commentlist", "disqus", "replies", "respond", "responses"}
+# Names of articles and their sections as often as of other parts: these go if they are lists of links.
+UNSURE_NAMES = {"discussion", "notice", "related", "search", "widget", "widgets"}
+NAMES = DROPPED_NAMES | COMMENT_NAMES | UNSURE_NAMES
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold the article, whatever their class says.
 KEPT = {"html", "body", "main", "article", "h1"}
@@ -54,7 +61,10 @@ class Node:
     tag: str
     parent: Node | None = None
     dropped: bool = False
+    names: frozenset[str] = frozenset()
+    in_article: bool = False
     parts: list = field(default_factory=list)
+    own_chars: int = 0
     chars: int = 0
     tags: int = 0
     link_chars: int = 0
@@ -68,15 +78,27 @@ def _is_dropped(tag: str, attrs: dict[str, str | None]) -> bool:
         return True
     if (attrs.get("role") or "").lower() in DROPPED_ROLES:
         return True
-    if re.search(r"display:\s*none", attrs.get("style") or ""):
-        return True
-    if tag in KEPT:
-        return False
-    for name in f"{attrs.get('class') or ''} {attrs.get('id') or ''}".split():
-        words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
-        if DROPPED_NAMES & {words[0], words[-1]} and words[0] not in ("has", "no", "with", "without"):
-            return True
-    return False
+    return bool(re.search(r"display:\s*none", attrs.get("style") or ""))
+
+
+def _names(tag: str, attrs: dict[str, str | None], in_article: bool) -> frozenset[str]:
+    """The telling words in an element's class names and id; a form is named by its tag.
+
+    Ids of headings and of an article's sections are link targets named after
+    what the text is about; only a section of comments is named for what it is.
+    """
+    found = {tag} & {"form"}
+    for key in ("class", "id"):
+        known = NAMES
+        if key == "id" and tag in HEADINGS:
+            continue
+        if key == "id" and tag == "section" and in_article:
+            known = COMMENT_NAMES
+        for name in (attrs.get(key) or "").split():
+            words = re.sub(r"([a-z])([A-Z])", r"\1-\2", name).lower().replace("_", "-").split("-")
+            if words[0] not in ("has", "no", "with", "without"):
+                found |= known & {words[0], words[-1]}
+    return frozenset(found)
 
 
 class _Tree(HTMLParser):
@@ -99,7 +121,11 @@ class _Tree(HTMLParser):
             self.at.parts.append(" ")
             return
         named = dict(attrs)
-        if tag in ("html", "body") or tag in INLINE and not _is_dropped(tag, named):
+        if tag in ("html", "body"):
+            return
+        dropped = _is_dropped(tag, named)
+        names = _names(tag, named, self.at.in_article)
+        if tag in INLINE and not dropped and names <= UNSURE_NAMES:
             return
         if tag == "a":
             self._close({"a"}, set())
@@ -108,7 +134,7 @@ class _Tree(HTMLParser):
         for group in SIBLINGS:
             if tag in group:
                 self._close(group, SCOPES[tag])
-        node = Node(tag, self.at, _is_dropped(tag, named))
+        node = Node(tag, self.at, dropped, names, self.at.in_article or tag in ("article", "main"))
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
@@ -123,6 +149,7 @@ class _Tree(HTMLParser):
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
+        self.at.own_chars += len("".join(data.split()))
 
 
 def _in_order(root: Node) -> list[Node]:
@@ -135,32 +162,62 @@ def _in_order(root: Node) -> list[Node]:
     return found
 
 
-def _drop_headers(nodes: list[Node]) -> None:
-    """A page's header goes, an article's own header with its title stays."""
-    for node in nodes:
-        if node.tag == "header":
-            above = node.parent
-            while above and above.tag not in ("article", "main"):
-                above = above.parent
-            node.dropped = above is None
-
-
-def _unlinked(node: Node) -> int:
-    return node.chars - node.link_chars
-
-
-def _measure(nodes: list[Node]) -> None:
+def _count(nodes: list[Node]) -> None:
     for node in reversed(nodes):
+        node.chars, node.tags, node.link_chars, node.link_tags = node.own_chars, 0, 0, 0
         for part in node.parts:
-            if isinstance(part, str):
-                node.chars += len("".join(part.split()))
-            elif not part.dropped:
+            if isinstance(part, Node) and not part.dropped:
                 node.chars += part.chars
                 node.tags += part.tags + 1
                 node.link_chars += part.link_chars
                 node.link_tags += part.link_tags + (part.tag == "a")
         if node.tag == "a":
             node.link_chars = node.chars
+
+
+def _unlinked(node: Node) -> int:
+    return node.chars - node.link_chars
+
+
+def _holders(nodes: list[Node]) -> set[int]:
+    """The elements around the page's only title, its main element or its longest article."""
+    titles = [n for n in nodes if n.tag == "h1" and _unlinked(n)]
+    articles = [n for n in nodes if n.tag == "article" and not n.names]
+    marks = [n for n in nodes if n.tag == "main" and n.chars] + (titles if len(titles) == 1 else [])
+    if articles:
+        marks.append(max(articles, key=_unlinked))
+    found = set()
+    for node in marks:
+        while node and id(node) not in found:
+            found.add(id(node))
+            node = node.parent
+    return found
+
+
+def _drop_named(root: Node) -> None:
+    """Drop page headers and what its name tells to be no article, unless the article or most of the text is in it."""
+    nodes = _in_order(root)
+    _count(nodes)
+    holders = _holders(nodes)
+    named = [n for n in nodes if n.names and n.tag not in KEPT and id(n) not in holders]
+    for node in named:
+        # Comments are often longer than the article, but leave some of it outside.
+        if node.names & COMMENT_NAMES:
+            node.dropped = _unlinked(node) <= 0.9 * _unlinked(root)
+    for node in nodes:
+        # An article's own header with its title stays.
+        if node.tag == "header" and not node.in_article and id(node) not in holders:
+            node.dropped = True
+    _count(_in_order(root))
+    for node in named:
+        if node.names <= UNSURE_NAMES:
+            node.dropped = node.link_tags > 1 and 2 * node.link_chars > node.chars
+        elif not node.names & COMMENT_NAMES:
+            node.dropped = 2 * _unlinked(node) <= _unlinked(root)
+
+
+def _measure(nodes: list[Node]) -> None:
+    _count(nodes)
     body = nodes[0]
     of_links = body.link_chars / max(1, body.chars)
     for node in nodes:
@@ -255,7 +312,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
-    _drop_headers(_in_order(tree.root))
+    _drop_named(tree.root)
     nodes = _in_order(tree.root)
     _measure(nodes)
     return "\n".join(_blocks(_with_title(_article(nodes), nodes)))
