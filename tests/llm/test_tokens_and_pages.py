@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import textwrap
 
 import numpy as np
 import pytest
@@ -156,6 +157,34 @@ def test_licences(spark):
                    5: (None, None), 6: ("GPL-3.0", None), 7: (None, None)}
 
 
+def test_wrapped_licences(spark):
+    # Files are made up for the test, with the licences' usual wording and line breaks.
+    def wrapped(text, mark=""):
+        return "\n".join(mark + line for p in text.strip().split("\n") for line in textwrap.wrap(p, 70))
+
+    rights = "Copyright (c) 2020, Jane Doe\nAll rights reserved.\n\n"
+    bsd2 = licenses.BSD_CONDITIONS + licenses.BSD_WARRANTY
+    bsd3 = licenses.BSD_CONDITIONS + licenses.BSD_NAMES + licenses.BSD_WARRANTY
+    gnu = licenses.GNU_HEADER
+    code = "\n\nimport os\n" + "\n".join(f"value{i} = compute{i}(argument{i})" for i in range(200))
+    condition = ("Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided "
+                 "that the following conditions are met:")
+    files = {
+        "BSD-3-Clause": [rights + wrapped(bsd3), wrapped(rights + bsd3, "# ") + code, rights + condition],
+        "BSD-2-Clause": [rights + wrapped(bsd2), f"/*\n{wrapped(rights + bsd2, ' * ')}\n */" + code],
+        "MIT": ["MIT License\n\n" + rights + wrapped(licenses.MIT_TEXT)],
+        "Apache-2.0": ["    Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n   TERMS"],
+        "GPL-3.0": ["    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright (C) 2007",
+                    "# A tool.\n#\n" + wrapped(gnu.format("General Public License", "3"), "# ") + code],
+        "GPL-2.0": ["    GNU GENERAL PUBLIC LICENSE\n      Version 2, June 1991\n\n Copyright (C) 1989",
+                    "/*\n" + wrapped(gnu.format("General Public License", "2"), " * ") + "\n */" + code],
+        "Proprietary": [rights + "code"]}
+    rows = [(i, f"{i}/LICENSE", t, k) for i, (k, t) in enumerate((k, t) for k, ts in files.items() for t in ts)]
+    df = spark.createDataFrame(rows, "doc_id long, path string, text string, expected string")
+    got = {r.id: r.license for r in licenses.scan_licenses(df).collect()}
+    assert got == {i: k for i, _, _, k in rows}
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(2)
     base = random.standard_normal((60, 16))

@@ -1,8 +1,9 @@
 """Licences of files: by their own notices, or by the licence file of the nearest directory above.
 
-Every line that speaks of a licence is compared with the sentences by which
-common licences name themselves, as sparse TF-IDF vectors over their words.
-Files without a notice of their own take the licence that a licence file sets
+Every part of a file that speaks of a licence is compared with the texts of
+common licences and the notices that name them, as sparse TF-IDF vectors over
+their words. The parts are the file, its header comment, its paragraphs with
+their line breaks joined, and their sentences and lines. Files without a notice of their own take the licence that a licence file sets
 for their directory or the closest one above it.
 """
 
@@ -13,7 +14,43 @@ from pyspark.sql import functions as F
 
 from yuholake.llm.storage import stored
 
-# Sentences of licences and of the notices that refer to them, with SPDX identifiers where there is one.
+BSD_CONDITIONS = """
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """
+3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products
+derived from this software without specific prior written permission.
+"""
+BSD_WARRANTY = """
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.
+"""
+MIT_TEXT = """
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:
+The above copyright notice and this permission notice shall be included in all copies or substantial portions of the
+Software.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR
+COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR
+OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+"""
+GNU_HEADER = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as "
+              "published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+              "version.")
+# Texts of licences and of the notices that refer to them, with SPDX identifiers where there is one.
 TEMPLATES = (
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
@@ -30,11 +67,38 @@ TEMPLATES = (
     ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC0-1.0", "Released into the public domain under CC0 1.0."),
+    ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                   "compliance with the License. You may obtain a copy of the License at"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"),
+    ("MIT", MIT_TEXT),
+    ("BSD-2-Clause", "Licensed under the BSD 2-Clause License."),
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_WARRANTY),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_NAMES + BSD_WARRANTY),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991"),
+    ("GPL-2.0", GNU_HEADER.format("General Public License", "2")),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007"),
+    ("GPL-3.0", GNU_HEADER.format("General Public License", "3")),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999"),
+    ("LGPL-2.1", GNU_HEADER.format("Lesser General Public License", "2.1")),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007"),
+    ("LGPL-3.0", GNU_HEADER.format("Lesser General Public License", "3")),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
+    ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
     ("Proprietary", "All rights reserved."),
 )
-# Every template has one of these words, so a line without any of them cannot be a notice.
+# Many licences reserve the rights that they do not grant, so this one gives way to any other.
+LAST = "Proprietary"
+# Every template has one of these words, so a part without any of them cannot be a notice.
 CUES = r"(?i)licen[sc]e|permission|permitted|public domain|rights reserved"
 NOT_WORD = r"[^\p{L}\p{N}.]+|\.(?=\s|$)|\.+(?=[^\p{N}])"
+# What may stand before the text of a line in a comment.
+MARKS = r"[ \t\r/*#;%!-]*"
+# The first comment of a file: a block, or lines that each begin with a mark.
+HEADER = (r"(?m)/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"
+          r"^[ \t]*(?:#|//|--|;|%)[^\n]*\n?(?:[ \t\r]*(?:(?:#|//|--|;|%)[^\n]*)?\n){0,200}")
+# Lines that name the owner, whose rare words are no part of the licence.
+OWNERS = rf"(?im)^{MARKS}(?:copyright\s*(?:\(c\)|©|\d|<|\[)|\(c\)|©).*$"
 LICENSE_FILES = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
 
 
@@ -59,26 +123,44 @@ def inverse_frequencies(docs: DataFrame, words: DataFrame, text_col: str) -> Dat
             .select("term", F.log(F.lit(total + 1) / (F.coalesce("n", F.lit(0)) + 1) + 1).alias("weight")))
 
 
+def _paragraphs(text: Column) -> Column:
+    """Paragraphs with their line breaks joined; a comment's marks alone on a line separate them too."""
+    return F.transform(F.split(text, rf"\n{MARKS}(?=\n)"), lambda p: F.regexp_replace(p, rf"\n{MARKS}", " "))
+
+
+def parts(text: str | Column) -> Column:
+    """The parts of a text, from the whole to single lines, that may be a licence or a notice of one."""
+    text = F.col(text) if isinstance(text, str) else text
+    terms_only = F.regexp_replace(text, OWNERS, "")
+    sentences = F.flatten(F.transform(_paragraphs(text), lambda p: F.split(p, r"(?<=[.:!?])\s+(?=\p{Lu})")))
+    every = F.concat(F.array(terms_only, F.regexp_extract(terms_only, HEADER, 0)), _paragraphs(terms_only), sentences,
+                     F.split(text, r"\r?\n"))
+    return F.array_distinct(F.filter(every, lambda p: p.rlike(CUES)))
+
+
 def notices(docs: DataFrame, templates: DataFrame, min_similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """(id, license, similarity): the most similar template over all lines of a document."""
+    """(id, license, similarity): the most similar template over all parts of a document.
+
+    Reserved rights come last.
+    """
     words = template_terms(templates)
     weights = stored(inverse_frequencies(docs, words, text_col), "term_weights")
     # Words that no template has weigh as much as one that no document has.
     rarest = F.log(F.lit(docs.count() + 1.0) + 1)
-    lines = (docs.where(F.col(text_col).rlike(CUES))
-             .select(F.col(id_col).alias("id"), F.posexplode(F.split(text_col, r"\r?\n")).alias("line", "words"))
-             .where(F.col("words").rlike(CUES)).select("id", "line", terms("words").alias("words")))
+    found = (docs.where(F.col(text_col).rlike(CUES))
+             .select(F.col(id_col).alias("id"), F.posexplode(parts(text_col)).alias("part", "words"))
+             .select("id", "part", terms("words").alias("words")))
     # Both tables have a row per word of the templates, whatever the data.
     vectors = words.join(weights, "term")
     norms = vectors.groupBy("template").agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("template_norm"))
-    own = (lines.withColumn("term", F.explode("words")).join(F.broadcast(weights), "term", "left")
-           .groupBy("id", "line").agg(F.sqrt(F.sum(F.pow(F.coalesce("weight", rarest), F.lit(2)))).alias("norm")))
-    shared = (lines.withColumn("term", F.explode("words")).join(F.broadcast(vectors), "term")
-              .groupBy("id", "line", "template", "license").agg(F.sum(F.pow("weight", F.lit(2))).alias("product")))
-    alike = (shared.join(own, ["id", "line"]).join(F.broadcast(norms), "template")
+    own = (found.withColumn("term", F.explode("words")).join(F.broadcast(weights), "term", "left")
+           .groupBy("id", "part").agg(F.sqrt(F.sum(F.pow(F.coalesce("weight", rarest), F.lit(2)))).alias("norm")))
+    shared = (found.withColumn("term", F.explode("words")).join(F.broadcast(vectors), "term")
+              .groupBy("id", "part", "template", "license").agg(F.sum(F.pow("weight", F.lit(2))).alias("product")))
+    alike = (shared.join(own, ["id", "part"]).join(F.broadcast(norms), "template")
              .withColumn("similarity", F.col("product") / F.col("norm") / F.col("template_norm"))
              .where(F.col("similarity") >= min_similarity))
-    best = F.max(F.struct("similarity", F.col("license").alias("license")))
+    best = F.max(F.struct((F.col("license") != LAST).alias("granted"), "similarity", "license"))
     return alike.groupBy("id").agg(best.alias("best")).select("id", "best.license", "best.similarity")
 
 
