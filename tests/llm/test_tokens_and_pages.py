@@ -185,6 +185,17 @@ def test_wrapped_licences(spark):
     assert got == {i: k for i, _, _, k in rows}
 
 
+def test_licences_of_repeated_ids(spark):
+    # Files are made up for the test.
+    weak = "the license of some other library that this text only mentions"
+    files = [(1, "a/x.py", weak)] * 9 + [(2, "b/x.py", "Released under the MIT License."), (2, "c/x.py", "code"),
+                                         (2, "d/x.py", "Licensed under the Apache License, Version 2.0.")]
+    got = licenses.scan_licenses(spark.createDataFrame(files, "doc_id long, path string, text string")).collect()
+    assert sorted((r.path, r.license or "") for r in got) == [("a/x.py", "")] * 9 + [
+        ("b/x.py", "MIT"), ("c/x.py", ""), ("d/x.py", "Apache-2.0")]
+    assert all(r.similarity is None or r.similarity < 1.001 for r in got)
+
+
 def test_similar_vectors(spark):
     random = np.random.default_rng(2)
     base = random.standard_normal((60, 16))

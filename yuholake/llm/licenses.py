@@ -138,30 +138,36 @@ def parts(text: str | Column) -> Column:
     return F.array_distinct(F.filter(every, lambda p: p.rlike(CUES)))
 
 
+def row_key(id_col: str, text_col: str) -> Column:
+    """A digest of id and text: rows that share only the id differ in it."""
+    return F.sha2(F.concat_ws("\n", F.col(id_col).cast("string"), text_col), 256)
+
+
 def notices(docs: DataFrame, templates: DataFrame, min_similarity: float, id_col: str, text_col: str) -> DataFrame:
-    """(id, license, similarity): the most similar template over all parts of a document.
+    """(key, license, similarity): the most similar template over all parts of a document.
 
-    Reserved rights come last.
+    Rows that repeat id and text are one document, with one ``row_key``. Reserved rights come last.
     """
     words = template_terms(templates)
     weights = stored(inverse_frequencies(docs, words, text_col), "term_weights")
     # Words that no template has weigh as much as one that no document has.
     rarest = F.log(F.lit(docs.count() + 1.0) + 1)
     found = (docs.where(F.col(text_col).rlike(CUES))
-             .select(F.col(id_col).alias("id"), F.posexplode(parts(text_col)).alias("part", "words"))
-             .select("id", "part", terms("words").alias("words")))
+             .select(row_key(id_col, text_col).alias("key"), F.col(text_col).alias("text")).dropDuplicates(["key"])
+             .select("key", F.posexplode(parts("text")).alias("part", "words"))
+             .select("key", "part", terms("words").alias("words")))
     # Both tables have a row per word of the templates, whatever the data.
     vectors = words.join(weights, "term")
     norms = vectors.groupBy("template").agg(F.sqrt(F.sum(F.pow("weight", F.lit(2)))).alias("template_norm"))
     own = (found.withColumn("term", F.explode("words")).join(F.broadcast(weights), "term", "left")
-           .groupBy("id", "part").agg(F.sqrt(F.sum(F.pow(F.coalesce("weight", rarest), F.lit(2)))).alias("norm")))
+           .groupBy("key", "part").agg(F.sqrt(F.sum(F.pow(F.coalesce("weight", rarest), F.lit(2)))).alias("norm")))
     shared = (found.withColumn("term", F.explode("words")).join(F.broadcast(vectors), "term")
-              .groupBy("id", "part", "template", "license").agg(F.sum(F.pow("weight", F.lit(2))).alias("product")))
-    alike = (shared.join(own, ["id", "part"]).join(F.broadcast(norms), "template")
+              .groupBy("key", "part", "template", "license").agg(F.sum(F.pow("weight", F.lit(2))).alias("product")))
+    alike = (shared.join(own, ["key", "part"]).join(F.broadcast(norms), "template")
              .withColumn("similarity", F.col("product") / F.col("norm") / F.col("template_norm"))
              .where(F.col("similarity") >= min_similarity))
     best = F.max(F.struct((F.col("license") != LAST).alias("granted"), "similarity", "license"))
-    return alike.groupBy("id").agg(best.alias("best")).select("id", "best.license", "best.similarity")
+    return alike.groupBy("key").agg(best.alias("best")).select("key", "best.license", "best.similarity")
 
 
 def directory(path: str | Column) -> Column:
@@ -189,8 +195,8 @@ def scan_licenses(files: DataFrame, min_similarity: float = 0.6, id_col: str = "
     spark = files.sparkSession
     known = spark.createDataFrame([(i, *t) for i, t in enumerate(templates)], "template int, license string, sentence string")
     own = stored(notices(files, known, min_similarity, id_col, text_col), "notices")
-    rows = (files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"))
-            .join(own, "id", "left").withColumn("folder", directory("path")))
+    rows = (files.select(F.col(id_col).alias("id"), F.col(path_col).alias("path"), row_key(id_col, text_col).alias("key"))
+            .join(own, "key", "left").withColumn("folder", directory("path")))
     by_folder = (rows.where(F.col("path").rlike(LICENSE_FILES) & F.col("license").isNotNull())
                  .groupBy("folder").agg(F.min_by("license", "path").alias("set")))
     # Each directory looks up those above it once, however many files it holds.
