@@ -70,6 +70,14 @@ def test_near_duplicates(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id) == sorted({v for v in least.values() if v})
 
 
+def test_different_texts_with_the_same_id_are_kept(spark):
+    # Documents are made up for the test: 5 stands for three texts, of which one is a copy of 2's.
+    rows = [(2, _text(1)), (5, _text(1)), (5, _text(2)), (5, _text(3)), (5, _text(3)), (5, _text(3).upper()), (8, _text(2))]
+    kept = simhash.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id, r.text.lower()) for r in kept.collect()) == sorted(
+        [(2, _text(1)), (5, _text(2)), (5, _text(3))])
+
+
 def test_all_close_fingerprints_are_connected(spark):
     random = np.random.default_rng(5)
     prints = random.integers(0, 2 ** 63, 300, np.uint64)

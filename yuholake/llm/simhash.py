@@ -61,18 +61,23 @@ def text_fingerprint(text: str | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 shingle_words: int = 5) -> DataFrame:
-    """(id, fingerprint) per row; the fingerprint's 64 bits are kept in a signed long."""
+                 shingle_words: int = 5, key: Column | None = None) -> DataFrame:
+    """(id, fingerprint) per row; the fingerprint's 64 bits are kept in a signed long.
+
+    ``key``, a long to tell rows with the same id apart, is added as a third column.
+    """
+    extra = [] if key is None else ["key"]
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = np.fromiter((text_fingerprint(t.as_py(), shingle_words) for t in batch.column(1)),
                                 np.uint64, len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64))],
-                                             names=["id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found.view(np.int64)), *batch.columns[2:]],
+                                             names=["id", "fingerprint", *extra])
 
-    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-            .mapInArrow(compute, "id long, fingerprint long"))
+    return (docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"),
+                        *[key.alias(name) for name in extra])
+            .mapInArrow(compute, ", ".join(f"{name} long" for name in ["id", "fingerprint", *extra])))
 
 
 def block_masks(max_distance: int, shared: int = 0) -> list[int]:
@@ -186,6 +191,14 @@ def fingerprint_links(distinct: DataFrame, max_distance: int, group_rows: int =
         dealt = stored(_deal(dealt.join(crowded, group, "left_semi"), max_distance).distinct(), "dealt")
 
 
+def _groups(prints: DataFrame, least: Column, max_distance: int) -> DataFrame:
+    """(fingerprint, least, component): each distinct fingerprint, an aggregate of its rows, and its group."""
+    distinct = stored(prints.groupBy("fingerprint").agg(least.alias("least")), "distinct_fingerprints")
+    components = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
+    return (distinct.join(components, distinct["fingerprint"] == components["id"], "left")
+            .select("fingerprint", "least", F.coalesce("component_id", "fingerprint").alias("component")))
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, max_distance: int = 3) -> DataFrame:
     """(id, fingerprint, component_id): one row per document.
@@ -197,10 +210,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     but names no component; a component of such rows alone has a null one.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("least")), "distinct_fingerprints")
-    components = connected_components(fingerprint_links(distinct.select("fingerprint"), max_distance))
-    grouped = (distinct.join(components, distinct["fingerprint"] == components["id"], "left")
-               .select("fingerprint", "least", F.coalesce("component_id", "fingerprint").alias("component")))
+    grouped = _groups(prints, F.min("id"), max_distance)
     named = grouped.groupBy("component").agg(F.min("least").alias("component_id"))
     members = grouped.join(named, "component").select("fingerprint", "component_id")
     return prints.join(members, "fingerprint").select("id", "fingerprint", "component_id")
@@ -215,11 +225,16 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle_words: int = 5, max_distance: int = 3) -> DataFrame:
     """The documents without near copies: of each group the smallest id stays.
 
-    Rows keep their columns. Rows that repeat an id are one document, of which
-    one row stays; rows with a null id are never dropped.
+    Rows keep their columns. Rows that repeat an id and its text are one
+    document, of which one row stays; different texts with the same id are
+    documents of their own. Rows with a null id are never dropped.
     """
-    found = near_duplicates(docs, id_col, text_col, shingle_words, max_distance)
-    kept = found.where(F.col("id") == F.col("component_id")).select(F.col("id").alias("_kept_id")).distinct()
-    named = docs.where(F.col(id_col).isNotNull())
-    stay = named.join(kept, named[id_col] == kept["_kept_id"], "left_semi").dropDuplicates([id_col])
+    key = F.xxhash64(text_col)
+    prints = stored(fingerprints(docs, id_col, text_col, shingle_words, key), "fingerprints")
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "key")))
+    kept = (_groups(prints, first, max_distance).groupBy("component").agg(F.min("least").alias("least"))
+            .select(F.col("least.id").alias("_kept_id"), F.col("least.key").alias("_kept_key")))
+    named = docs.where(F.col(id_col).isNotNull()).withColumn("_key", key)
+    same = (named[id_col] == kept["_kept_id"]) & (named["_key"] == kept["_kept_key"])
+    stay = named.join(kept, same, "left_semi").dropDuplicates([id_col, "_key"]).drop("_key")
     return stay.unionByName(docs.where(F.col(id_col).isNull()))
