@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from yuholake.llm import (byte_bpe, embedding_dedup, exact_dedup, main_text, mixing, simhash, token_files, toxicity,
-                          warc)
+from yuholake.llm import (byte_bpe, embedding_dedup, exact_dedup, lattice_lm, lexical_search, main_text, mixing,
+                          simhash, token_files, toxicity, vector_codes, warc)
 from yuholake.session import new_work_dir
 from yuholake.tables import read_table
 
@@ -44,9 +44,9 @@ def document_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.crc32("tokens").alias("ids_crc32"))
 
 
-def held_out(doc_id: str | Column) -> Column:
-    """A third of the documents, chosen by a checksum of their ids, is never learned from."""
-    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 3 == 1, F.lit(False))
+def held_out(doc_id: str, parts: int = 3, part: int = 1) -> Column:
+    """Whether a document is in the part, chosen by a checksum of the ids, that is never learned from."""
+    return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % parts == part, F.lit(False))
 
 
 def toxicity_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> toxicity.ToxicityModel:
@@ -109,3 +109,22 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     plan = mixing.mix_plan(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
     return plan.orderBy(F.get("positions", F.lit(0)).asc_nulls_last(), "doc_id")
+
+
+def embedding_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A short code for every embedding and how far it is from what the code stands for."""
+    return vector_codes.encode_vectors(read_table(spark, data_dir, "embeddings")).withColumnRenamed("id", "vec_id")
+
+
+def benchmark_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty documents that share most with each benchmark item, as candidates for leaked passages."""
+    return lexical_search.search(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def document_likelihood(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely every document is under a language model of six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents")
+    model = lattice_lm.fit(docs, tokenizer_file("piece_bpe_32k.model"), ~held_out("doc_id", 7, 2))
+    scored = lattice_lm.score_documents(docs, model).withColumnRenamed("id", "doc_id")
+    return scored.select("doc_id", held_out("doc_id", 7, 2).alias("held_out"), "n_tokens", "n_known",
+                         F.lit(model.train_tokens).cast("long").alias("train_tokens"), "base_score", "score")
