@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from yuholake.operators import figures, filings, quality, reports, revenue
 from yuholake.tables import FACT_COLUMNS, FILING_COLUMNS
 
@@ -19,6 +21,16 @@ def test_industries_by_mean_cagr_and_share(spark):
     assert {r.industry: r.share_percent for r in reports.industry_share(sixteen).collect()} == {"不明": 6.2, "a": 93.8}
 
 
+def test_close_growth_rates_keep_their_order(spark):
+    rates = [0.7]
+    while len(rates) < 400:
+        rates.append(math.nextafter(rates[-1], 1))
+    screen = spark.createDataFrame([(f"E{i:03d}", "x", r) for i, r in enumerate(rates)],
+                                   "edinetCode string, filerName string, four_year_cagr double")
+    ranked = reports.cagr_ranking(screen).orderBy("rank").collect()
+    assert [r.edinetCode for r in ranked] == [f"E{i:03d}" for i in range(399, -1, -1)]
+
+
 def _filings(spark, rows):
     types = {"periodStart": "date", "periodEnd": "date", "submitDateTime": "timestamp_ntz", "fetchDate": "date"}
     full = [tuple(({c: None for c in FILING_COLUMNS} | {"docTypeCode": "120", "formCode": "030000"} | r).values()) for r in rows]

@@ -61,13 +61,12 @@ def cagr_ranking(screen: DataFrame, limit: int | None = None) -> DataFrame:
     Ties are broken by company code. Without ``limit`` every company is
     ranked, with a distributed row number rather than a one-task window.
     """
-    ranked = global_row_number(
-        screen.select("edinetCode", "filerName",
-                      (F.col("four_year_cagr") * 100).alias("cagr_percent")),
-        [F.desc_nulls_last("cagr_percent"), F.asc("edinetCode")])
+    # Ranked before the change to percent, which makes some close values equal.
+    ranked = global_row_number(screen.select("edinetCode", "filerName", "four_year_cagr"),
+                               [F.desc_nulls_last("four_year_cagr"), F.asc("edinetCode")])
     if limit is not None:
         ranked = ranked.where(F.col("rank") <= limit)
-    return ranked.select("edinetCode", "filerName", "cagr_percent", "rank")
+    return ranked.select("edinetCode", "filerName", (F.col("four_year_cagr") * 100).alias("cagr_percent"), "rank")
 
 
 def top_growth(mart: DataFrame, n: int = 20) -> DataFrame:

@@ -1,26 +1,31 @@
 """Downloaded filing archives: member extraction, decoding and header-checked fact loads.
 
 Archives arrive as rows of a binary-file table (path, modificationTime,
-length, content). Unzipping and decoding run in ``mapInPandas`` tasks, one
-archive at a time, so the work spreads over as many tasks as there are
-archive partitions; each archive must fit in one task's memory, as any
-unsplittable file does. Spark bounds the bytes of the Arrow batches it sends
-(``spark.sql.execution.arrow.maxBytesPerBatch``) and the tasks bound those they
-return, so a batch of large archives does not exhaust a Python worker.
+length, content), or without ``content``: then tasks read them by range, first
+the directory at the end of the file and then the one member they want, so an
+archive may be larger than a cell or a task's memory. Unzipping and decoding
+run in ``mapInPandas`` tasks, one archive at a time. Spark bounds the bytes of
+the Arrow batches it sends (``spark.sql.execution.arrow.maxBytesPerBatch``) and
+the tasks bound those they return, so a batch of large archives does not
+exhaust a Python worker.
+
+An archive fails alone, whatever a damaged, encrypted or unsupported one
+raises.
 """
 
 from __future__ import annotations
 
 import io
 import zipfile
-import zlib
 from collections.abc import Iterator
+from typing import BinaryIO
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, StringType, StructField, StructType)
 
+from yuholake.sources.ranges import open_ranged
 from yuholake.sources.text import decode_bytes, delimited_rows, fit_row, stream_codec
 from yuholake.tables import FACT_COLUMNS
 
@@ -29,9 +34,6 @@ from yuholake.tables import FACT_COLUMNS
 MEMBER_SUBSTRING = "asr"
 MEMBER_SUFFIX = ".csv"
 
-# What a damaged, encrypted or unsupported archive raises; it fails alone.
-UNREADABLE = (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, RuntimeError, OSError, EOFError, ValueError)
-
 # Required headers of a fact file and the column each one fills, in file order:
 # element ID, item name, context ID, relative year, consolidated or separate,
 # period or instant, unit ID, unit, value.
@@ -62,8 +64,13 @@ CHECKED_SCHEMA = StructType(
      StructField("status", StringType()), StructField("reason", StringType())]
     + [StructField(c, StringType()) for c in FACT_COLUMNS])
 
-# Uncompressed bytes after which a task hands on the members it holds.
+# Uncompressed bytes after which a task hands on the members it holds, and the
+# size up to which it checks and parses a member in memory.
 CHUNK_BYTES = 64 << 20
+# A cell holds less than 2 GB.
+MAX_CELL_BYTES = (1 << 31) - (1 << 20)
+# Compressed bytes fetched at a time.
+READ_BYTES = 1 << 20
 
 
 def doc_id_from_path(path_col: str = "path"):
@@ -77,19 +84,57 @@ def run_date_from_path(path_col: str = "path"):
                          "yyyy-MM-dd")
 
 
-def _pick_member(content: bytes | None, substring: str, suffix: str):
+def _archive_rows(archives: DataFrame) -> DataFrame:
+    """(path, docID) and the content, if the archives have it."""
+    return archives.select("path", doc_id_from_path().alias("docID"), *[c for c in archives.columns if c == "content"])
+
+
+def _opened(batch: pd.DataFrame) -> Iterator[tuple[str, str, BinaryIO | None, str | None]]:
+    """(path, docID, file, reason) for each archive of a batch; an archive that can't be opened has no file."""
+    if "content" in batch:
+        for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
+            yield path, doc, io.BytesIO(content) if content else None, "empty content"
+        return
+    for path, doc in zip(batch["path"], batch["docID"]):
+        try:
+            file = open_ranged(path)
+        except OSError as err:
+            yield path, doc, None, f"not a readable file: {err}"
+            continue
+        with file:
+            yield path, doc, file if file.size() else None, "empty content"
+
+
+def _find_member(zf: zipfile.ZipFile, substring: str, suffix: str) -> zipfile.ZipInfo | None:
+    for info in zf.infolist():
+        name = info.filename.lower()
+        if substring in name and name.endswith(suffix):
+            return info
+    return None
+
+
+def _pick_member(file: BinaryIO, substring: str, suffix: str, with_content: bool):
     """(status, member, bytes, reason) for one archive."""
-    if not content:
-        return "failed", None, None, "empty content"
     try:
-        with zipfile.ZipFile(io.BytesIO(content)) as zf:
-            for info in zf.infolist():
-                name = info.filename.lower()
-                if substring in name and name.endswith(suffix):
-                    return "extracted", info.filename, zf.read(info), None
-    except UNREADABLE as err:
+        with zipfile.ZipFile(file) as zf:
+            info = _find_member(zf, substring, suffix)
+            if info is None:
+                return "skipped", None, None, "no matching member"
+            if not with_content:
+                _read_through(zf, info)
+                return "extracted", info.filename, None, None
+            if info.file_size > MAX_CELL_BYTES:
+                return "failed", None, None, f"member of {info.file_size} bytes is too large for a cell"
+            return "extracted", info.filename, zf.read(info), None
+    except Exception as err:
         return "failed", None, None, f"not a readable zip: {err}"
-    return "skipped", None, None, "no matching member"
+
+
+def _read_through(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> None:
+    """Read a member to its end, which checks it."""
+    with zf.open(info) as member:
+        while member.read(READ_BYTES):
+            pass
 
 
 def archive_extract(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
@@ -108,17 +153,18 @@ def archive_extract(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out, held = [], 0
-            for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
-                status, member, data, reason = _pick_member(content, sub, suf)
-                out.append((path, doc, member, status, reason, data if with_content else None))
-                held += len(data or b"") if with_content else 0
+            for path, doc, file, reason in _opened(batch):
+                status, member, data = "failed", None, None
+                if file:
+                    status, member, data, reason = _pick_member(file, sub, suf, with_content)
+                out.append((path, doc, member, status, reason, data))
+                held += len(data or b"")
                 if held >= CHUNK_BYTES:
                     yield pd.DataFrame(out, columns=EXTRACT_SCHEMA.fieldNames())
                     out, held = [], 0
             yield pd.DataFrame(out, columns=EXTRACT_SCHEMA.fieldNames())
 
-    found = (archives.select("path", doc_id_from_path().alias("docID"), "content")
-             .mapInPandas(extract, EXTRACT_SCHEMA))
+    found = _archive_rows(archives).mapInPandas(extract, EXTRACT_SCHEMA)
     return found if with_content else found.drop("content")
 
 
@@ -152,64 +198,53 @@ def extracted_members(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
 CHUNK_ROWS = 20000
 
 
-def _find_member(zf: zipfile.ZipFile, substring: str, suffix: str):
-    for info in zf.infolist():
-        name = info.filename.lower()
-        if substring in name and name.endswith(suffix):
-            return info
-    return None
+def _status_row(path: str, doc: str, status: str, reason: str | None) -> tuple:
+    return ("status", path, status, reason, doc) + (None,) * (len(CHECKED_SCHEMA) - 5)
 
 
-def _fact_file_rows(path: str, doc: str, zf: zipfile.ZipFile, info) -> Iterator[tuple]:
+def _checked_member(zf: zipfile.ZipFile, info: zipfile.ZipInfo) -> BinaryIO:
+    """A member that has been read to its end intact, from its start again: a damaged one must load nothing."""
+    if info.file_size <= CHUNK_BYTES:
+        return io.BytesIO(zf.read(info))
+    _read_through(zf, info)
+    return io.BufferedReader(zf.open(info), READ_BYTES)
+
+
+def _fact_file_rows(path: str, doc: str, member: BinaryIO) -> Iterator[tuple]:
     """Rows of one fact member, decoded and parsed as a stream: facts, then its status."""
-    width = len(CHECKED_SCHEMA.fieldNames())
-    with zf.open(info) as probe:
-        codec = stream_codec(probe.read(3))
-    with zf.open(info) as raw:
-        text = io.TextIOWrapper(raw, encoding=codec, errors="replace", newline="")
-        reader = delimited_rows(text, "\t")
-        first = next(reader, None)
-        if first is None:
-            yield ("status", path, "failed", "empty file", doc) + (None,) * (width - 5)
-            return
-        header = [h.strip() for h in first]
-        missing = [h for h in FACT_HEADERS if h not in header]
-        if missing:
-            yield (("status", path, "failed", "missing headers: " + ",".join(missing), doc)
-                   + (None,) * (width - 5))
-            return
-        pos = [header.index(h) for h in FACT_HEADERS]
-        for row in reader:
-            fields = fit_row(row, len(header))
-            yield ("fact", path, None, None, doc,
-                   *[fields[i] if fields[i] != "" else None for i in pos])
-    yield ("status", path, "loaded", None, doc) + (None,) * (width - 5)
-
-
-def _archive_fact_rows(path: str, doc: str, content: bytes | None, substring: str,
-                       suffix: str) -> Iterator[tuple]:
-    width = len(CHECKED_SCHEMA.fieldNames())
-    if not content:
-        yield ("status", path, "failed", "empty content", doc) + (None,) * (width - 5)
+    codec = stream_codec(member.read(3))
+    member.seek(0)
+    reader = delimited_rows(io.TextIOWrapper(member, encoding=codec, errors="replace", newline=""), "\t")
+    first = next(reader, None)
+    if first is None:
+        yield _status_row(path, doc, "failed", "empty file")
         return
-    try:
-        zf = zipfile.ZipFile(io.BytesIO(content))
-        info = _find_member(zf, substring, suffix)
-    except UNREADABLE as err:
-        yield ("status", path, "failed", f"not a readable zip: {err}", doc) + (None,) * (width - 5)
-        return
-    if info is None:
-        yield ("status", path, "failed", "no matching member", doc) + (None,) * (width - 5)
+    header = [h.strip() for h in first]
+    missing = [h for h in FACT_HEADERS if h not in header]
+    if missing:
+        yield _status_row(path, doc, "failed", "missing headers: " + ",".join(missing))
         return
+    pos = [header.index(h) for h in FACT_HEADERS]
+    for row in reader:
+        fields = fit_row(row, len(header))
+        yield ("fact", path, None, None, doc, *[fields[i] if fields[i] != "" else None for i in pos])
+    yield _status_row(path, doc, "loaded", None)
+
+
+def _archive_fact_rows(path: str, doc: str, file: BinaryIO, substring: str, suffix: str) -> Iterator[tuple]:
+    stage = "not a readable zip"
     try:
-        # Read through once: a member that turns out damaged near its end must load nothing.
-        with zf.open(info) as member:
-            while member.read(1 << 20):
-                pass
-    except UNREADABLE as err:
-        yield ("status", path, "failed", f"unreadable member: {err}", doc) + (None,) * (width - 5)
+        zf = zipfile.ZipFile(file)
+        info = _find_member(zf, substring, suffix)
+        if info is None:
+            yield _status_row(path, doc, "failed", "no matching member")
+            return
+        stage = "unreadable member"
+        member = _checked_member(zf, info)
+    except Exception as err:
+        yield _status_row(path, doc, "failed", f"{stage}: {err}")
         return
-    yield from _fact_file_rows(path, doc, zf, info)
+    yield from _fact_file_rows(path, doc, member)
 
 
 def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
@@ -230,8 +265,9 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
     def load(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out: list[tuple] = []
-            for path, doc, content in zip(batch["path"], batch["docID"], batch["content"]):
-                for row in _archive_fact_rows(path, doc, content, sub, suf):
+            for path, doc, file, reason in _opened(batch):
+                rows = _archive_fact_rows(path, doc, file, sub, suf) if file else [_status_row(path, doc, "failed", reason)]
+                for row in rows:
                     if row[0] == "fact" and not with_facts:
                         continue
                     out.append(row)
@@ -241,8 +277,7 @@ def facts_checked_pass(archives: DataFrame, substring: str = MEMBER_SUBSTRING,
             if out:
                 yield pd.DataFrame(out, columns=names)
 
-    return (archives.select("path", doc_id_from_path().alias("docID"), "content")
-            .mapInPandas(load, CHECKED_SCHEMA))
+    return _archive_rows(archives).mapInPandas(load, CHECKED_SCHEMA)
 
 
 def split_checked_pass(checked: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -9,6 +9,7 @@ position in its listing.
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,12 +81,9 @@ def window_bounds(start: str, days: int, today: str | dt.date) -> tuple[dt.date,
     ``days <= 0``. A start after today gives a last day before the first, an
     empty window.
     """
-    try:
-        first = dt.datetime.strptime(start, "%Y-%m-%d").date() if isinstance(start, str) else start
-    except ValueError as err:
-        raise ValueError(f"start is not a yyyy-MM-dd date: {start!r}") from err
-    if len(str(start)) != 10:
+    if not re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", str(start)):
         raise ValueError(f"start is not a yyyy-MM-dd date: {start!r}")
+    first = dt.date.fromisoformat(start) if isinstance(start, str) else start
     if not isinstance(days, int) or days <= 0:
         raise ValueError(f"days must be a positive integer, got {days!r}")
     last_day = dt.date.fromisoformat(today) if isinstance(today, str) else today
