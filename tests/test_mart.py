@@ -6,14 +6,16 @@ import datetime as dt
 import tempfile
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from tests.conftest import assert_same_rows, data_dir
 from yuholake.jobs import growth
 from yuholake.operators import reports, screens
 from yuholake.operators.ranking import global_row_number
-from yuholake.plans.mart import mart_stages
-from yuholake.plans.upsert import upsert_mart
+from yuholake.plans import mart as mart_plan
+from yuholake.plans.mart import mart_stages, stages_from_series
+from yuholake.plans.upsert import keep_series, upsert_mart
 from yuholake.sinks.tables import table_refresh
 from yuholake.tables import read_table
 
@@ -75,15 +77,29 @@ def test_upsert_equals_rebuild(spark, data_root):
         times = sorted(r.loaded_at for r in filings.select("loaded_at").distinct().collect())
         for since in (times[0], times[len(times) // 2], times[-1] - dt.timedelta(seconds=1)):
             upto = F.col("loaded_at") <= F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
-            table = tempfile.mkdtemp(prefix="mart-") + "/growth_mart"
-            first = table_refresh(mart_stages(filings.where(upto), facts.where(upto),
-                                              companies.where(upto))["mart"], table)
-            merged = upsert_mart(first, filings, facts, companies, since, table)
+            root = tempfile.mkdtemp(prefix="mart-")
+            table, series = root + "/growth_mart", root + "/series"
+            first = table_refresh(stages_from_series(filings.where(upto), keep_series(facts.where(upto), series),
+                                                     companies.where(upto))["mart"], table)
+            # The merge is given the new facts alone: it needs no others.
+            new = facts.where(~upto)
+            merged = upsert_mart(first, filings, new, companies, since, table, series)
             assert_same_rows(merged.toPandas(), full)
-            again = upsert_mart(merged, filings, facts, companies, since, table)
+            again = upsert_mart(merged, filings, new, companies, since, table, series)
             assert_same_rows(again.toPandas(), full)
 
 
+def test_mart_build_counts_its_violations(spark, tmp_path, monkeypatch):
+    schema = "edinetCode string, docID string"
+    rows = spark.createDataFrame([("E1", "S1"), (None, "S2"), ("E3", "S3"), ("E4", "S3")], schema)
+    monkeypatch.setattr(mart_plan, "mart_stages", lambda *_: {"mart": rows})
+    build = mart_plan.build_growth_mart(spark, None, None, None, str(tmp_path / "mart"))
+    assert build.not_null.first().violations == 1
+    assert [tuple(r) for r in build.unique.collect()] == [("S3", 2)]
+    with pytest.raises(mart_plan.DataQualityError, match="edinetCode"):
+        mart_plan.build_growth_mart(spark, None, None, None, str(tmp_path / "mart"), fail_on_violation=True)
+
+
 def test_plan_pushes_sales_filter_and_stays_in_jvm(spark, data_root):
     mart = growth.mart(spark, data_dir(data_root, "sf0.01"))
     plan = mart._jdf.queryExecution().executedPlan().toString()

@@ -49,7 +49,7 @@ UNION ALL
 NULL_PROFILE = f"""
 SELECT COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE docID IS NULL) AS null_docID,
-       SUM(CASE WHEN item_name IS NULL THEN 1 ELSE 0 END)::BIGINT AS null_item_name,
+       COUNT(*) FILTER (WHERE item_name IS NULL) AS null_item_name,
        COUNT(*) FILTER (WHERE element_id IS NULL) AS null_element_id,
        COUNT(*) FILTER (WHERE value_text IS NULL) AS null_value_text
 FROM {_DISTINCT}"""

@@ -4,6 +4,9 @@ Every check is an aggregation that Spark pre-aggregates map-side, so a
 document or key holding a large share of the rows is counted in each map
 task before the shuffle. Top-k lists use sort plus limit, which Spark runs as
 a per-partition top-k and a final merge.
+
+Disclosure texts are long, so rows are grouped by a digest of fixed size. The
+texts themselves are fetched only for the rows that a check returns.
 """
 
 from __future__ import annotations
@@ -14,7 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from yuholake.functions.values import NET_SALES_ELEMENT, is_number_text
+from yuholake.operators.joins import broadcast_if_small
 from yuholake.operators.ranking import global_row_number
+from yuholake.session import ensure_checkpoint_dir
 from yuholake.tables import FACT_COLUMNS
 
 # Fact columns compared when removing exact repeats: all but unit_id.
@@ -25,6 +30,33 @@ FACT_ROW_KEY = ["docID", "element_id", "item_name", "context_id", "relative_year
                 "consolidated_type", "period_type", "value_text"]
 
 
+# Characters of a text by which top lists are sorted before whole texts are fetched.
+SORTED_BY = 64
+
+
+def row_digest(columns: list[str]) -> Column:
+    """SHA-256 of several text columns, 32 bytes; a null equals only a null."""
+    # Each text follows its length, so that ("ab", "c") and ("a", "bc") differ.
+    return F.unhex(F.sha2(F.concat(*[
+        F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]), 256))
+
+
+def _with_ties(found: DataFrame, first: DataFrame, order: list[str]) -> DataFrame:
+    """Rows of ``found`` that equal one of the few rows ``first`` in all columns that order them."""
+    places = first.select(*[F.col(c).alias(f"_{c}") for c in order]).distinct()
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order]
+    return found.join(F.broadcast(places), same, "left_semi")
+
+
+def _with_texts(found: DataFrame, facts: DataFrame, digest: Column) -> DataFrame:
+    """``found``, which has the digest ``row``, with the ``value_text`` of such a fact."""
+    ensure_checkpoint_dir(facts.sparkSession)
+    found = found.checkpoint()
+    rows, _ = broadcast_if_small(found.select("row").distinct())
+    texts = facts.select(digest.alias("row"), "value_text").join(rows, "row", "left_semi").dropDuplicates(["row"])
+    return found.join(texts, "row")
+
+
 def distinct_facts(facts: DataFrame) -> DataFrame:
     """Distinct fact rows over nine columns (``unit_id`` dropped); nulls equal nulls."""
     return facts.select(*DISTINCT_FACT_COLUMNS).distinct()
@@ -71,8 +103,12 @@ def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
 
 def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest repeated (document, item, value) groups."""
-    keys = ["docID", "item_name", "value_text"]
-    return duplicate_keys(facts, keys, n=n).select(*keys, "row_count")
+    digest = row_digest(["docID", "item_name", "value_text"])
+    groups = duplicate_keys(facts.select(digest.alias("row"), "docID", "item_name"), ["row", "docID", "item_name"])
+    order = [F.desc("row_count"), F.asc_nulls_first("docID"), F.asc_nulls_first("item_name")]
+    found = _with_ties(groups, groups.orderBy(*order).limit(n), ["row_count", "docID", "item_name"])
+    return (_with_texts(found, facts, digest).orderBy(*order, F.asc_nulls_first("value_text")).limit(n)
+            .select("docID", "item_name", "value_text", "row_count"))
 
 
 def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame:
@@ -84,15 +120,15 @@ def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame
     rows of a key differ only in ``unit_name``. Both stages then take their
     top ``n`` with a per-stage row number, which Spark limits map-side.
     """
-    per_unit = facts.groupBy(*FACT_ROW_KEY, "unit_name").agg(F.count(F.lit(1)).alias("_n"))
-    per_key = per_unit.groupBy(*FACT_ROW_KEY).agg(F.sum("_n").alias("raw"),
-                                                  F.count(F.lit(1)).alias("distinct"))
-    stages = per_key.unpivot(FACT_ROW_KEY, ["raw", "distinct"], "stage", "row_count") \
-        .where(F.col("row_count") > 1)
-    order = [F.desc("row_count")] + [F.asc_nulls_first(k) for k in [
-        "docID", "element_id", "context_id", "value_text", "item_name", "relative_year",
-        "consolidated_type", "period_type"]]
-    top = first_n_per_group(stages, ["stage"], order, n)
+    digest, sorted_by = row_digest(FACT_ROW_KEY), ["docID", "element_id", "context_id"]
+    key = ["row", *sorted_by]
+    per_unit = (facts.select(digest.alias("row"), *sorted_by, "unit_name").groupBy(*key, "unit_name")
+                .agg(F.count(F.lit(1)).alias("_n")))
+    per_key = per_unit.groupBy(*key).agg(F.sum("_n").alias("raw"), F.count(F.lit(1)).alias("distinct"))
+    stages = per_key.unpivot(key, ["raw", "distinct"], "stage", "row_count").where(F.col("row_count") > 1)
+    order = [F.desc("row_count"), *[F.asc_nulls_first(c) for c in sorted_by]]
+    found = _with_ties(stages, first_n_per_group(stages, ["stage"], order, n), ["stage", "row_count", *sorted_by])
+    top = first_n_per_group(_with_texts(found, facts, digest), ["stage"], [*order, F.asc_nulls_first("value_text")], n)
     return top.select("stage", "docID", "element_id", "context_id", "value_text", "row_count")
 
 
@@ -104,10 +140,11 @@ def first_n_per_group(df: DataFrame, keys: list[str], order: list[Column], n: in
 
 def null_profile(facts: DataFrame) -> DataFrame:
     """Total rows and null counts of key columns over the de-duplicated facts."""
-    return distinct_facts(facts).agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}")
-          for c in ["docID", "item_name", "element_id", "value_text"]])
+    profiled = ["docID", "item_name", "element_id", "value_text"]
+    rows = facts.select(row_digest(DISTINCT_FACT_COLUMNS).alias("row"),
+                        *[F.col(c).isNull().alias(f"null_{c}") for c in profiled]).distinct()
+    return rows.agg(F.count(F.lit(1)).alias("total_rows"),
+                    *[F.count_if(f"null_{c}").alias(f"null_{c}") for c in profiled])
 
 
 def metric_coverage(growth: DataFrame) -> DataFrame:
@@ -120,10 +157,15 @@ def metric_coverage(growth: DataFrame) -> DataFrame:
 
 def non_numeric_values(facts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent de-duplicated fact values that are not numbers."""
-    values = distinct_facts(facts).select("value_text")
-    return (values.where(F.col("value_text").isNotNull() & ~is_number_text(F.col("value_text")))
-            .groupBy("value_text").agg(F.count(F.lit(1)).alias("row_count"))
-            .orderBy(F.desc("row_count"), F.asc("value_text")).limit(n))
+    texts = facts.where(F.col("value_text").isNotNull() & ~is_number_text(F.col("value_text")))
+    digest = row_digest(["value_text"])
+    groups = (texts.select(row_digest(DISTINCT_FACT_COLUMNS).alias("fact"), digest.alias("row"),
+                           F.substring("value_text", 1, SORTED_BY).alias("start")).distinct()
+              .groupBy("row", "start").agg(F.count(F.lit(1)).alias("row_count")))
+    order = [F.desc("row_count"), F.asc("start")]
+    found = _with_ties(groups, groups.orderBy(*order).limit(n), ["row_count", "start"])
+    return (_with_texts(found, texts, digest).orderBy(F.desc("row_count"), F.asc("value_text")).limit(n)
+            .select("value_text", "row_count"))
 
 
 def check_not_null(df: DataFrame, column: str, check_name: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from yuholake.operators.filings import annual_filings, annual_report_filter, latest_report
@@ -15,6 +15,7 @@ from yuholake.operators.quality import check_unique, not_null_violations
 from yuholake.operators.revenue import revenue_pivot, revenue_series
 from yuholake.operators.screens import (screen_cagr, screen_four_year_total, screen_one_year,
                                         screen_strict)
+from yuholake.session import ensure_checkpoint_dir
 from yuholake.sinks.tables import table_refresh
 
 log = logging.getLogger(__name__)
@@ -28,14 +29,18 @@ class DataQualityError(RuntimeError):
 class MartBuild:
     mart: DataFrame          # the written mart table, read back
     not_null: DataFrame      # check_name, violations
-    unique: DataFrame        # docID, row_count of revenue-series duplicates
+    unique: DataFrame        # docID, row_count of documents that the mart holds twice
 
 
 def mart_stages(filings: DataFrame, facts: DataFrame, companies: DataFrame) -> dict[str, DataFrame]:
     """Every stage of the model build as a lazy DataFrame, by stage name."""
+    return stages_from_series(filings, revenue_series(facts), companies)
+
+
+def stages_from_series(filings: DataFrame, series: DataFrame, companies: DataFrame) -> dict[str, DataFrame]:
+    """The stages of the build over a revenue series that is already there."""
     staged = annual_filings(filings)
     latest = latest_report(staged)
-    series = revenue_series(facts)
     growth = growth_analysis(latest, series)
     mart = growth_with_industry(growth, company_newest_snapshot(companies))
     return {"staged": staged, "latest": latest, "series": series, "growth": growth, "mart": mart}
@@ -44,15 +49,17 @@ def mart_stages(filings: DataFrame, facts: DataFrame, companies: DataFrame) -> d
 def declared_not_null_checks(filings: DataFrame, facts: DataFrame,
                              companies: DataFrame) -> DataFrame:
     """The five declared not-null checks, one row each with its violation count."""
-    stages = mart_stages(filings, facts, companies)
+    ensure_checkpoint_dir(filings.sparkSession)
     annual = annual_report_filter(filings)
+    # Written once for its own check and for the mart that is built on it.
+    growth = mart_stages(filings, facts, companies)["growth"].checkpoint()
     # Counted per stage as declared, so a fault introduced by any stage shows.
     return not_null_violations({
         "staging.docID": (annual, "docID"),
         "staging.edinetCode": (annual, "edinetCode"),
         "revenue.docID": (revenue_pivot(facts), "docID"),
-        "growth.edinetCode": (stages["growth"], "edinetCode"),
-        "mart.edinetCode": (stages["mart"], "edinetCode"),
+        "growth.edinetCode": (growth, "edinetCode"),
+        "mart.edinetCode": (growth_with_industry(growth, company_newest_snapshot(companies)), "edinetCode"),
     })
 
 
@@ -61,22 +68,23 @@ def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
                       fail_on_violation: bool = False) -> MartBuild:
     """Write the mart to ``table_path`` (replacing it) and run its declared checks.
 
-    Checks: no null ``edinetCode`` in the mart, and ``docID`` unique in the
-    revenue series. Violations are logged, or raised with ``fail_on_violation``.
+    Checks: no null ``edinetCode``, counted while the mart is written, and no
+    document twice in the revenue series, which would repeat it in the mart.
+    Neither reads the raw tables again. Violations are logged, or raised with
+    ``fail_on_violation``.
     """
-    mart = table_refresh(mart_stages(filings, facts, companies)["mart"], table_path)
-    not_null = mart.agg(F.count_if(F.col("edinetCode").isNull()).alias("violations")) \
-        .select(F.lit("mart.edinetCode").alias("check_name"), "violations")
-    unique = check_unique(revenue_series(facts), "docID")
-    # Both checks in one job: the null count and the number of duplicated IDs.
-    summary = not_null.unionByName(unique.agg(F.count(F.lit(1)).alias("violations")).select(
-        F.lit("revenue.docID unique").alias("check_name"), "violations")).collect()
-    failed = {r.check_name: r.violations for r in summary if r.violations}
+    written = Observation("growth mart")
+    mart = table_refresh(mart_stages(filings, facts, companies)["mart"].observe(
+        written, F.count_if(F.col("edinetCode").isNull()).alias("nulls")), table_path)
+    nulls = written.get.get("nulls", 0)
+    unique = check_unique(mart, "docID")
+    failed = {name: n for name, n in (("mart.edinetCode", nulls), ("revenue.docID unique", unique.count())) if n}
     if failed:
         msg = f"growth mart checks failed: {failed}"
         if fail_on_violation:
             raise DataQualityError(msg)
         log.warning(msg)
+    not_null = spark.createDataFrame([("mart.edinetCode", nulls)], "check_name string, violations long")
     return MartBuild(mart=mart, not_null=not_null, unique=unique)
 
 

@@ -7,30 +7,46 @@ tables is new, only the companies it can affect need recomputing:
 * companies whose chosen document received new facts (their series changes),
 * companies with a new register row (their attributes change).
 
-Those companies are recomputed from all raw rows (a semi-join restricts the
-filings, facts and register rows to them) and replace their old mart rows;
-every other row is kept. The result equals a full rebuild, and merging the
-same slice again changes nothing.
+Facts are by far the largest table, and a merge reads only the new ones. The
+revenue series is a maximum per document and year, and a maximum can be taken
+in steps: each load adds the series of its own facts to a table beside the
+mart, and the largest value over all loads is the document's. Filings and
+register rows are few and are read whole for the affected companies. The
+result equals a full rebuild, and merging the same slice again changes nothing.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from yuholake.functions.values import SALES_OLDEST_FIRST
 from yuholake.operators.filings import annual_filings
 from yuholake.operators.growth import MART_COLUMNS
-from yuholake.plans.mart import mart_stages
+from yuholake.operators.revenue import revenue_series
+from yuholake.plans.mart import stages_from_series
 from yuholake.session import ensure_checkpoint_dir
 from yuholake.sinks.tables import table_refresh
 
 
+def keep_series(facts: DataFrame, series_path: str) -> DataFrame:
+    """Add the revenue series of newly loaded facts to the table at ``series_path``; returns the whole table's."""
+    revenue_series(facts).write.mode("append").parquet(series_path)
+    return kept_series(facts.sparkSession, series_path)
+
+
+def kept_series(spark: SparkSession, series_path: str) -> DataFrame:
+    """The revenue series of all facts ever added: one row per document."""
+    return (spark.read.parquet(series_path).groupBy("docID")
+            .agg(*[F.max(c).alias(c) for c in SALES_OLDEST_FIRST]))
+
+
 def affected_companies(mart: DataFrame, filings: DataFrame, facts: DataFrame,
                        companies: DataFrame, since: dt.datetime) -> DataFrame:
     """Company codes whose mart row may change with the rows loaded after ``since``."""
-    after = F.col("loaded_at") > F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+    after = loaded_after(since)
     by_filing = annual_filings(filings.where(after)).where(F.col("edinetCode").isNotNull()) \
         .select("edinetCode")
     new_fact_docs = facts.where(after).select("docID").distinct()
@@ -39,24 +55,26 @@ def affected_companies(mart: DataFrame, filings: DataFrame, facts: DataFrame,
     return by_filing.unionByName(by_facts).unionByName(by_register).distinct()
 
 
+def loaded_after(since: dt.datetime):
+    """Whether a raw row was loaded later; the condition reaches the scans."""
+    return F.col("loaded_at") > F.lit(since.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def upsert_mart(mart: DataFrame, filings: DataFrame, facts: DataFrame, companies: DataFrame,
-                since: dt.datetime, table_path: str) -> DataFrame:
+                since: dt.datetime, table_path: str, series_path: str) -> DataFrame:
     """Merge the rows loaded after ``since`` into ``mart`` and replace the table at ``table_path``.
 
-    ``filings``, ``facts`` and ``companies`` are the raw tables after the new
-    load (old and new rows). The merged mart becomes a new version of the
-    table; the set of affected companies is checkpointed, as it is used
-    three times.
+    ``filings`` and ``companies`` are the raw tables after the new load. Of
+    ``facts`` only the rows loaded after ``since`` are read; the earlier ones
+    are known from ``series_path``, to which :func:`keep_series` has added every
+    load before. The merged mart becomes a new version of the table; the set of
+    affected companies is checkpointed, as it is used three times.
     """
-    spark = mart.sparkSession
-    ensure_checkpoint_dir(spark)
+    ensure_checkpoint_dir(mart.sparkSession)
+    series = keep_series(facts.where(loaded_after(since)), series_path)
     changed = affected_companies(mart, filings, facts, companies, since).checkpoint()
-    scoped_filings = filings.join(changed, "edinetCode", "left_semi")
-    scoped_companies = companies.join(changed, "edinetCode", "left_semi")
-    stages = mart_stages(scoped_filings, facts, scoped_companies)
-    # Only the facts of the newly chosen documents feed the series.
-    chosen = stages["latest"].select("docID")
-    stages = mart_stages(scoped_filings, facts.join(chosen, "docID", "left_semi"), scoped_companies)
+    stages = stages_from_series(filings.join(changed, "edinetCode", "left_semi"), series,
+                                companies.join(changed, "edinetCode", "left_semi"))
     kept = mart.join(changed, "edinetCode", "left_anti")
     # A new version of the table: the version being read is left untouched.
     return table_refresh(kept.unionByName(stages["mart"].select(*MART_COLUMNS)), table_path)
