@@ -13,7 +13,7 @@ from yuholake.operators.ranking import global_row_number
 from yuholake.sinks.files import json_sink
 from yuholake.sources import archives, listings, registers
 from yuholake.sources.archives import FACT_HEADERS
-from yuholake.sources.files import filings_json_load
+from yuholake.sources.saved_filings import filings_json_load
 from yuholake.sources.ranges import listed_files
 from yuholake.tables import FILING_COLUMNS
 
