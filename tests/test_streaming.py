@@ -13,6 +13,7 @@ from yuholake.sinks.csv import as_text
 from yuholake.sinks.delimited import write_delimited_files
 from yuholake.sinks.files import land, write_files
 from yuholake.sources.archives import FACT_HEADERS
+from yuholake.sources.registers import REGISTER_HEADERS
 from yuholake.streaming import feeds, listings
 from yuholake.tables import FACT_COLUMNS, FACT_FILE_COLUMNS, FILING_COLUMNS, read_table
 
@@ -75,3 +76,25 @@ def test_listing_intake_keeps_first_listing(spark):
            listings.resolve_intake(spark.read.parquet(f"{root}/log")).collect()}
     assert got == {"S1": ("original", dt.date(2026, 6, 1)), "S2": ("original", dt.date(2026, 6, 1)),
                    "S3": ("amendment", dt.date(2026, 6, 2))}
+
+
+def test_register_feed_records_rejected_files_once(spark, tmp_path):
+    heads = list(REGISTER_HEADERS)
+    # Register files are made up for the test.
+    batches = [{"a/ok.csv": "b\r\n" + ",".join(heads) + "\r\n" + ",".join("abcdefg") + "\r\n", "a/empty.csv": ""},
+               {"lacks.csv": "b\r\n" + ",".join(heads[1:]) + "\r\n1,2\r\n", "none.csv": "b\r\n" + ",".join(heads) + "\r\n"}, {}]
+    paths = [str(tmp_path / p) for p in ("in", "table", "checkpoint", "rejected")]
+    for files in batches:
+        for name, text in files.items():
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_bytes(text.encode("cp932"))
+        feeds.stream_companies(spark, *paths)
+    rejected = {r.raw_file_name: r.missing_columns for r in spark.read.parquet(paths[3]).collect()}
+    assert rejected == {"a/empty.csv": heads, "lacks.csv": heads[:1]}
+    assert spark.read.parquet(paths[3]).count() == 2
+    rows = spark.read.parquet(paths[1])
+    assert [(r.edinetCode, r.raw_file_name) for r in rows.collect()] == [("a", "a/ok.csv")]
+    # A batch that a failure repeats finds its load committed.
+    load = rows.first().load
+    feeds._write_once(rows.drop("load"), paths[1], load)
+    assert spark.read.parquet(paths[1]).count() == 1

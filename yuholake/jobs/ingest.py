@@ -198,16 +198,17 @@ def document_download(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_fact_files(archives: DataFrame, folder: str) -> int:
-    """Land each UTF-16 annual-report member as ``<folder>/<docID>.csv``; returns the count.
+    """Land each UTF-16 annual-report member as ``<folder>/<run date>/<docID>.csv``; returns the count.
 
-    Members not starting with a UTF-16 byte-order mark are skipped, since the
+    A document that was downloaded in two runs keeps both files. Members not starting with a UTF-16 byte-order mark are skipped, since the
     positional UTF-16 load cannot read them.
     """
     members = arc.archive_extract(archives).where(F.col("status") == "extracted")
     head = F.substring("content", 1, 2)
     utf16 = members.where((head == F.lit(UTF16LE_BOM)) | (head == F.lit(UTF16BE_BOM)))
     return file_sinks.land(file_sinks.write_files(
-        utf16.select(F.concat("docID", F.lit(".csv")).alias("name"), "content"), folder))
+        utf16.select(F.concat_ws("/", arc.run_date_from_path().cast("string"), F.concat("docID", F.lit(".csv"))).alias("name"),
+                     "content"), folder))
 
 
 def facts_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -291,7 +292,10 @@ def register_file_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def companies_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register rows by their seven required headers; rejected files load nothing and are logged."""
-    rows, status = registers.companies_load(read_table(spark, data_dir, "register_files"))
+    ensure_checkpoint_dir(spark)
+    # Checkpointed so the files are parsed once for the rows and the log.
+    passed = registers.register_pass(read_table(spark, data_dir, "register_files")).checkpoint()
+    rows, status = registers.split_register_pass(passed)
     rejected = status.where(F.col("status") == "rejected")
     for file in rejected.orderBy("path").take(LOGGED_FILES):
         log.warning("register file %s rejected: %s", file.path, file.reason)

@@ -26,6 +26,17 @@ def _hadoop_fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath, jvm
 
 
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """Whether anything lies at ``path``."""
+    fs, jpath, _ = _hadoop_fs(spark, path)
+    return fs.exists(jpath)
+
+
+def committed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to the folder at ``path`` has been completed."""
+    return table_exists(spark, path.rstrip("/") + "/_SUCCESS")
+
+
 def table_versions(spark: SparkSession, path: str) -> list[str]:
     """Committed version folders of the table at ``path``, oldest first."""
     fs, jpath, jvm = _hadoop_fs(spark, path)
