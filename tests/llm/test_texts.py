@@ -111,7 +111,9 @@ def test_crowded_groups_of_fingerprints_are_split_without_losing_links(spark):
     assert groups(links) == groups(close)
 
 
-def test_exact_duplicates(docs):
+@pytest.mark.parametrize("many", [1000, 1])
+def test_exact_duplicates(docs, monkeypatch, many):
+    monkeypatch.setattr(exact_dedup, "MANY_COPIES", many)
     groups = defaultdict(list)
     for i, text, _ in DOCS:
         groups[hashlib.sha256(_lower(text).encode()).hexdigest()].append(i)
@@ -123,6 +125,17 @@ def test_exact_duplicates(docs):
     assert Counter(r.doc_id for r in kept.collect()) == Counter(best.values())
 
 
+def test_columns_of_any_name_pass_all_stages(spark):
+    names = ["_sha256", "_maybe", "_segment0", "_keep_id", "_keep_sha256", "_key", "_position", "_id", "row", "id", "key",
+             "sha256", "maybe", "position", "positions", "planned", "segment", "bits", "_bits0"]
+    rows = [(i, text, "s", *[f"{n}{i}" for n in names]) for i, text in enumerate([BASE, BASE, _text(2), "", None])]
+    table = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} string" for n in names))
+    for stage in (exact_dedup.drop_exact_duplicates, simhash.keep_one_of_each, mixing.mix):
+        kept = stage(table)
+        assert kept.columns == table.columns
+        assert kept.count() and {tuple(r) for r in kept.collect()} <= set(rows)
+
+
 def test_only_repeated_texts_pass_the_filter(spark):
     rows = spark.range(20_000).select(F.sha2(F.greatest("id", F.lit(50)).cast("string").cast("binary"), 256).alias("d"))
     bits = exact_dedup.filter_size(20_000)

@@ -21,6 +21,8 @@ SEGMENT_BITS = 32768
 # The filter is broadcast: 32 MB at most. Beyond about ten million rows it lets
 # more single texts through to the shuffle, which costs time but no result.
 MAX_FILTER_BITS = 1 << 28
+# Texts with more copies than this, and than this share of all rows, are joined without a shuffle.
+MANY_COPIES, MANY_COPIES_SHARE = 1000, 1e-5
 
 
 def text_sha256(text: str | Column) -> Column:
@@ -72,37 +74,39 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     digests = stored(docs.select(F.col(id_col).alias("id"), text_sha256(text_col).alias("text_sha256")),
                      "text_digests")
-    bits = filter_size(digests.count())
+    n = digests.count()
+    bits = filter_size(n)
     repeated = stored(repeated_filter(digests, "text_sha256", bits), "repeated_texts")
-    flagged = maybe_repeated(digests, "text_sha256", repeated, bits, "_maybe")
-    single = flagged.where(~F.col("_maybe")).select(
-        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"),
-        F.lit(True).alias("kept"), "text_sha256")
-    rest = flagged.where("_maybe").drop("_maybe")
-    groups = rest.groupBy("text_sha256").agg(F.max("id").alias("keep_id"),
-                                             F.count(F.lit(1)).alias("group_size"))
-    return single.unionByName(rest.join(groups, "text_sha256").select(
-        "id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"))
+    flagged = maybe_repeated(digests, "text_sha256", repeated, bits, "maybe")
+    single = flagged.where(~F.col("maybe")).select(
+        "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"), "text_sha256")
+    rest = flagged.where("maybe").drop("maybe")
+    groups = stored(rest.groupBy("text_sha256").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+                    "equal_texts")
+    # A text with very many copies would fill one task of a join by text. There are never more than
+    # 1 / MANY_COPIES_SHARE such texts, so their groups go to the rows instead.
+    many = F.col("group_size") > max(MANY_COPIES, MANY_COPIES_SHARE * n)
+    large = F.broadcast(groups.where(many))
+    found = (single.unionByName(rest.join(large, "text_sha256"))
+             .unionByName(rest.join(large, "text_sha256", "left_anti").join(groups.where(~many), "text_sha256")))
+    return found.select("id", "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The documents without exact copies: of equal texts one row with the largest id stays.
 
-    Rows keep their columns, and rows whose text cannot have a copy are never
-    shuffled. Of rows that tie in text and id, one stays.
+    Rows keep their columns, whatever these are called, and rows whose text
+    cannot have a copy are never shuffled. Of rows that tie in text and id, one
+    stays.
     """
-    columns = docs.columns
-    digests = stored(docs.select(F.col(id_col).alias("_id"), text_sha256(text_col).alias("_sha256")),
-                     "text_digests")
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), text_sha256(text_col).alias("sha256"))
+    digests = stored(rows.select("id", "sha256"), "text_digests")
     bits = filter_size(digests.count())
-    repeated = stored(repeated_filter(digests, "_sha256", bits), "repeated_texts")
-    keep = (maybe_repeated(digests, "_sha256", repeated, bits, "_maybe").where("_maybe")
-            .groupBy("_sha256").agg(F.max("_id").alias("_keep_id")))
-    flagged = maybe_repeated(docs.withColumn("_sha256", text_sha256(text_col)), "_sha256", repeated,
-                             bits, "_maybe")
-    chosen = (flagged.where("_maybe")
-              .join(keep.withColumnRenamed("_sha256", "_keep_sha256"),
-                    (F.col("_sha256") == F.col("_keep_sha256"))
-                    & F.col(id_col).eqNullSafe(F.col("_keep_id")), "left_semi")
-              .dropDuplicates(["_sha256"]))
-    return flagged.where(~F.col("_maybe")).select(*columns).unionByName(chosen.select(*columns))
+    repeated = stored(repeated_filter(digests, "sha256", bits), "repeated_texts")
+    keep = (maybe_repeated(digests, "sha256", repeated, bits, "maybe").where("maybe")
+            .groupBy(F.col("sha256").alias("keep_sha256")).agg(F.max("id").alias("keep_id")))
+    flagged = maybe_repeated(rows, "sha256", repeated, bits, "maybe")
+    chosen = (flagged.where("maybe")
+              .join(keep, (F.col("sha256") == F.col("keep_sha256")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
+              .dropDuplicates(["sha256"]))
+    return flagged.where(~F.col("maybe")).select("row.*").unionByName(chosen.select("row.*"))

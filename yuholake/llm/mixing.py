@@ -120,14 +120,14 @@ def mix_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
 def mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
         **shares) -> DataFrame:
-    """The documents in the order of training, with their own columns.
+    """The documents in the order of training, with their own columns, whatever these are called.
 
     A document appears once per pass, or not at all if its source has met its
     target without it. Rows with the same id, null included, are mixed alike.
     """
     plan = mix_plan(docs, id_col, text_col, source_col, **shares)
-    plan = (plan.groupBy(F.col("id").alias("_id")).agg(F.max("positions").alias("_positions"))
-            .select("_id", F.explode("_positions").alias("_position")))
-    return (docs.join(plan, F.col(id_col).eqNullSafe(F.col("_id")))
-            .repartitionByRange("_position", "_id").sortWithinPartitions("_position", "_id")
-            .select(*docs.columns))
+    plan = (plan.groupBy(F.col("id").alias("planned")).agg(F.max("positions").alias("positions"))
+            .select("planned", F.explode("positions").alias("position")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"))
+    return (rows.join(plan, F.col("id").eqNullSafe(F.col("planned")))
+            .repartitionByRange("position", "id").sortWithinPartitions("position", "id").select("row.*"))

@@ -225,7 +225,7 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                      shingle_words: int = 5, max_distance: int = 3) -> DataFrame:
     """The documents without near copies: of each group the smallest id stays.
 
-    Rows keep their columns. Rows that repeat an id and its text are one
+    Rows keep their columns, whatever these are called. Rows that repeat an id and its text are one
     document, of which one row stays; different texts with the same id are
     documents of their own. Rows with a null id are never dropped.
     """
@@ -233,8 +233,8 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words, key), "fingerprints")
     first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "key")))
     kept = (_groups(prints, first, max_distance).groupBy("component").agg(F.min("least").alias("least"))
-            .select(F.col("least.id").alias("_kept_id"), F.col("least.key").alias("_kept_key")))
-    named = docs.where(F.col(id_col).isNotNull()).withColumn("_key", key)
-    same = (named[id_col] == kept["_kept_id"]) & (named["_key"] == kept["_kept_key"])
-    stay = named.join(kept, same, "left_semi").dropDuplicates([id_col, "_key"]).drop("_key")
-    return stay.unionByName(docs.where(F.col(id_col).isNull()))
+            .select(F.col("least.id").alias("kept_id"), F.col("least.key").alias("kept_key")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), key.alias("key"))
+    same = (F.col("id") == F.col("kept_id")) & (F.col("key") == F.col("kept_key"))
+    stay = rows.where(F.col("id").isNotNull()).join(kept, same, "left_semi").dropDuplicates(["id", "key"])
+    return stay.select("row.*").unionByName(docs.where(F.col(id_col).isNull()))
