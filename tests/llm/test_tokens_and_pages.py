@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import os
+import time
 import textwrap
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from yuholake.llm import byte_bpe, embedding_dedup, licenses, main_text, token_files, warc
@@ -215,3 +217,40 @@ def test_similar_vectors(spark):
     assert 0.995 <= found <= 1
     assert np.mean([got[i][1] == group[i] for i in range(len(vectors))]) > 0.99
     assert all(got[i] == (0, i, True) for i in (900, 901, 902, 903))
+
+
+def test_main_text_without_site_headers_notices_and_long_comments():
+    # Pages are made up for the test.
+    post, talk = "<p>A short post about tides.</p>", "<p>" + "I once saw the sea and it was large. " * 40 + "</p>"
+    head = "<header><h1>The Harbour Blog</h1><p>Words from the coast</p></header>"
+    assert main_text.main_text(f"<body>{head}<main>{post * 3}</main>") == "\n".join(["A short post about tides."] * 3)
+    assert "Harbour" not in main_text.main_text(f"<body>{head}<div>{post * 9}</div>")
+    assert main_text.main_text(f"<div>{post}</div><div class=comments>{talk}</div>") == "A short post about tides."
+    assert "large" in main_text.main_text(f"<div class=comments>{talk}</div>")
+    boxed = f"<article>{post * 2}<div class=notice>We use your data.</div>{post}</article>"
+    assert main_text.main_text(boxed) == "\n".join(["A short post about tides."] * 3)
+
+
+def test_main_text_of_a_very_deep_page():
+    started = time.monotonic()
+    deep = "<div></b></i></p>" * 100_000
+    assert main_text.main_text(f"{deep}<p>At the bottom.</p>") == "At the bottom."
+    assert time.monotonic() - started < 30
+
+
+def test_letters_that_combine_only_in_lower_case():
+    encoder = token_files.word_encoder(WORDS)
+    for text in ("H\u0331amas", "J\u030c T\u0308 W\u030a", "Y\u030aX, abc", "A\u0301B\u0327\u0308 c"):
+        expected = encoder.tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text.encode()), encoder.id_type).tolist() == expected
+
+
+def test_long_header_comments_and_named_licence_files(spark):
+    long = "\n".join(["# " + "x" * 20] * 300 + ["# Licensed under the Apache License,", "# Version 2.0.", "#", "code = 1"])
+    assert "Version 2.0" in spark.range(1).select(licenses._line_comment(F.lit(long))).first()[0]
+    files = [(1, "a/LICENSE-MIT", "Released under the MIT License."), (2, "a/x.py", "code"), (3, "b/long.py", long),
+             (4, "c/UNLICENSE", "This is free and unencumbered software released into the public domain."), (5, "c/y.py", "z"),
+             (6, "d/license_check.py", "Released under the MIT License."), (7, "d/z.py", "code")]
+    got = {r.id: r.license for r in licenses.scan_licenses(
+        spark.createDataFrame(files, "doc_id long, path string, text string")).collect()}
+    assert got == {1: "MIT", 2: "MIT", 3: "Apache-2.0", 4: "Unlicense", 5: "Unlicense", 6: "MIT", 7: None}

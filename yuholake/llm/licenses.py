@@ -3,8 +3,9 @@
 Every part of a file that speaks of a licence is compared with the texts of
 common licences and the notices that name them, as sparse TF-IDF vectors over
 their words. The parts are the file, its header comment, its paragraphs with
-their line breaks joined, and their sentences and lines. Files without a notice of their own take the licence that a licence file sets
-for their directory or the closest one above it.
+their line breaks joined, and their sentences and lines. Files without a notice
+of their own take the licence that a licence file sets for their directory or
+the closest one above it.
 """
 
 from __future__ import annotations
@@ -85,6 +86,7 @@ TEMPLATES = (
     ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007"),
     ("AGPL-3.0", GNU_HEADER.format("Affero General Public License", "3")),
     ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
     ("Proprietary", "All rights reserved."),
 )
 # Many licences reserve the rights that they do not grant, so this one gives way to any other.
@@ -95,11 +97,13 @@ NOT_WORD = r"[^\p{L}\p{N}.]+|\.(?=\s|$)|\.+(?=[^\p{N}])"
 # What may stand before the text of a line in a comment.
 MARKS = r"[ \t\r/*#;%!-]*"
 # The first comment of a file: a block, or lines that each begin with a mark.
-HEADER = (r"(?m)/\*[\s\S]*?\*/|<!--[\s\S]*?-->|"
-          r"^[ \t]*(?:#|//|--|;|%)[^\n]*\n?(?:[ \t\r]*(?:(?:#|//|--|;|%)[^\n]*)?\n){0,200}")
+BLOCK_COMMENT = r"/\*[\s\S]*?\*/|<!--[\s\S]*?-->"
+LINE_COMMENT, BLANK = r"^[ \t]*(#|//|--|;|%)", r"^[ \t\r]*$"
 # Lines that name the owner, whose rare words are no part of the licence.
 OWNERS = rf"(?im)^{MARKS}(?:copyright\s*(?:\(c\)|©|\d|<|\[)|\(c\)|©).*$"
-LICENSE_FILES = r"(?i)(^|/)(licen[sc]e|copying|notice)(\.[a-z]+)?$"
+# Also with the licence's name, as in LICENSE-MIT.
+LICENSE_FILES = (r"(?i)(^|/)(un)?(licen[sc]e|copying|notice)([-_.](apache|mit|bsd|gpl|lgpl|agpl|mpl|cc)[a-z0-9.-]*)?"
+                 r"(\.[a-z]+)?$")
 
 
 def terms(text: str | Column) -> Column:
@@ -128,12 +132,23 @@ def _paragraphs(text: Column) -> Column:
     return F.transform(F.split(text, rf"\n{MARKS}(?=\n)"), lambda p: F.regexp_replace(p, rf"\n{MARKS}", " "))
 
 
+def _line_comment(text: Column) -> Column:
+    """The first lines that each begin with a comment's mark, and blank ones among them."""
+    lines = F.split(text, "\n")
+    first = F.array_position(F.transform(lines, lambda line: line.rlike(LINE_COMMENT)), True)
+    rest = F.slice(lines, F.greatest(first, F.lit(1)).cast("int"), F.size(lines))
+    end = F.array_position(F.transform(rest, lambda line: line.rlike(LINE_COMMENT) | line.rlike(BLANK)), False)
+    held = F.slice(rest, F.lit(1), F.when(end > 0, end - 1).otherwise(F.size(rest)).cast("int"))
+    return F.when(first > 0, F.array_join(held, "\n")).otherwise("")
+
+
 def parts(text: str | Column) -> Column:
     """The parts of a text, from the whole to single lines, that may be a licence or a notice of one."""
     text = F.col(text) if isinstance(text, str) else text
     terms_only = F.regexp_replace(text, OWNERS, "")
     sentences = F.flatten(F.transform(_paragraphs(text), lambda p: F.split(p, r"(?<=[.:!?])\s+(?=\p{Lu})")))
-    every = F.concat(F.array(terms_only, F.regexp_extract(terms_only, HEADER, 0)), _paragraphs(terms_only), sentences,
+    comments = F.regexp_extract(terms_only, BLOCK_COMMENT, 0), _line_comment(terms_only)
+    every = F.concat(F.array(terms_only, *comments), _paragraphs(terms_only), sentences,
                      F.split(text, r"\r?\n"))
     return F.array_distinct(F.filter(every, lambda p: p.rlike(CUES)))
 

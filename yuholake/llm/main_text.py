@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
@@ -41,13 +42,13 @@ DROPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search
 DROPPED_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "advertising", "adsense", "banner", "breadcrumb", "breadcrumbs",
     "consent", "cookie", "cookies", "disclaimer", "footer", "gdpr", "login", "masthead", "menu", "modal", "nav", "navbar",
-    "navigation", "newsletter", "overlay", "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion",
+    "navigation", "newsletter", "notice", "overlay", "pager", "pagination", "paywall", "popup", "promo", "promoted", "promotion",
     "recommended", "share", "sharing", "sidebar", "signup", "skip", "social", "sponsor", "sponsored", "subscribe",
     "subscription", "toolbar", "topbar"}
 # The same of readers' comments, which may well be longer than the article.
 COMMENT_NAMES = {"comment", "comments", "commentlist", "disqus", "replies", "respond", "responses"}
 # Names of articles and their sections as often as of other parts: these go if they are lists of links.
-UNSURE_NAMES = {"discussion", "notice", "related", "search", "widget", "widgets"}
+UNSURE_NAMES = {"discussion", "related", "search", "widget", "widgets"}
 NAMES = DROPPED_NAMES | COMMENT_NAMES | UNSURE_NAMES
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 # Elements that hold the article, whatever their class says.
@@ -107,12 +108,19 @@ class _Tree(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.root = self.at = Node("html")
+        # How many elements of each tag are open: none is looked for in vain, however deep the page is.
+        self.open = Counter()
 
-    def _close(self, tags: set[str], within: set[str]) -> None:
+    def _close(self, tags: set[str], within: set[str] = frozenset()) -> None:
+        """Close the innermost open element of ``tags``, unless one of ``within`` is open inside it."""
         node = self.at
+        if not any(self.open[tag] for tag in tags):
+            return
         while node is not self.root and node.tag not in within:
             if node.tag in tags:
-                self.at = node.parent
+                while self.at is not node.parent:
+                    self.open[self.at.tag] -= 1
+                    self.at = self.at.parent
                 return
             node = node.parent
 
@@ -128,7 +136,7 @@ class _Tree(HTMLParser):
         if tag in INLINE and not dropped and names <= UNSURE_NAMES:
             return
         if tag == "a":
-            self._close({"a"}, set())
+            self._close({"a"})
         elif tag not in INLINE:
             self._close({"p"}, {"article", "section", "div", "td", "th", "li", "blockquote", "aside", "button"})
         for group in SIBLINGS:
@@ -138,14 +146,10 @@ class _Tree(HTMLParser):
         self.at.parts.append(node)
         if tag not in VOID:
             self.at = node
+            self.open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
-        node = self.at
-        while node is not self.root:
-            if node.tag == tag:
-                self.at = node.parent
-                return
-            node = node.parent
+        self._close({tag})
 
     def handle_data(self, data: str) -> None:
         self.at.parts.append(data)
@@ -199,16 +203,22 @@ def _drop_named(root: Node) -> None:
     nodes = _in_order(root)
     _count(nodes)
     holders = _holders(nodes)
-    named = [n for n in nodes if n.names and n.tag not in KEPT and id(n) not in holders]
-    for node in named:
-        # Comments are often longer than the article, but leave some of it outside.
-        if node.names & COMMENT_NAMES:
-            node.dropped = _unlinked(node) <= 0.9 * _unlinked(root)
+    written = any(n.tag in ("article", "main") and _unlinked(n) for n in nodes)
     for node in nodes:
-        # An article's own header with its title stays.
-        if node.tag == "header" and not node.in_article and id(node) not in holders:
-            node.dropped = True
+        # An article's own header with its title stays. Outside of articles a title may be the site's.
+        if node.tag == "header" and not node.in_article:
+            node.dropped = id(node) not in holders or written or (
+                node.parent is root and 2 * _unlinked(node) <= _unlinked(root))
+    named = [n for n in nodes if n.names and n.tag not in KEPT and id(n) not in holders]
+    comments = [n for n in named if n.names & COMMENT_NAMES]
+    for node in comments:
+        node.dropped = True
     _count(_in_order(root))
+    # Comments may be longer than the article, but they are never all there is.
+    if not _unlinked(root):
+        for node in comments:
+            node.dropped = False
+        _count(_in_order(root))
     for node in named:
         if node.names <= UNSURE_NAMES:
             node.dropped = node.link_tags > 1 and 2 * node.link_chars > node.chars
@@ -320,7 +330,7 @@ def main_text(html: str | None) -> str:
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
                       html_col: str = "html") -> DataFrame:
-    """(id, url, text): the main text of every page. A null page has an empty text."""
+    """(id, url, text): the main text of every page. A null page has an empty text; repeated rows give repeated rows."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
