@@ -54,8 +54,8 @@ def _norm(v):
         return None
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime()
-    if hasattr(v, "item") and not isinstance(v, (bytes, str)):
-        return v.item()
+    if hasattr(v, "tolist") and not isinstance(v, (bytes, str)):
+        return v.tolist()
     return v
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from yuholake.operators import figures, filings, quality, reports, revenue
+from yuholake.operators import figures, filings, listings, peers, quality, reports, revenue
 from yuholake.tables import FACT_COLUMNS, FILING_COLUMNS
 
 
@@ -79,3 +79,59 @@ def test_trend_keeps_plain_numbers_only(spark):
     got = {r.context_id: (r.fiscal_year, r.value, r.growth_rate) for r in figures.company_financial_trend(latest, facts).collect()}
     assert got == {"CurrentYearInstant": (2025, 12.5, 0.25), "Prior1YearInstant": (2024, 10.0, None),
                    "Prior1YearDuration": (2024, 4.0, None)}
+
+
+def _sales(doc, now, before):
+    element = revenue.NET_SALES_ELEMENT
+    return [(doc, element, "CurrentYearDuration", str(now)), (doc, element, "Prior4YearDuration", str(before))]
+
+
+def test_a_company_enters_and_leaves_the_screen(spark):
+    big = 10 ** 9
+    table = _filings(spark, [
+        {"docID": d, "edinetCode": "E1", "periodEnd": end, "submitDateTime": f"{sent} 09:00:00"} for d, end, sent in (
+            ("1", "2023-03-31", "2023-06-01"), ("2", "2024-03-31", "2024-06-01"), ("3", "2023-03-31", "2024-07-01"),
+            ("4", "2024-03-31", "2024-08-01"), ("4", "2024-03-31", "2024-08-01"), ("5", None, "2024-09-01"))])
+    # The amendment of an older year (3) and the report without a period (5) never displace the newest year.
+    facts = _facts(spark, _sales("1", 2 * big, big) + _sales("2", 9 * big, big) + _sales("3", big, big)
+                   + _sales("4", big, big) * 2 + _sales("5", 99 * big, big))
+    got = [(str(r.submitDateTime)[:10], r.event, r.docID) for r in
+           peers.screen_history(table, facts).orderBy("submitDateTime").collect()]
+    assert got == [("2024-06-01", "entered", "2"), ("2024-08-01", "left", "4")]
+
+
+def test_segments_add_up_to_their_growth(spark):
+    latest = _filings(spark, [{"docID": "1", "edinetCode": "E1"}])
+    name = "Duration_jpcrp030000-asr_E1-000:{}ReportableSegmentsMember"
+    rows = [("A", "CurrentYear", "130"), ("A", "Prior1Year", "100"), ("B", "CurrentYear", "80"), ("B", "Prior1Year", "100"),
+            ("B", "Prior1Year", "-5"), ("C", "CurrentYear", "40"), ("D", "Prior1Year", "900"), ("E", "CurrentYear", "－")]
+    facts = _facts(spark, [("1", "x:Sales", year + name.format(s), v) for s, year, v in rows]
+                   + [("1", "x:Sales", "CurrentYearDuration_NonConsolidatedMember", "7")])
+    got = {r.segment.split(":")[1][0]: (r.change, r.growth_rate, r.contribution) for r in
+           peers.segment_growth(latest, facts).collect()}
+    assert got == {"A": (30, 0.3, 0.15), "B": (-20, -0.2, -0.1), "C": (None,) * 3, "D": (None,) * 3}
+
+
+def test_peers_and_odds(spark):
+    rows = [("1", "a", 0.5, 10 ** 9, 30), ("2", "a", 0.1, 10 ** 9, 10), ("3", "a", 0.1, 10 ** 10, 60), ("4", None, 0.9, 10 ** 9, 5),
+            ("5", "b", None, 10 ** 9, 5), ("6", "a", 0.3, 5, 100)]
+    mart = spark.createDataFrame([(c, c, *r) for c, *r in rows], "edinetCode string, filerName string, industry string, "
+                                 "four_year_cagr double, sales_4_years_ago long, current_sales long")
+    got = {r.edinetCode: (r.peer_count, r.cagr_rank, r.sales_rank, r.median_cagr, r.sales_share)
+           for r in peers.peer_comparison(mart).collect()}
+    assert got == {"1": (4, 1, 3, 0.2, 0.15), "2": (4, 3, 4, 0.2, 0.05), "3": (4, 3, 2, 0.2, 0.3), "6": (4, 2, 1, 0.2, 0.5)}
+    odds = {(r.industry, r.size_band): (r.company_count, r.high_growth_count) for r in peers.high_growth_odds(mart).collect()}
+    assert odds[None, None] == (4, 2) and odds["a", None] == (3, 1) and odds["不明", None] == (1, 1) and len(odds) == 8
+    assert peers.high_growth_odds(mart.limit(0)).collect() == []
+
+
+def test_days_whose_listing_is_missing_or_broken(spark):
+    # Listing bodies are made up for the test.
+    good, bad = '{"results": []}', '{"results": '
+    rows = [("a", "2026-01-01", "2026-01-02", good), ("b", "2026-01-02", "2026-01-03", bad), ("c", "2026-01-02", "2026-01-04", good),
+            ("d", "2026-01-03", "2026-01-04", good), ("e", "2026-01-03", "2026-01-05", '{"x": 1}'), ("f", "2026-01-03", "2026-01-05", good)]
+    table = spark.createDataFrame(rows, "path string, fetch_date string, fetched_at string, body string").selectExpr(
+        "path", "date(fetch_date) fetch_date", "cast(fetched_at as timestamp_ntz) fetched_at", "body")
+    got = {str(r.day): (r.reason, str(r.last_run), r.unreadable_paths) for r in
+           listings.listing_days_to_refetch(spark, table, "2026-01-01", 9, "2026-01-04").collect()}
+    assert got == {"2026-01-03": ("unreadable", "2026-01-05", ["e"]), "2026-01-04": ("missing", "None", [])}

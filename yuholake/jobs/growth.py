@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yuholake.operators import filings as filing_ops
 from yuholake.operators import growth as growth_ops
-from yuholake.operators import figures, registers, reports, revenue, screens
+from yuholake.operators import figures, peers, registers, reports, revenue, screens
 from yuholake.plans.mart import build_growth_mart, mart_stages
 from yuholake.sinks.tables import table_for, table_refresh, view_refresh
 from yuholake.tables import read_table
@@ -225,3 +225,25 @@ def disclosure_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = filing_ops.latest_version(filing_ops.annual_filings(filings))
     found = figures.disclosure_texts(versions, facts, growth_ops.company_newest_snapshot(companies))
     return table_refresh(found, table_for(spark, data_dir, "disclosure_texts"))
+
+
+def peer_comparison(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    """Every company's growth and sales beside those of its industry."""
+    return peers.peer_comparison(mart(spark, data_dir, built))
+
+
+def high_growth_odds(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    """How common high growth is in each industry and size band."""
+    return peers.high_growth_odds(mart(spark, data_dir, built))
+
+
+def segment_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each business segment adds to the growth of its company."""
+    filings, facts, _ = _raw(spark, data_dir)
+    return peers.segment_growth(filing_ops.latest_report(filing_ops.annual_filings(filings)), facts)
+
+
+def screen_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each company entered or left the high-growth screen."""
+    filings, facts, _ = _raw(spark, data_dir)
+    return peers.screen_history(filing_ops.annual_filings(filings), facts)

@@ -221,7 +221,64 @@ FROM versions v JOIN facts f USING (docID) LEFT JOIN newest_company c ON c.edine
 WHERE f.element_id LIKE '%TextBlock' AND f.value_text <> ''
 GROUP BY ALL"""
 
+PEER_COMPARISON = MART_STEPS.rstrip() + """,
+peers AS (SELECT * FROM mart WHERE industry IS NOT NULL AND four_year_cagr IS NOT NULL)
+SELECT edinetCode, filerName, industry, four_year_cagr, current_sales, COUNT(*) OVER i AS peer_count,
+       RANK() OVER (PARTITION BY industry ORDER BY four_year_cagr DESC) AS cagr_rank,
+       RANK() OVER (PARTITION BY industry ORDER BY current_sales DESC) AS sales_rank,
+       MEDIAN(four_year_cagr) OVER i AS median_cagr, four_year_cagr - MEDIAN(four_year_cagr) OVER i AS cagr_gap,
+       current_sales / SUM(current_sales) OVER i AS sales_share
+FROM peers WINDOW i AS (PARTITION BY industry)"""
+
+HIGH_GROWTH_ODDS = MART_STEPS.rstrip() + f""",
+grouped AS (
+  SELECT COALESCE(industry, '不明') AS industry, CASE WHEN sales_4_years_ago < 1000000000 THEN '10億円未満'
+            WHEN sales_4_years_ago < 10000000000 THEN '10億〜100億円'
+            WHEN sales_4_years_ago < 100000000000 THEN '100億〜1,000億円'
+            WHEN sales_4_years_ago < 300000000000 THEN '1,000億〜3,000億円'
+            WHEN sales_4_years_ago IS NOT NULL THEN '3,000億円以上' END AS size_band, four_year_cagr >= 0.40 AS high
+  FROM mart WHERE four_year_cagr IS NOT NULL AND sales_4_years_ago >= 100000000)
+SELECT industry, size_band, COUNT(*) AS company_count, COUNT(*) FILTER (WHERE high) AS high_growth_count,
+       100.0 * COUNT(*) FILTER (WHERE high) / COUNT(*) AS high_growth_percent
+FROM grouped GROUP BY CUBE (industry, size_band) HAVING COUNT(*) > 0"""
+
+SEGMENT_GROWTH = MART_STEPS.rstrip() + r""",
+segments AS (
+  SELECT l.edinetCode, f.element_id, substr(f.context_id, strpos(f.context_id, '_') + 1) AS segment, f.docID,
+         MAX(trim(f.value_text, ' ')::DOUBLE) FILTER (WHERE f.context_id LIKE 'Current%') AS current_value,
+         MAX(trim(f.value_text, ' ')::DOUBLE) FILTER (WHERE f.context_id LIKE 'Prior%') AS previous_value
+  FROM latest l JOIN facts f USING (docID)
+  WHERE regexp_full_match(f.context_id, '(CurrentYear|Prior1Year)Duration_jpcrp.*Segment.*Member')
+    AND regexp_full_match(f.value_text, ' *[+-]?[0-9]+(\.[0-9]+)? *')
+  GROUP BY ALL)
+SELECT edinetCode, element_id, segment, docID, current_value, previous_value, current_value - previous_value AS change,
+       (current_value - previous_value) / NULLIF(previous_value, 0) AS growth_rate,
+       (current_value - previous_value) / NULLIF(SUM(previous_value) FILTER (WHERE current_value IS NOT NULL)
+           OVER (PARTITION BY edinetCode, element_id), 0) AS contribution
+FROM segments"""
+
+SCREEN_HISTORY = MART_STEPS.rstrip() + """,
+times AS (SELECT DISTINCT edinetCode, submitDateTime FROM staged
+          WHERE edinetCode IS NOT NULL AND submitDateTime IS NOT NULL),
+chosen AS (
+  SELECT t.edinetCode, t.submitDateTime, s.docID FROM times t
+  JOIN staged s ON s.edinetCode = t.edinetCode AND s.submitDateTime <= t.submitDateTime
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY t.edinetCode, t.submitDateTime
+                             ORDER BY s.periodEnd DESC NULLS LAST, s.submitDateTime DESC, s.docID DESC) = 1),
+screened AS (
+  SELECT c.*, CASE WHEN s.current_sales > 0 AND s.sales_4_years_ago > 0
+                   THEN pow(s.current_sales / s.sales_4_years_ago, 0.25) - 1 END AS four_year_cagr,
+         COALESCE(four_year_cagr >= 0.40 AND s.sales_4_years_ago >= 100000000, FALSE) AS inside
+  FROM chosen c LEFT JOIN series s USING (docID))
+SELECT edinetCode, submitDateTime, CASE WHEN inside THEN 'entered' ELSE 'left' END AS event, docID, four_year_cagr
+FROM screened
+QUALIFY inside <> LAG(inside, 1, FALSE) OVER (PARTITION BY edinetCode ORDER BY submitDateTime)"""
+
 QUERIES = {
+    "peer_comparison": PEER_COMPARISON,
+    "high_growth_odds": HIGH_GROWTH_ODDS,
+    "segment_growth": SEGMENT_GROWTH,
+    "screen_history": SCREEN_HISTORY,
     "ifrs_revenue_fallback": IFRS_REVENUE_FALLBACK,
     "restated_sales": RESTATED_SALES,
     "company_financial_trend": COMPANY_FINANCIAL_TREND,

@@ -68,6 +68,12 @@ def daily_intake(spark: SparkSession, data_dir: str, start: str = SPAN_START,
     return listing_ops.daily_intake(spark, _responses(spark, data_dir), start, days, today)
 
 
+def listing_days_to_refetch(spark: SparkSession, data_dir: str, start: str = SPAN_START,
+                            days: int = SPAN_DAYS, today: str = SPAN_TODAY) -> DataFrame:
+    """Days whose listing never arrived or can't be read."""
+    return listing_ops.listing_days_to_refetch(spark, _responses(spark, data_dir), start, days, today)
+
+
 def run_daily_ingest(spark: SparkSession, responses: DataFrame, out_dir: str,
                      start: str | None = None, days: int = 1,
                      today: str | dt.date | None = None, bom: bool = False,

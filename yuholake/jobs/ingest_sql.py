@@ -87,7 +87,20 @@ WHERE docTypeCode IN ('120', '130')
           = CAST(f.fetchDate + INTERVAL 1 DAY AS DATE)
       AND regexp_extract(a.path, '([^/]+?)(\\.[^./]*)?$', 1) = f.docID)"""
 
+LISTING_DAYS_TO_REFETCH = """
+WITH days AS (SELECT CAST(d AS DATE) AS day FROM generate_series(DATE '2025-01-01', DATE '2026-06-30', INTERVAL 1 DAY) t(d)),
+runs AS (
+  SELECT fetch_date AS day, CAST(fetched_at AS DATE) AS last_run, path,
+         NOT COALESCE(json_valid(body) AND json_type(TRY_CAST(body AS JSON), '$.results') = 'ARRAY', FALSE) AS bad
+  FROM listing_responses
+  QUALIFY RANK() OVER (PARTITION BY fetch_date ORDER BY CAST(fetched_at AS DATE) DESC) = 1)
+SELECT d.day, CASE WHEN MAX(r.last_run) IS NULL THEN 'missing' ELSE 'unreadable' END AS reason, MAX(r.last_run) AS last_run,
+       COALESCE(LIST(r.path ORDER BY r.path) FILTER (WHERE r.bad), []) AS unreadable_paths
+FROM days d LEFT JOIN runs r USING (day) GROUP BY d.day
+HAVING MAX(r.last_run) IS NULL OR COUNT(*) FILTER (WHERE r.bad) > 0"""
+
 QUERIES = {
+    "listing_days_to_refetch": LISTING_DAYS_TO_REFETCH,
     "listing_scan": LISTING_SCAN,
     "listing_window": LISTING_WINDOW,
     "classify_filings": CLASSIFY_FILINGS,

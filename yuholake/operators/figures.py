@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Elements of the five-year summary at the head of every annual report, and of long texts.
@@ -15,6 +15,11 @@ KINDS = ("Duration", "Instant")
 _FIGURE = r"^ *([+-]?[0-9]+(\.[0-9]+)?) *\z"
 
 
+def number_reading(value: str) -> Column:
+    """A figure's text as a number, or null if it is none."""
+    return F.nullif(F.regexp_extract(value, _FIGURE, 1), F.lit("")).cast("double")
+
+
 def _context(years_ago: int, kind: str) -> str:
     return f"CurrentYear{kind}" if years_ago == 0 else f"Prior{years_ago}Year{kind}"
 
@@ -28,12 +33,11 @@ def company_financial_trend(latest: DataFrame, facts: DataFrame) -> DataFrame:
     or if it is zero. One aggregation gathers a figure's years side by side.
     """
     contexts = [_context(n, kind) for kind in KINDS for n in YEARS]
-    number = F.nullif(F.regexp_extract("value_text", _FIGURE, 1), F.lit("")).cast("double")
     instant = F.col("context_id").endswith("Instant")
     by_year = [F.max(F.when(F.col("context_id").isin(*[_context(n, k) for k in KINDS]), F.col("number")))
                for n in YEARS]
     series = (facts.where(F.col("element_id").endswith(SUMMARY_SUFFIX) & F.col("context_id").isin(*contexts))
-              .select("docID", "element_id", "context_id", instant.alias("instant"), number.alias("number"))
+              .select("docID", "element_id", "context_id", instant.alias("instant"), number_reading("value_text").alias("number"))
               .where(F.col("number").isNotNull())
               .groupBy("docID", "element_id", "instant").agg(F.array(*by_year).alias("values")))
     names = F.when(F.col("instant"), F.array(*[F.lit(_context(n, "Instant")) for n in YEARS])).otherwise(

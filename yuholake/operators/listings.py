@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from yuholake.operators.filings import first_per_group
-from yuholake.sources.listings import listing_scan, window_bounds
+from yuholake.sources.listings import LISTING_SCHEMA, listing_scan, parsed_body, responses_in_window, window_bounds
 
 # Codes of an annual securities report under the disclosure ordinance (010):
 # the original (form 030000, type 120, with its CSV rendition available) and
@@ -64,6 +64,15 @@ def ingest_dedup(classified: DataFrame) -> DataFrame:
                        "docDescription", "submitDateTime", "formCode", "docTypeCode", "fetchDate")
 
 
+def window_days(spark: SparkSession, start: str, days: int, today: str | dt.date) -> DataFrame:
+    """(day): the calendar days of a listing window."""
+    first, last = window_bounds(start, days, today)
+    if first > last:
+        # A start after today is an empty window (sequence would count backwards).
+        return spark.createDataFrame([], "day date")
+    return spark.range(1).select(F.explode(F.sequence(F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day"))
+
+
 def daily_intake(spark: SparkSession, responses: DataFrame, start: str, days: int,
                  today: str | dt.date) -> DataFrame:
     """Per day of the window: entries, whether it was empty, originals and their running total.
@@ -73,12 +82,7 @@ def daily_intake(spark: SparkSession, responses: DataFrame, start: str, days: in
     not the data size.
     """
     first, last = window_bounds(start, days, today)
-    if first <= last:
-        calendar = spark.range(1).select(F.explode(F.sequence(
-            F.lit(first), F.lit(last), F.expr("INTERVAL 1 DAY"))).alias("day"))
-    else:
-        # A start after today is an empty window (sequence would count backwards).
-        calendar = spark.createDataFrame([], "day date")
+    calendar = window_days(spark, start, days, today)
     in_window = responses.where(F.col("fetch_date").between(F.lit(first), F.lit(last)))
     per_day = (listing_scan(in_window)
                .groupBy(F.col("fetch_date").alias("day"))
@@ -90,3 +94,23 @@ def daily_intake(spark: SparkSession, responses: DataFrame, start: str, days: in
                     F.coalesce("originals", F.lit(0)).alias("originals"))
             .select("day", "entries", (F.col("entries") == 0).alias("empty_day"), "originals",
                     F.sum("originals").over(running).alias("running_originals")))
+
+
+def listing_days_to_refetch(spark: SparkSession, responses: DataFrame, start: str, days: int,
+                            today: str | dt.date) -> DataFrame:
+    """Days of the window whose listing never arrived, or can't be read in its latest run.
+
+    A run is all that was fetched for a day on one date; a later run replaces
+    an earlier one. A response is readable if it has a ``results`` array, even
+    an empty one.
+    """
+    unreadable = F.col("body.results").isNull()
+    runs = (responses_in_window(responses, start, days, today)
+            .select("path", F.col("fetch_date").alias("day"), F.to_date("fetched_at").alias("last_run"),
+                    parsed_body(LISTING_SCHEMA).alias("body"))
+            .groupBy("day", "last_run").agg(F.sort_array(F.collect_list(F.when(unreadable, F.col("path")))).alias("paths")))
+    latest = runs.groupBy("day").agg(F.max(F.struct("last_run", "paths")).alias("run"))
+    found = window_days(spark, start, days, today).join(latest, "day", "left")
+    return found.where(F.col("run").isNull() | (F.size("run.paths") > 0)).select(
+        "day", F.when(F.col("run").isNull(), "missing").otherwise("unreadable").alias("reason"), F.col("run.last_run").alias("last_run"),
+        F.coalesce("run.paths", F.array().cast("array<string>")).alias("unreadable_paths"))
