@@ -35,8 +35,8 @@ WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))"
                       rb"([!-&(-/:-@\[-`{-~]+)(?=[ \t\n\r\x0b\x0c]|$)")
 
 
-# Marks that combine with the letter before them, in UTF-8.
-COMBINING = re.compile(rb"\xcc|\xcd[\x80-\xaf]")
+# First bytes, in UTF-8, of the marks that combine with the letter before them.
+COMBINING = b"\xcc", b"\xcd"
 
 
 class WordEncoder:
@@ -57,7 +57,7 @@ class WordEncoder:
     def encode(self, text: bytes) -> bytes:
         """The ids of a UTF-8 text as little-endian integers of ``id_type``."""
         # Lower-casing could make a special token, or a letter that combines with its mark where the capital does not.
-        if b"<|" not in text and not COMBINING.search(text):
+        if b"<|" not in text and COMBINING[0] not in text and COMBINING[1] not in text:
             text = WORD_END.sub(rb" \1", text.lower())
         return b"".join(map(self.known.__getitem__, text.split()))
 
