@@ -20,7 +20,7 @@ FILINGS = [_filing(i, t) for i, t in enumerate(
     ['plain', 'a "quote" and \\', '{"x": [1, 2]}', "\\\\" * 9, '"', "同じ\n行", "", "]}", "[{" * 5, "x" * 700, '\\"'])]
 
 
-def _saved(folder, monkeypatch):
+def _saved(folder):
     files = {
         "array.json": json.dumps(FILINGS, ensure_ascii=False), "pretty.json": json.dumps(FILINGS, indent=3),
         "lines.jsonl": "".join(json.dumps(f) + "\n" for f in FILINGS),
@@ -41,7 +41,7 @@ def _saved(folder, monkeypatch):
 @pytest.mark.parametrize("range_bytes", [1 << 24, 997, 64, 11])
 def test_saved_filings_in_any_ranges(spark, tmp_path, monkeypatch, range_bytes):
     monkeypatch.setattr(saved_filings, "BEYOND", 1 << 16 if range_bytes > 64 else 5000)
-    expected = _saved(tmp_path, monkeypatch)
+    expected = _saved(tmp_path)
     rows, status = saved_filings.read_saved_filings(spark, str(tmp_path), range_bytes)
     got = {r.path.rsplit("/", 1)[1]: (r.status, r.row_count, r.bad_lines) for r in status.collect()}
     assert got == expected

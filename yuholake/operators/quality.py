@@ -42,7 +42,10 @@ def row_digest(columns: list[str]) -> Column:
 
 
 def _with_ties(found: DataFrame, first: DataFrame, order: list[str]) -> DataFrame:
-    """Rows of ``found`` that equal one of the few rows ``first`` in all columns that order them."""
+    """Rows of ``found`` that equal one of the few rows ``first`` in all columns that order them.
+
+    A rank would do the same, but in one task.
+    """
     places = first.select(*[F.col(c).alias(f"_{c}") for c in order]).distinct()
     same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in order]
     return found.join(F.broadcast(places), same, "left_semi")
@@ -104,7 +107,8 @@ def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
 def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` largest repeated (document, item, value) groups."""
     digest = row_digest(["docID", "item_name", "value_text"])
-    groups = duplicate_keys(facts.select(digest.alias("row"), "docID", "item_name"), ["row", "docID", "item_name"])
+    ensure_checkpoint_dir(facts.sparkSession)
+    groups = duplicate_keys(facts.select(digest.alias("row"), "docID", "item_name"), ["row", "docID", "item_name"]).checkpoint()
     order = [F.desc("row_count"), F.asc_nulls_first("docID"), F.asc_nulls_first("item_name")]
     found = _with_ties(groups, groups.orderBy(*order).limit(n), ["row_count", "docID", "item_name"])
     return (_with_texts(found, facts, digest).orderBy(*order, F.asc_nulls_first("value_text")).limit(n)
@@ -127,7 +131,9 @@ def duplicate_fact_rows_before_after(facts: DataFrame, n: int = 10) -> DataFrame
     per_key = per_unit.groupBy(*key).agg(F.sum("_n").alias("raw"), F.count(F.lit(1)).alias("distinct"))
     stages = per_key.unpivot(key, ["raw", "distinct"], "stage", "row_count").where(F.col("row_count") > 1)
     order = [F.desc("row_count"), *[F.asc_nulls_first(c) for c in sorted_by]]
-    found = _with_ties(stages, first_n_per_group(stages, ["stage"], order, n), ["stage", "row_count", *sorted_by])
+    # A rank keeps rows that only their texts tell apart.
+    place = F.rank().over(Window.partitionBy("stage").orderBy(*order))
+    found = stages.withColumn("place", place).where(F.col("place") <= n).drop("place")
     top = first_n_per_group(_with_texts(found, facts, digest), ["stage"], [*order, F.asc_nulls_first("value_text")], n)
     return top.select("stage", "docID", "element_id", "context_id", "value_text", "row_count")
 
@@ -159,9 +165,10 @@ def non_numeric_values(facts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` most frequent de-duplicated fact values that are not numbers."""
     texts = facts.where(F.col("value_text").isNotNull() & ~is_number_text(F.col("value_text")))
     digest = row_digest(["value_text"])
+    ensure_checkpoint_dir(facts.sparkSession)
     groups = (texts.select(row_digest(DISTINCT_FACT_COLUMNS).alias("fact"), digest.alias("row"),
                            F.substring("value_text", 1, SORTED_BY).alias("start")).distinct()
-              .groupBy("row", "start").agg(F.count(F.lit(1)).alias("row_count")))
+              .groupBy("row", "start").agg(F.count(F.lit(1)).alias("row_count")).checkpoint())
     order = [F.desc("row_count"), F.asc("start")]
     found = _with_ties(groups, groups.orderBy(*order).limit(n), ["row_count", "start"])
     return (_with_texts(found, texts, digest).orderBy(F.desc("row_count"), F.asc("value_text")).limit(n)
