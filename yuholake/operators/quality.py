@@ -35,10 +35,10 @@ SORTED_BY = 64
 
 
 def row_digest(columns: list[str]) -> Column:
-    """SHA-256 of several text columns, 32 bytes; a null equals only a null."""
-    # Each text follows its length, so that ("ab", "c") and ("a", "bc") differ.
-    return F.unhex(F.sha2(F.concat(*[
-        F.coalesce(F.concat(F.octet_length(c).cast("string"), F.lit(":"), F.col(c)), F.lit("-")) for c in columns]), 256))
+    """128 bits that tell the values of several text columns apart; a null equals only a null."""
+    # A hash passes over nulls, so each column follows a flag for them.
+    values = [value for c in columns for value in (F.col(c).isNull(), F.col(c))]
+    return F.struct(*[F.xxhash64(F.lit(seed), *values).alias(f"hash{seed}") for seed in (1, 2)])
 
 
 def _with_ties(found: DataFrame, first: DataFrame, order: list[str]) -> DataFrame:
