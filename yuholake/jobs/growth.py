@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from yuholake.operators import filings as filing_ops
 from yuholake.operators import growth as growth_ops
-from yuholake.operators import figures, peers, registers, reports, revenue, screens
+from yuholake.operators import disclosures, figures, peers, registers, reports, revenue, screens
 from yuholake.plans.mart import build_growth_mart, mart_stages
 from yuholake.sinks.tables import table_for, table_refresh, view_refresh
 from yuholake.tables import read_table
 
+# Questions of the disclosure search: growth by new business, currency risk, information security.
+SEARCHED = ("新規事業による成長", "為替相場の変動リスク", "情報セキュリティ体制")
+
 
 def _raw(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     return (read_table(spark, data_dir, "filings"), read_table(spark, data_dir, "facts"),
@@ -227,6 +230,26 @@ def disclosure_text_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return table_refresh(found, table_for(spark, data_dir, "disclosure_texts"))
 
 
+def _report_texts(spark: SparkSession, data_dir: str, built: DataFrame | None) -> DataFrame:
+    """The long texts of all reports: ``built`` if given, say by ``disclosure_text_table``, else written anew."""
+    if built is not None:
+        return built
+    versions = filing_ops.latest_version(filing_ops.annual_filings(read_table(spark, data_dir, "filings")))
+    found = figures.report_texts(versions.select("edinetCode", "filerName", "periodEnd", "docID"), read_table(spark, data_dir, "facts"))
+    return table_refresh(found, table_for(spark, data_dir, "report_texts"))
+
+
+def disclosure_changes(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
+    """What each company newly says, or no longer says, compared with its report before."""
+    return disclosures.disclosure_changes(_report_texts(spark, data_dir, built))
+
+
+def disclosure_search(spark: SparkSession, data_dir: str, built: DataFrame | None = None,
+                      queries: tuple[str, ...] = SEARCHED, k: int = 10) -> DataFrame:
+    """The disclosure texts that best answer each question."""
+    return disclosures.disclosure_search(_report_texts(spark, data_dir, built), list(queries), k)
+
+
 def peer_comparison(spark: SparkSession, data_dir: str, built: DataFrame | None = None) -> DataFrame:
     """Every company's growth and sales beside those of its industry."""
     return peers.peer_comparison(mart(spark, data_dir, built))

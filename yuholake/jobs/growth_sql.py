@@ -274,7 +274,32 @@ SELECT edinetCode, submitDateTime, CASE WHEN inside THEN 'entered' ELSE 'left' E
 FROM screened
 QUALIFY inside <> LAG(inside, 1, FALSE) OVER (PARTITION BY edinetCode ORDER BY submitDateTime)"""
 
+DISCLOSURE_CHANGES = MART_STEPS.rstrip() + r""",
+texts AS (
+  SELECT DISTINCT v.edinetCode, f.element_id, v.periodEnd, v.docID, f.value_text
+  FROM versions v JOIN facts f USING (docID)
+  WHERE v.periodEnd IS NOT NULL AND f.element_id LIKE '%TextBlock' AND f.value_text <> ''),
+counted AS (
+  SELECT * FROM texts QUALIFY docID = MAX(docID) OVER (PARTITION BY edinetCode, periodEnd)),
+pairs AS (
+  SELECT edinetCode, element_id, periodEnd, docID, LAG(periodEnd) OVER w AS previous_periodEnd, LAG(docID) OVER w AS previous_docID
+  FROM (SELECT DISTINCT edinetCode, element_id, periodEnd, docID FROM counted)
+  WINDOW w AS (PARTITION BY edinetCode, element_id ORDER BY periodEnd)),
+said AS (
+  SELECT DISTINCT edinetCode, element_id, periodEnd, trim(part, ' ' || chr(12288) || chr(9)) AS sentence
+  FROM (SELECT *, unnest(regexp_split_to_array(replace(value_text, '。', '。' || chr(10)), '[\r\n]')) AS part FROM counted)
+  WHERE sentence <> '')
+SELECT p.edinetCode, p.element_id, p.periodEnd, p.previous_periodEnd, p.docID, p.previous_docID, 'added' AS change, s.sentence
+FROM pairs p JOIN said s USING (edinetCode, element_id, periodEnd)
+ANTI JOIN said o ON o.edinetCode = p.edinetCode AND o.element_id = p.element_id AND o.periodEnd = p.previous_periodEnd AND o.sentence = s.sentence
+WHERE p.previous_periodEnd IS NOT NULL
+UNION ALL
+SELECT p.edinetCode, p.element_id, p.periodEnd, p.previous_periodEnd, p.docID, p.previous_docID, 'removed', s.sentence
+FROM pairs p JOIN said s ON s.edinetCode = p.edinetCode AND s.element_id = p.element_id AND s.periodEnd = p.previous_periodEnd
+ANTI JOIN said o ON o.edinetCode = p.edinetCode AND o.element_id = p.element_id AND o.periodEnd = p.periodEnd AND o.sentence = s.sentence"""
+
 QUERIES = {
+    "disclosure_changes": DISCLOSURE_CHANGES,
     "peer_comparison": PEER_COMPARISON,
     "high_growth_odds": HIGH_GROWTH_ODDS,
     "segment_growth": SEGMENT_GROWTH,

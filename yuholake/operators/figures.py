@@ -52,8 +52,8 @@ def company_financial_trend(latest: DataFrame, facts: DataFrame) -> DataFrame:
         F.when(earlier != 0, (F.col("value") - earlier) / earlier).alias("growth_rate"))
 
 
-def disclosure_texts(versions: DataFrame, facts: DataFrame, newest_companies: DataFrame) -> DataFrame:
-    """Every different long text of each company's reports, with company, industry and period.
+def report_texts(reports: DataFrame, facts: DataFrame) -> DataFrame:
+    """Every different long text of each report beside the report's own columns.
 
     Texts stay whole and unchanged. Repeats of a text are dropped before the
     join with the reports.
@@ -61,7 +61,11 @@ def disclosure_texts(versions: DataFrame, facts: DataFrame, newest_companies: Da
     texts = (facts.where(F.col("element_id").endswith(TEXT_SUFFIX) & (F.col("value_text") != ""))
              .groupBy("docID", "element_id", F.col("value_text").alias("text"))
              .agg(F.max("item_name").alias("item_name")))
+    return reports.join(texts, "docID").select(*reports.columns, "element_id", "item_name", "text")
+
+
+def disclosure_texts(versions: DataFrame, facts: DataFrame, newest_companies: DataFrame) -> DataFrame:
+    """The long texts of each company's reports, with company, industry and period."""
     reports = (versions.select("edinetCode", "periodStart", "periodEnd", "docID", "filerName")
                .join(newest_companies.select("edinetCode", "industry"), "edinetCode", "left"))
-    return reports.join(texts, "docID").select(
-        "edinetCode", "periodStart", "periodEnd", "docID", "filerName", "industry", "element_id", "item_name", "text")
+    return report_texts(reports, facts)
