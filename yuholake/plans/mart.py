@@ -66,6 +66,11 @@ def declared_not_null_checks(filings: DataFrame, facts: DataFrame,
 def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
                       companies: DataFrame, table_path: str,
                       fail_on_violation: bool = False) -> MartBuild:
+    """Build the mart from the raw tables and write it with its checks, see :func:`write_mart`."""
+    return write_mart(mart_stages(filings, facts, companies)["mart"], table_path, fail_on_violation)
+
+
+def write_mart(rows: DataFrame, table_path: str, fail_on_violation: bool = False) -> MartBuild:
     """Write the mart to ``table_path`` (replacing it) and run its declared checks.
 
     Checks: no null ``edinetCode``, counted while the mart is written, and no
@@ -74,8 +79,7 @@ def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
     ``fail_on_violation``.
     """
     written = Observation("growth mart")
-    mart = table_refresh(mart_stages(filings, facts, companies)["mart"].observe(
-        written, F.count_if(F.col("edinetCode").isNull()).alias("nulls")), table_path)
+    mart = table_refresh(rows.observe(written, F.count_if(F.col("edinetCode").isNull()).alias("nulls")), table_path)
     nulls = written.get.get("nulls", 0)
     unique = check_unique(mart, "docID")
     failed = {name: n for name, n in (("mart.edinetCode", nulls), ("revenue.docID unique", unique.count())) if n}
@@ -84,7 +88,7 @@ def build_growth_mart(spark: SparkSession, filings: DataFrame, facts: DataFrame,
         if fail_on_violation:
             raise DataQualityError(msg)
         log.warning(msg)
-    not_null = spark.createDataFrame([("mart.edinetCode", nulls)], "check_name string, violations long")
+    not_null = rows.sparkSession.createDataFrame([("mart.edinetCode", nulls)], "check_name string, violations long")
     return MartBuild(mart=mart, not_null=not_null, unique=unique)
 
 

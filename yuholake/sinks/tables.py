@@ -76,6 +76,13 @@ def table_refresh(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(target)
 
 
+def append_once(rows: DataFrame, path: str, load: str) -> None:
+    """Append ``rows`` to the table at ``path`` as the load of that name, unless an earlier attempt has already committed it."""
+    target = f"{path.rstrip('/')}/load={load}"
+    if not committed(rows.sparkSession, target):
+        rows.write.mode("append").parquet(target)
+
+
 def table_for(spark: SparkSession, data_dir: str, name: str) -> str:
     """Where a job keeps the table ``name`` that it builds from ``data_dir``, the same on every run."""
     key = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
