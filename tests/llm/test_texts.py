@@ -136,6 +136,13 @@ def test_columns_of_any_name_pass_all_stages(spark):
         assert kept.count() and {tuple(r) for r in kept.collect()} <= set(rows)
 
 
+def test_full_filters_lose_no_text(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_FILTER_BITS", exact_dedup.SEGMENT_BITS)
+    table = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), (F.col("id") % 40_000).cast("string")).alias("text"))
+    kept = exact_dedup.drop_exact_duplicates(table)
+    assert kept.count() == 40_000 and kept.agg(F.min("doc_id")).first()[0] == 20_000
+
+
 def test_only_repeated_texts_pass_the_filter(spark):
     rows = spark.range(20_000).select(F.sha2(F.greatest("id", F.lit(50)).cast("string").cast("binary"), 256).alias("d"))
     bits = exact_dedup.filter_size(20_000)

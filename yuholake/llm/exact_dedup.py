@@ -4,6 +4,10 @@ The first pass hashes every text and counts how often each slot of the filter
 is hit; slots hit at least twice stay set. In the second pass, a text of which
 any slot is clear cannot have a copy, so its row goes straight through. Only
 the remaining rows are shuffled and grouped, by their full SHA-256.
+
+Where whole documents are filtered, the first filter only ever meets digests.
+The documents meet a second one, made of the texts that do have copies: single
+texts pass it however many there are.
 """
 
 from __future__ import annotations
@@ -18,9 +22,9 @@ N_SLOTS = 2
 SLOTS_PER_ROW = 32
 # Bits of one row of the filter table: the size of Spark's bitmap aggregates.
 SEGMENT_BITS = 32768
-# The filter is broadcast: 32 MB at most. Beyond about ten million rows it lets
-# more single texts through to the shuffle, which costs time but no result.
-MAX_FILTER_BITS = 1 << 28
+# A filter is broadcast: 128 MB at most. Beyond some forty million texts (the second
+# filter: texts with copies) more single ones take the shuffle, which costs time but no result.
+MAX_FILTER_BITS = 1 << 30
 # Texts with more copies than this, and than this share of all rows, are joined without a shuffle.
 MANY_COPIES, MANY_COPIES_SHARE = 1000, 1e-5
 
@@ -48,6 +52,13 @@ def repeated_filter(digests: DataFrame, digest: str, filter_bits: int) -> DataFr
             .agg(F.bitmap_construct_agg(F.pmod("slot", F.lit(SEGMENT_BITS))).alias("bits")))
 
 
+def filter_of(digests: DataFrame, digest: str, filter_bits: int) -> DataFrame:
+    """(segment, bits): the slots of all ``digests``, as 4 KB bitmaps."""
+    return (digests.select(F.explode(F.array(*_slots(digest, filter_bits))).alias("slot"))
+            .groupBy(F.floor(F.col("slot") / SEGMENT_BITS).alias("segment"))
+            .agg(F.bitmap_construct_agg(F.pmod("slot", F.lit(SEGMENT_BITS))).alias("bits")))
+
+
 def maybe_repeated(rows: DataFrame, digest: str, repeated: DataFrame, filter_bits: int,
                    flag: str) -> DataFrame:
     """Add the column ``flag``: whether all slots of the row's digest are set."""
@@ -103,9 +114,14 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     digests = stored(rows.select("id", "sha256"), "text_digests")
     bits = filter_size(digests.count())
     repeated = stored(repeated_filter(digests, "sha256", bits), "repeated_texts")
-    keep = (maybe_repeated(digests, "sha256", repeated, bits, "maybe").where("maybe")
+    copied = stored(maybe_repeated(digests, "sha256", repeated, bits, "maybe").where("maybe")
+                    .groupBy("sha256").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sha256"), "copied_texts")
+    bits = filter_size(copied.count())
+    known = stored(filter_of(copied, "sha256", bits), "copied_filter")
+    # Single texts that pass the second filter by chance are among those to keep.
+    keep = (maybe_repeated(digests, "sha256", known, bits, "maybe").where("maybe")
             .groupBy(F.col("sha256").alias("keep_sha256")).agg(F.max("id").alias("keep_id")))
-    flagged = maybe_repeated(rows, "sha256", repeated, bits, "maybe")
+    flagged = maybe_repeated(rows, "sha256", known, bits, "maybe")
     chosen = (flagged.where("maybe")
               .join(keep, (F.col("sha256") == F.col("keep_sha256")) & F.col("id").eqNullSafe(F.col("keep_id")), "left_semi")
               .dropDuplicates(["sha256"]))
