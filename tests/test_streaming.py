@@ -12,6 +12,7 @@ from tests.conftest import assert_same_rows, data_dir
 from yuholake.sinks.csv import as_text
 from yuholake.sinks.delimited import write_delimited_files
 from yuholake.sinks.files import land, write_files
+from yuholake.sinks.tables import append_once
 from yuholake.sources.archives import FACT_HEADERS
 from yuholake.sources.registers import REGISTER_HEADERS
 from yuholake.streaming import feeds, listings
@@ -96,5 +97,5 @@ def test_register_feed_records_rejected_files_once(spark, tmp_path):
     assert [(r.edinetCode, r.raw_file_name) for r in rows.collect()] == [("a", "a/ok.csv")]
     # A batch that a failure repeats finds its load committed.
     load = rows.first().load
-    feeds._write_once(rows.drop("load"), paths[1], load)
+    append_once(rows.drop("load"), paths[1], load)
     assert spark.read.parquet(paths[1]).count() == 1
