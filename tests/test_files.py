@@ -142,6 +142,16 @@ def test_csv_sink_round_trip(spark, data_root):
     assert_same_rows(loaded, data.toPandas())
 
 
+def test_delimited_files_quote_only_where_needed(spark, tmp_path):
+    rows = [("a", 'say "x"'), ("b\tc", None), ("d\r", "e\nf"), ("", " g ")]
+    frame = spark.createDataFrame(rows, "x string, y string").coalesce(1).withColumn("_name", F.lit("f.csv"))
+    land(write_delimited_files(frame, str(tmp_path / "two"), "_name", ["x", "y"], sep="\t", partitions=1))
+    land(write_delimited_files(frame, str(tmp_path / "one"), "_name", ["y"], partitions=1))
+    lines = ['a\t"say ""x"""\n', '"b\tc"\t\n', '"d\r"\t"e\nf"\n', "\t g \n"]
+    assert (tmp_path / "two" / "f.csv").read_bytes().decode() == "x\ty\n" + "".join(lines)
+    assert (tmp_path / "one" / "f.csv").read_bytes().decode() == 'y\n"say ""x"""\n""\n"e\nf"\n g \n'
+
+
 def test_fact_files_round_trip(spark, data_root):
     facts = read_table(spark, data_dir(data_root, "sf0.001"), "facts").select(*FACT_COLUMNS)
     root = tempfile.mkdtemp(prefix="fact-files-")

@@ -10,6 +10,7 @@ from tests.conftest import data_dir
 from yuholake.jobs import growth, ingest, quality
 from yuholake.operators import quality as operators
 from yuholake.operators.ranking import global_row_number
+from yuholake.sources.files import facts_load
 from yuholake.tables import FACT_COLUMNS
 
 
@@ -28,6 +29,13 @@ def test_fact_aggregations_combine_map_side(spark, data_root):
         assert exchange != -1 and partial > exchange, plan
 
 
+def test_fact_load_runs_no_pattern_on_each_path(spark, tmp_path):
+    (tmp_path / "S1.csv").write_bytes("a\tb\n1\t2\n".encode("utf-16"))
+    facts = facts_load(spark, str(tmp_path))
+    assert [r.docID for r in facts.collect()] == ["S1"]
+    assert "regexp" not in _plan(facts)
+
+
 def test_top_one_windows_limit_before_the_shuffle(spark, data_root):
     path = data_dir(data_root, "sf0.01")
     for df in (growth.latest_report(spark, path), growth.company_newest_snapshot(spark, path),

@@ -12,9 +12,12 @@ from __future__ import annotations
 import csv
 import io
 from collections.abc import Iterator
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -24,6 +27,20 @@ from yuholake.sinks.files import full_uri, open_filesystem, open_for_replace
 BOMS = {"utf-8": b"\xef\xbb\xbf", "utf-16-le": b"\xff\xfe", "utf-16-be": b"\xfe\xff"}
 
 
+def _delimited_line(columns: list[str], sep: str) -> Column:
+    """The fields of a row as one line, quoted where the separator, a quote or a line break is in them."""
+    fields = []
+    for c in columns:
+        text = F.coalesce(F.col(c).cast("string"), F.lit(""))
+        special = [F.contains(text, F.lit(mark)) for mark in (sep, '"', "\n", "\r")]
+        if len(columns) == 1:
+            # A line without a character would be no row.
+            special.append(text == "")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        fields.append(F.when(reduce(Column.__or__, special), quoted).otherwise(text))
+    return F.concat_ws(sep, *fields)
+
+
 def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: list[str],
                           sep: str = ",", encoding: str = "utf-8", bom: bool = False,
                           banner: str | None = None, header: list[str] | None = None,
@@ -39,28 +56,18 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     head = header or columns
     schema = StructType([StructField("name", StringType()), StructField("rows", LongType())])
-    text_cols = [F.col(c).cast("string").alias(f"_c{i}") for i, c in enumerate(columns)]
-    prepared = (df.select(F.col(name_col).alias("_name"), *text_cols)
+    prepared = (df.select(F.col(name_col).alias("_name"), _delimited_line(columns, sep).alias("_line"))
                 .repartition(n, "_name").sortWithinPartitions("_name"))
-    width = len(columns)
     uri = full_uri(spark, folder)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         filesystem, base = open_filesystem(uri)
         buf = io.StringIO()
-        writer = csv.writer(buf, delimiter=sep, quotechar='"', doublequote=True,
-                            lineterminator=line_end, quoting=csv.QUOTE_MINIMAL)
+        csv.writer(buf, delimiter=sep, quotechar='"', doublequote=True,
+                   lineterminator=line_end, quoting=csv.QUOTE_MINIMAL).writerow(head)
         current, stream, commit, count, done = None, None, None, 0, []
-
-        def emit(values) -> bytes:
-            buf.seek(0)
-            buf.truncate()
-            writer.writerow(values)
-            return buf.getvalue().encode(encoding)
-
         for batch in batches:
-            for rec in batch.itertuples(index=False, name=None):
-                name = rec[0]
+            for name, rows in groupby(zip(batch["_name"], batch["_line"]), itemgetter(0)):
                 if name != current:
                     if stream is not None:
                         commit()
@@ -71,11 +78,10 @@ def write_delimited_files(df: DataFrame, folder: str, name_col: str, columns: li
                         stream.write(BOMS[encoding.lower()])
                     if banner is not None:
                         stream.write((banner + line_end).encode(encoding))
-                    stream.write(emit(head))
-                values = ["" if v is None or (isinstance(v, float) and pd.isna(v)) else v
-                          for v in rec[1:1 + width]]
-                stream.write(emit(values))
-                count += 1
+                    stream.write(buf.getvalue().encode(encoding))
+                lines = [line for _, line in rows]
+                stream.write((line_end.join(lines) + line_end).encode(encoding))
+                count += len(lines)
         if stream is not None:
             commit()
             done.append((current, count))

@@ -72,7 +72,8 @@ def _with_beginnings(ranges: DataFrame, separator: str) -> DataFrame:
     begun = found.withColumn("in_quotes", F.coalesce(F.sum("quotes").over(before) % 2 == 1, F.lit(False)))
     regular = F.bool_and(F.when(F.col("in_quotes"), F.col("inside")).otherwise(F.col("outside")))
     begun = begun.select("path", "start", "in_quotes", regular.over(Window.partitionBy("path")).alias("regular"))
-    return (ranges.join(begun, ["path", "start"], "left").fillna(False, "in_quotes").fillna(True, "regular")
+    # A few numbers for each range; a shuffle would gather the ranges in fewer tasks than they were dealt to.
+    return (ranges.join(F.broadcast(begun), ["path", "start"], "left").fillna(False, "in_quotes").fillna(True, "regular")
             .where(F.col("regular") | (F.col("start") == 0))
             .withColumn("stop", F.when(F.col("regular"), F.col("stop")).otherwise(F.col("length"))))
 
