@@ -54,6 +54,18 @@ def test_facts_feed_nested_and_ignores_other_files(spark, data_root):
     assert_same_rows(got.toPandas(), expected.toPandas())
 
 
+def test_facts_feed_shares_a_large_file_among_tasks(spark, tmp_path):
+    # Facts are made up for the test; some values hold quoted line breaks.
+    facts = spark.range(400).select(*[
+        F.concat(F.lit(f'{c} "a"\n'), F.col("id").cast("string")).alias(c) for c in FACT_FILE_COLUMNS], F.lit("S1.csv").alias("_name"))
+    paths = [str(tmp_path / p) for p in ("in", "table", "checkpoint")]
+    land(write_delimited_files(facts, paths[0], "_name", FACT_FILE_COLUMNS, sep="\t", encoding="utf-16-le", bom=True))
+    feeds.stream_facts(spark, *paths, LOADED_AT, range_bytes=20_000)
+    table = spark.read.parquet(paths[1])
+    assert table.select(F.input_file_name()).distinct().count() > 1
+    assert_same_rows(table.select(*FACT_COLUMNS).toPandas(), facts.select(F.lit("S1").alias("docID"), *FACT_FILE_COLUMNS).select(*FACT_COLUMNS).toPandas())
+
+
 def test_listing_intake_keeps_first_listing(spark):
     def body(entries):
         # Listing bodies are made up for the test.
