@@ -29,6 +29,11 @@ def test_fact_aggregations_combine_map_side(spark, data_root):
         assert exchange != -1 and partial > exchange, plan
 
 
+def test_only_repeated_hashes_reach_the_grouping_of_texts(spark, data_root):
+    plan = _plan(quality.duplicate_fact_keys(spark, data_dir(data_root, "sf0.01")))
+    assert plan.count("LeftSemi") == 1 and plan.rfind("HashAggregate") < plan.find("LeftSemi"), plan
+
+
 def test_fact_load_runs_no_pattern_on_each_path(spark, tmp_path):
     (tmp_path / "S1.csv").write_bytes("a\tb\n1\t2\n".encode("utf-16"))
     facts = facts_load(spark, str(tmp_path))

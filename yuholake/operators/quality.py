@@ -30,6 +30,8 @@ FACT_ROW_KEY = ["docID", "element_id", "item_name", "context_id", "relative_year
                 "consolidated_type", "period_type", "value_text"]
 
 
+# Hashes up to this many are broadcast: about 100 MB.
+MAX_BROADCAST_HASHES = 4_000_000
 # Characters of a text by which top lists are sorted before whole texts are fetched.
 SORTED_BY = 64
 
@@ -100,8 +102,16 @@ def duplicate_latest_companies(latest: DataFrame) -> DataFrame:
 
 
 def duplicate_fact_keys(facts: DataFrame) -> DataFrame:
-    """Fact groups by document, item, context, value and element with more than one row."""
-    return duplicate_keys(facts, ["docID", "item_name", "context_id", "value_text", "element_id"])
+    """Fact groups by document, item, context, value and element with more than one row.
+
+    Hashes that occur once rule out most rows, so that only the texts of the
+    others are grouped.
+    """
+    keys = ["docID", "item_name", "context_id", "value_text", "element_id"]
+    digest = F.xxhash64(*[value for c in keys for value in (F.col(c).isNull(), F.col(c))]).alias("row")
+    ensure_checkpoint_dir(facts.sparkSession)
+    repeated, _ = broadcast_if_small(duplicate_keys(facts.select(digest), ["row"]).select("row").checkpoint(), MAX_BROADCAST_HASHES)
+    return duplicate_keys(facts.select(digest, *keys).join(repeated, "row", "left_semi"), keys)
 
 
 def duplicate_fact_values(facts: DataFrame, n: int = 10) -> DataFrame:
