@@ -30,9 +30,11 @@ BLOCK_TOKENS = 1 << 20
 # Distinct words whose ids a worker remembers.
 REMEMBERED = 500_000
 # ASCII punctuation (but for apostrophes) between a letter and white space makes tokens of its own.
-# Letters are those of ASCII and Latin-1, in UTF-8.
-WORD_END = re.compile(rb"(?:(?<=[a-z])|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]))"
-                      rb"([!-&(-/:-@\[-`{-~]+)(?=[ \t\n\r\x0b\x0c]|$)")
+# Letters are those of ASCII and Latin-1, in UTF-8. The pattern begins with the punctuation, which
+# is searched for much faster than what lies before it.
+PUNCTUATION = rb"[!-&(-/:-@\[-`{-~]"
+WORD_END = re.compile(PUNCTUATION + rb"(?:(?<=[a-z].)|(?<=\xc3[\x80-\x96\x98-\xb6\xb8-\xbf].))" + PUNCTUATION
+                      + rb"*(?=[ \t\n\r\x0b\x0c]|$)")
 
 
 # First bytes, in UTF-8, of the marks that combine with the letter before them.
@@ -58,7 +60,7 @@ class WordEncoder:
         """The ids of a UTF-8 text as little-endian integers of ``id_type``."""
         # Lower-casing could make a special token, or a letter that combines with its mark where the capital does not.
         if b"<|" not in text and COMBINING[0] not in text and COMBINING[1] not in text:
-            text = WORD_END.sub(rb" \1", text.lower())
+            text = WORD_END.sub(rb" \g<0>", text.lower())
         return b"".join(map(self.known.__getitem__, text.split()))
 
     def _word_ids(self, word: bytes) -> list[int]:
