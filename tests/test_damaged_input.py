@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from yuholake.operators.ranking import global_row_number
-from yuholake.sinks.files import json_sink
+from yuholake.sinks.files import json_array_sink, json_sink
 from yuholake.sources import archives, listings, registers
 from yuholake.sources.archives import FACT_HEADERS
 from yuholake.sources.saved_filings import filings_json_load
@@ -123,6 +123,32 @@ def test_the_text_null_survives_json(spark, tmp_path):
     assert (got.filerName, got.docDescription, got.formCode) == ("NULL", "", None)
 
 
+def test_saved_arrays_are_whole_files(spark, tmp_path):
+    # Names are made up for the test.
+    df = spark.range(0, 30, 1, 3).select(*[(F.concat(F.lit('社 "[{'), F.col("id")) if c == "filerName" else
+                                            F.lit(None).cast("string")).alias(c) for c in FILING_COLUMNS])
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", "4")
+    try:
+        json_array_sink(df, str(tmp_path / "saved"))
+    finally:
+        spark.conf.unset("spark.sql.files.maxRecordsPerFile")
+    arrays = [json.loads(f.read_text("utf-8")) for f in sorted((tmp_path / "saved").glob("*.json"))]
+    assert [len(a) for a in arrays] == [10, 10, 10] and list(arrays[0][0]) == FILING_COLUMNS
+    assert sorted(r.filerName for r in filings_json_load(spark, str(tmp_path / "saved")).collect()) == sorted(
+        f'社 "[{{{i}' for i in range(30))
+    with pytest.raises(FileExistsError):
+        json_array_sink(df, str(tmp_path / "saved"))
+
+
+@pytest.mark.parametrize("partitions", [0, 2])
+def test_saved_arrays_without_filings_are_an_error(spark, tmp_path, partitions):
+    fields = ", ".join(f"{c} string" for c in FILING_COLUMNS)
+    rows = spark.sparkContext.emptyRDD() if not partitions else spark.sparkContext.parallelize([], partitions)
+    json_array_sink(spark.createDataFrame(rows, fields), str(tmp_path / "saved"))
+    with pytest.raises(ValueError, match="no filings"):
+        filings_json_load(spark, str(tmp_path / "saved"))
+
+
 def test_a_listing_with_text_after_its_json_gives_nothing(spark):
     # Listing bodies are made up for the test.
     good = json.dumps({"results": [{"docID": "S1"}]})
