@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 import unicodedata
 from collections import Counter
 
@@ -36,6 +37,25 @@ def test_sentences_added_and_removed(spark):
                    *[("E1", "RiskTextBlock", *second, "removed", s) for s in ("金利。", "為替。", "災害。")]}
 
 
+def test_sentences_shared_by_texts_of_a_report_change_once(spark):
+    texts = _texts(spark, [
+        ("E1", 2023, "D1", "A", "始め。残る。残る。"), ("E1", 2023, "D1", "A", "残る。始め。"), ("E1", 2023, "D1", "A", None),
+        ("E1", 2024, "D2", "A", "残る。"), ("E1", 2024, "D2", "A", "残る。途中。"), ("E1", 2024, "D2", "A", "途中。"),
+        ("E1", 2025, "D3", "A", "始め。残る。"), ("E1", 2025, "D3", "A", "始め。"),
+        (None, 2023, "D4", "A", "会社なし。"), (None, 2024, "D5", "A", "別。"), ("E1", 2024, "D2", None, "要素なし。")])
+    got = sorted((r.docID, r.previous_docID, r.change, r.sentence) for r in disclosure_changes(texts).collect())
+    assert got == sorted([("D2", "D1", "removed", "始め。"), ("D2", "D1", "added", "途中。"),
+                          ("D3", "D2", "removed", "途中。"), ("D3", "D2", "added", "始め。")])
+    assert disclosure_changes(texts.limit(0)).count() == 0
+
+
+def test_sentences_are_sent_on_as_they_are_cut(spark):
+    plan = disclosure_changes(_texts(spark, [("E1", 2024, "D1", "A", "x")]))._jdf.queryExecution().executedPlan().toString()
+    # Whatever gathers or sorts sentences before the shuffle would hold all of a task's.
+    before_shuffle = re.search(r"Exchange hashpartitioning\([^)]*sentence#.*?Generate", plan, re.DOTALL).group()
+    assert "Aggregate" not in before_shuffle and "Sort" not in before_shuffle, plan
+
+
 def _form(text):
     return "".join(c for c in unicodedata.normalize("NFKC", text).lower() if not c.isspace())
 

disclosure_changes: compare sentences in order instead of collecting their reports

Symptom: comparing the reports' sentences spilled, on both sides of the shuffle, when tasks had little memory.
Evidence: collect_set sorts all its input once a task has more than 128 sentences. On 484 MB of tables in 16 MB splits, six local cores and a 1.5 GB heap, the two stages around it wrote 1,577 of the 1,656 MB spilled to disk.
Fix: sentences go to the shuffle as they are cut, repeats within a text left out; behind it each is compared with the report that holds it before and after, in one sort.
Effect: at 1 GB of input CPU 702 -> 602 s, shuffle 3.82 -> 3.73 GB, spill 1.43 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 26 -> 16 s, peak JVM execution memory of a task 740 -> 740 MB; at 6 GB of input CPU 2972 -> 2630 s, shuffle 21.47 -> 19.95 GB, spill 15.08 -> 4.21 GB, read 7.15 -> 7.15 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 1145 -> 1145 MB; with hot keys, at 1 GB of input CPU 471 -> 480 s, shuffle 2.71 -> 2.66 GB, spill 0.17 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 740 -> 740 MB.

@@ -37,9 +37,9 @@ def disclosure_changes(texts: DataFrame) -> DataFrame:
 
     A report is compared with the last earlier one that holds the element.
     Reports without a period end are left out; of several with one period end
-    the greatest docID counts. Every sentence is sent once, to where all
-    reports that hold it meet. One company's reports are few, so their list
-    beside a sentence stays short however many rows a company has.
+    the greatest docID counts. Every sentence of a text is sent once, to where
+    all reports that hold it meet. There they are put in order, so that each is
+    compared with the holder before and after it and no list of them is kept.
     """
     element = ["edinetCode", "element_id"]
     dated = texts.where(F.col("periodEnd").isNotNull()).select(*element, "periodEnd", "docID", "text")
@@ -51,16 +51,18 @@ def disclosure_changes(texts: DataFrame) -> DataFrame:
                .select("*", F.lag(report).over(in_order).alias("before"), F.lead(report).over(in_order).alias("after"))
                .where("before IS NOT NULL OR after IS NOT NULL"))
     holders = (dated.join(reports, [*element, "periodEnd", "docID"])
-               .select(*element, F.struct("before", report.alias("this"), "after").alias("report"), F.explode(sentences("text")).alias("sentence"))
-               .groupBy(*element, "sentence").agg(F.collect_set("report").alias("reports")))
-
-    def change(kind: str, later: Column, earlier: Column, other: Column) -> Column:
-        absent = other.isNotNull() & ~F.array_contains("reports.this", other)
-        return F.when(absent, F.struct(F.lit(kind).alias("change"), later.alias("later"), earlier.alias("earlier")))
-
-    changes = F.flatten(F.transform("reports", lambda r: F.array(
-        change("added", r["this"], r["before"], r["before"]), change("removed", r["after"], r["this"], r["after"]))))
-    return (holders.select(*element, "sentence", F.explode(F.filter(changes, lambda c: c.isNotNull())).alias("c"))
+               .select(*element, report.alias("this"), "before", "after", F.explode(F.array_distinct(sentences("text"))).alias("sentence")))
+    same_sentence = Window.partitionBy(*element, "sentence").orderBy("this")
+
+    def change(kind: str, later: str, earlier: str, other: str, holder: str) -> Column:
+        # The holder can be this report itself, by another of its texts, which then stands for both.
+        absent = F.col(other).isNotNull() & ~F.coalesce(F.col(holder).isin(F.col(other), F.col("this")), F.lit(False))
+        return F.when(absent, F.struct(F.lit(kind).alias("change"), F.col(later).alias("later"), F.col(earlier).alias("earlier")))
+
+    changes = F.array(change("added", "this", "before", "before", "holder_before"),
+                      change("removed", "after", "this", "after", "holder_after"))
+    return (holders.select("*", F.lag("this").over(same_sentence).alias("holder_before"), F.lead("this").over(same_sentence).alias("holder_after"))
+            .select(*element, "sentence", F.explode(F.array_compact(changes)).alias("c"))
             .select(*element, F.col("c.later.periodEnd").alias("periodEnd"),
                     F.col("c.earlier.periodEnd").alias("previous_periodEnd"), F.col("c.later.docID").alias("docID"),
                     F.col("c.earlier.docID").alias("previous_docID"), F.col("c.change").alias("change"), "sentence"))
